@@ -83,8 +83,22 @@ def observation_date(line: Column) -> Column:
 
 
 def observation_time(line: Column) -> Column:
-    """The UTC timestamp in positions 16-27, or null when it is not a real date and time."""
-    return F.try_to_timestamp(field(line, STAMP_FIELD), F.lit("yyyyMMddHHmm"))
+    """The UTC instant in positions 16-27 (YYYYMMDDHHMM), or null when not a real date and time.
+
+    Built from the date and the clock fields by epoch arithmetic, so the result does not
+    depend on the session time zone.
+    """
+    clock = field(line, (24, 4))
+    hours = F.substring(clock, 1, 2).cast("int")
+    minutes = F.substring(clock, 3, 2).cast("int")
+    ok = clock.rlike("^[0-9]{4}$") & (hours <= 23) & (minutes <= 59) & observation_date(line).isNotNull()
+    seconds = F.unix_date(observation_date(line)).cast("long") * 86400 + hours * 3600 + minutes * 60
+    return F.when(ok, F.timestamp_seconds(seconds))
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
 def parsed_columns(line: Column) -> dict[str, Column]:
