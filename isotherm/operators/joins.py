@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a side only when its size is checked against a bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension table may have and still be broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; stops counting just past the bound."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast hint when the size check passes; otherwise the planner shuffles both sides
+    (AQE still splits skewed partitions of the large side)."""
+    return F.broadcast(df) if fits(df, max_rows) else df
