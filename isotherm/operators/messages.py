@@ -49,6 +49,11 @@ def with_temperature(messages: DataFrame, dedupe: bool = True) -> DataFrame:
             .withColumn("year", F.col("msg_key")))
 
 
+def valid_rows(with_temp: DataFrame) -> DataFrame:
+    """Rows of a ``with_temperature`` table that are valid readings."""
+    return with_temp.where(M.is_valid_message(F.col("temperature"), F.col("quality")))
+
+
 def valid(messages: DataFrame, require_date: bool = False, dedupe: bool = True) -> DataFrame:
     """Valid readings: integer temperature, not 9999, exactly accepted quality code.
 
