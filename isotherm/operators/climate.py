@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from isotherm.operators import quantiles as Q
 from isotherm.operators.archive import with_outcome
 from isotherm.operators.ordered import previous_value, running_aggregate
+from isotherm.session import materialize
 
 HOT_THRESHOLD = 82          # tenths of a degree, inclusive
 DEGREE_DAY_BASE = 180       # tenths of a degree: 18.0 degrees Celsius
@@ -259,7 +260,7 @@ def station_reporting_sessions(valid_timed: DataFrame, gap_seconds: int = SESSIO
     running session number come from day-bucketed windows with a carry between days, so a
     station holding most of the data is still spread over many tasks.
     """
-    times = valid_timed.groupBy("station_id", "obs_time").agg(F.count(F.lit(1)).alias("_c"))
+    times = materialize(valid_timed.groupBy("station_id", "obs_time").agg(F.count(F.lit(1)).alias("_c")))
     day = F.floor(F.unix_seconds("obs_time") / 86400)
     with_prev = previous_value(times, "obs_time", "obs_time", "_prev", ["station_id"], day)
     flagged = with_prev.withColumn(

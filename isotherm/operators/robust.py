@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.operators.climate import exact_moments, mean_and_std
-from isotherm.session import checkpoint_root
+from isotherm.session import checkpoint_root, materialize
 
 SIGMAS = 3.0
 # Sigma clipping always converges (each round that drops readings shrinks a finite set); this
@@ -92,7 +92,8 @@ def missing_reading_interpolation(parsed: DataFrame) -> DataFrame:
     point in earlier or later days comes from a small per-(station, day) table, so no task
     holds a whole station.
     """
-    timed = parsed.where(F.col("obs_time").isNotNull())
+    timed = materialize(parsed.where(F.col("obs_time").isNotNull()).select(
+        "file", "line_no", "station_id", "obs_time", "temperature", "is_valid", "is_missing"))
     valid_points = (timed.where(F.col("is_valid"))
                     .groupBy("station_id", "obs_time")
                     .agg((F.sum(F.col("temperature").cast("long")) / F.count(F.lit(1))).alias("_v")))

@@ -22,6 +22,11 @@ def observation_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.observation_subscribe(_messages(spark, data_dir))
 
 
+def observation_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation messages whose value is not a JSON object, kept for follow-up."""
+    return msg.quarantined_messages(_messages(spark, data_dir))
+
+
 def yearly_temperature_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum per year of every message's temperature, invalid readings included."""
     return yearly.yearly_temperature_sum(msg.with_temperature(_messages(spark, data_dir)))
@@ -66,6 +71,9 @@ def approx_yearly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 OBSERVATION_SUBSCRIBE_SQL = f"""WITH {MESSAGES_DECODED}
 SELECT seq, msg_key, station_id, json_year AS year, month, day, temperature, quality FROM decd WHERE is_object"""
 
+OBSERVATION_MESSAGE_QUARANTINE_SQL = f"""WITH {MESSAGES_DECODED}
+SELECT seq, msg_key, msg_value, published_at FROM decd WHERE NOT is_object"""
+
 YEARLY_TEMPERATURE_SUM_SQL = f"""WITH {MESSAGES_DECODED}
 SELECT year, CAST(sum(temperature) AS BIGINT) AS sum_temperature FROM wt GROUP BY year"""
 

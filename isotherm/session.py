@@ -47,3 +47,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique path under the checkpoint root for intermediate tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back (eager, reliable).
+
+    Used where a job reads the same narrow intermediate several times: the upstream scan,
+    parse and de-duplication then run once, lineage is cut, and a lost executor re-reads
+    the checkpoint files instead of recomputing from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
