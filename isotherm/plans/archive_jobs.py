@@ -77,3 +77,9 @@ WHERE l.line_no >= coalesce(p.lines_done, 0)"""
 
 RAW_LINE_PUBLISH_SQL = f"""WITH {ARCHIVE_PARSED}
 SELECT file, line_no, 1 AS msg_key, line AS msg_value FROM lines"""
+
+OBSERVATION_ENRICH_PUBLISH_SQL = f"""WITH {ARCHIVE_PARSED}
+SELECT file, line_no, year AS msg_key,
+  CAST(json_object('stationID', station_id, 'year', year, 'month', month, 'day', day,
+                   'temperature', temperature, 'qualityRecord', quality) AS VARCHAR) AS msg_value
+FROM wf"""

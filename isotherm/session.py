@@ -35,13 +35,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be a shared file system; the session owner sets it. Only when it is
     unset (local runs, tests) is a folder under the system temp directory chosen and recorded.
     """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"isotherm-checkpoints-{uuid.uuid4().hex[:8]}")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -2,7 +2,8 @@
 
 Gzip is not splittable, so each archive file is read by one task and parallelism comes from
 the number of files. Line numbers are needed to resume ingestion, so a file is read whole and
-split into numbered lines; each file must fit in one task's memory.
+split into numbered lines; each file must fit in one task's memory (a station-year archive is
+a few megabytes).
 """
 
 from __future__ import annotations
@@ -11,26 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def archive_scan(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+def archive_scan(spark: SparkSession, path: str, pattern: str = "*.gz") -> DataFrame:
     """One row per line of every archive under ``path``: (file, line_no, line).
 
-    ``file`` is the path relative to ``path``; ``line_no`` is 0-based. The empty element after a
-    final newline is not a line.
+    ``file`` is the path below ``path`` (for example ``delivery-000/2023/010010-99999-2023.gz``);
+    ``line_no`` is 0-based. The empty element after a final newline is not a line; carriage
+    returns stay part of the line, as stored.
     """
-    raw = (spark.read.option("wholetext", "true")
-           .option("recursiveFileLookup", str(recursive).lower())
-           .text(path)
-           .select(F.col("_metadata.file_path").alias("full_path"), F.col("value")))
-    base = path.rstrip("/") + "/"
-    lines = raw.select(
-        F.regexp_replace(F.col("full_path"), r"^.*?" + _escape(base.split(":", 1)[-1].lstrip("/")), "").alias("file"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("line_no", "line"),
-        F.size(F.split(F.col("value"), "\n")).alias("n_parts"),
-        F.col("value").endswith("\n").alias("ends_newline"))
-    keep = ~((F.col("line_no") == F.col("n_parts") - 1) & F.col("ends_newline"))
-    return lines.where(keep).select("file", F.col("line_no").cast("long"), "line")
-
-
-def _escape(text: str) -> str:
-    import re
-    return re.escape(text)
+    root = path.rstrip("/")
+    raw = (spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+           .option("pathGlobFilter", pattern).load(root)
+           .select(F.col("_metadata.file_path").alias("_path"), F.col("value")))
+    rel = F.regexp_extract(F.col("_path"), r"^.*?" + _quote(_strip_scheme(root)) + r"/(.*)$", 1)
+    parts = F.split(F.col("value"), "\n")
+    lines = raw.select(rel.alias("file"), F.posexplode(parts).alias("line_no", "line"),
+                       F.size(parts).alias("_n"), F.col("value").endswith("\n").alias("_final_newline"))
+    trailing = (F.col("line_no") == F.col("_n") - 1) & (F.col("_final_newline") | (F.col("line") == ""))
+    return lines.where(~trailing).select("file", F.col("line_no").cast("long"), "line")
+
+
+def _strip_scheme(path: str) -> str:
+    return path.split(":", 1)[1].lstrip("/") if ":" in path.split("/", 1)[0] else path.lstrip("/")
+
+
+def _quote(text: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
