@@ -18,35 +18,43 @@ def one_per_seq(messages: DataFrame) -> DataFrame:
 
 
 def decode(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Every message with its decoded fields and an ``is_object`` flag."""
-    rows = one_per_seq(messages) if dedupe else messages
+    """Every message with its decoded fields and an ``is_object`` flag.
+
+    Copies share every column, so the JSON is decoded before de-duplication: the shuffle on
+    ``seq`` then carries only the (pruned) decoded columns, not the message text.
+    """
     j = M.decode_observation(F.col("msg_value"))
-    return rows.select(
+    rows = messages.select(
         "seq", "msg_key", "published_at",
         M.is_json_object(F.col("msg_value")).alias("is_object"),
         j["stationID"].alias("station_id"), j["year"].alias("json_year"),
         j["month"].alias("month"), j["day"].alias("day"),
         j["temperature"].alias("temperature"), j["qualityRecord"].alias("quality"),
     ).withColumn("obs_date", M.calendar_date(F.col("json_year"), F.col("month"), F.col("day")))
+    return one_per_seq(rows) if dedupe else rows
 
 
 def observation_subscribe(messages: DataFrame) -> DataFrame:
     """Typed rows of every message whose value is a JSON object; other values quarantined."""
-    return (decode(messages).where("is_object")
-            .select("seq", "msg_key", "station_id", F.col("json_year").alias("year"), "month", "day",
-                    "temperature", "quality"))
+    rows = decode(messages, dedupe=False).where("is_object").select(
+        "seq", "msg_key", "station_id", F.col("json_year").alias("year"), "month", "day", "temperature", "quality")
+    return one_per_seq(rows)
 
 
 def quarantined_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is not a JSON object."""
-    return (one_per_seq(messages).where(~M.is_json_object(F.col("msg_value")))
-            .select("seq", "msg_key", "msg_value", "published_at"))
+    return one_per_seq(messages.where(~M.is_json_object(F.col("msg_value")))
+                       .select("seq", "msg_key", "msg_value", "published_at"))
 
 
 def with_temperature(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Messages that are JSON objects with an integer temperature; ``year`` = message key."""
-    return (decode(messages, dedupe).where(F.col("is_object") & F.col("temperature").isNotNull())
+    """Messages that are JSON objects with an integer temperature; ``year`` = message key.
+
+    Filters run before the de-duplication shuffle (copies are identical, so this is exact).
+    """
+    rows = (decode(messages, dedupe=False).where(F.col("is_object") & F.col("temperature").isNotNull())
             .withColumn("year", F.col("msg_key")))
+    return one_per_seq(rows) if dedupe else rows
 
 
 def valid_rows(with_temp: DataFrame) -> DataFrame:
@@ -59,8 +67,7 @@ def valid(messages: DataFrame, require_date: bool = False, dedupe: bool = True)
 
     ``require_date`` also drops messages whose year/month/day is not a real calendar date.
     """
-    rows = with_temperature(messages, dedupe).where(
-        M.is_valid_message(F.col("temperature"), F.col("quality")))
+    rows = valid_rows(with_temperature(messages, dedupe=False))
     if require_date:
         rows = rows.where(F.col("obs_date").isNotNull())
-    return rows
+    return one_per_seq(rows) if dedupe else rows
