@@ -20,6 +20,13 @@ OBSERVATION_SCHEMA = T.StructType([
     T.StructField("qualityRecord", T.StringType()),
 ])
 
+CORRUPT_FIELD = "_corrupt_record"
+# The decode keeps text that is not a JSON object in a corrupt-record field, so one parse
+# answers both "is this an object?" and "what are its fields?". A non-empty option map also
+# keeps the optimizer from splitting the decode into one parse per accessed field.
+DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+_DECODE_SCHEMA = T.StructType(OBSERVATION_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+
 
 def is_json_object(value: Column) -> Column:
     """True when the text parses as a JSON object ('{}' included); false for anything else."""
@@ -27,8 +34,17 @@ def is_json_object(value: Column) -> Column:
 
 
 def decode_observation(value: Column) -> Column:
-    """Struct of the six observation fields; a non-integer temperature decodes as null."""
-    return F.from_json(value, OBSERVATION_SCHEMA)
+    """Struct of the six observation fields plus the corrupt-record field.
+
+    A non-integer temperature decodes as null; text that is not a JSON object decodes to a
+    struct whose corrupt-record field holds the text (or to null for empty text).
+    """
+    return F.from_json(value, _DECODE_SCHEMA, DECODE_OPTIONS)
+
+
+def decoded_is_object(decoded: Column) -> Column:
+    """Whether a ``decode_observation`` struct came from a JSON object."""
+    return decoded.isNotNull() & decoded[CORRUPT_FIELD].isNull()
 
 
 def is_valid_message(temp: Column, quality: Column) -> Column:

@@ -23,10 +23,13 @@ def decode(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     Copies share every column, so the JSON is decoded before de-duplication: the shuffle on
     ``seq`` then carries only the (pruned) decoded columns, not the message text.
     """
-    j = M.decode_observation(F.col("msg_value"))
-    rows = messages.select(
-        "seq", "msg_key", "published_at",
-        M.is_json_object(F.col("msg_value")).alias("is_object"),
+    # The decode runs inside a one-element generator, so each message is parsed exactly once
+    # however many fields and filters read it.
+    parsed = messages.select("seq", "msg_key", "published_at",
+                             F.explode_outer(F.array(M.decode_observation(F.col("msg_value")))).alias("_j"))
+    j = F.col("_j")
+    rows = parsed.select(
+        "seq", "msg_key", "published_at", M.decoded_is_object(j).alias("is_object"),
         j["stationID"].alias("station_id"), j["year"].alias("json_year"),
         j["month"].alias("month"), j["day"].alias("day"),
         j["temperature"].alias("temperature"), j["qualityRecord"].alias("quality"),
