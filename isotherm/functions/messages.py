@@ -42,9 +42,13 @@ def decode_observation(value: Column) -> Column:
     return F.from_json(value, _DECODE_SCHEMA, DECODE_OPTIONS)
 
 
-def decoded_is_object(decoded: Column) -> Column:
-    """Whether a ``decode_observation`` struct came from a JSON object."""
-    return decoded.isNotNull() & decoded[CORRUPT_FIELD].isNull()
+def decoded_is_object(decoded: Column, value: Column) -> Column:
+    """Whether a ``decode_observation`` struct came from a JSON object.
+
+    A clean decode proves it; only when the corrupt-record field is set (broken JSON, or an
+    object with a field of the wrong type) is the text checked again.
+    """
+    return decoded.isNotNull() & (decoded[CORRUPT_FIELD].isNull() | is_json_object(value))
 
 
 def is_valid_message(temp: Column, quality: Column) -> Column:

@@ -25,11 +25,11 @@ def decode(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     # The decode runs inside a one-element generator, so each message is parsed exactly once
     # however many fields and filters read it.
-    parsed = messages.select("seq", "msg_key", "published_at",
+    parsed = messages.select("seq", "msg_key", "published_at", "msg_value",
                              F.explode_outer(F.array(M.decode_observation(F.col("msg_value")))).alias("_j"))
     j = F.col("_j")
     rows = parsed.select(
-        "seq", "msg_key", "published_at", M.decoded_is_object(j).alias("is_object"),
+        "seq", "msg_key", "published_at", M.decoded_is_object(j, F.col("msg_value")).alias("is_object"),
         j["stationID"].alias("station_id"), j["year"].alias("json_year"),
         j["month"].alias("month"), j["day"].alias("day"),
         j["temperature"].alias("temperature"), j["qualityRecord"].alias("quality"),
