@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import archive as A
+from isotherm.operators.joins import maybe_broadcast
 
 LINE_KEY = ["file", "line_no"]
 OBSERVATION_COLUMNS = ["file", "line_no", "station_id", "year", "month", "day", "temperature", "quality"]
@@ -102,12 +103,13 @@ def archive_file_audit(lines: DataFrame) -> DataFrame:
 
     One shuffle, by file: repartitioning on ``file`` also satisfies the (file, line_no)
     de-duplication and the per-file window. A file is one station-year delivery, so its size
-    is bounded by the reporting rate.
+    is bounded by the reporting rate. Lines are compared by a 128-bit fingerprint and their
+    length, so the shuffle carries about 20 bytes per line instead of its text.
     """
     parsed = with_outcome(parse_lines(lines).withColumn(
         "is_well_formed", F.col("reason").isNull()))
-    rows = parsed.select("file", "line_no", "line", "is_well_formed", "is_missing",
-                         "is_bad_quality", "is_valid")
+    rows = parsed.select("file", "line_no", F.struct(F.unhex(F.md5(F.col("line"))), F.length("line")).alias("line"),
+                         "is_well_formed", "is_missing", "is_bad_quality", "is_valid")
     rows = rows.repartition("file").dropDuplicates(LINE_KEY)
     w = Window.partitionBy("file").orderBy("line_no")
     rows = rows.withColumn(
@@ -146,11 +148,10 @@ def observation_messages_from_lines(lines: DataFrame) -> DataFrame:
 def resume_lines(lines: DataFrame, progress: DataFrame) -> DataFrame:
     """Lines not yet sent: line_no >= the file's stored count (0 when the file has no row).
 
-    The progress table has at most one row per file and one row per archive file at most, so
-    it is joined with a shuffle-free broadcast only when the caller knows it is small; by
-    default the join is left to the planner (AQE converts it at run time when it is small).
+    The progress table has one row per archive file; it is broadcast after a size check, and
+    beyond the bound the planner shuffles both sides by file.
     """
-    done = progress.select("file", F.col("lines_done"))
+    done = maybe_broadcast(progress.select("file", F.col("lines_done")))
     joined = one_per_line(lines.select("file", "line_no", "line")).join(done, "file", "left")
     return (joined.where(F.col("line_no") >= F.coalesce(F.col("lines_done"), F.lit(0)))
             .select("file", "line_no", "line"))

@@ -24,6 +24,16 @@ TOP_K = 10
 SESSION_GAP_SECONDS = 6 * 3600
 
 
+def distinct_count(col: str) -> Column:
+    """Exact distinct count of a column whose values per group are bounded by a small domain
+    (years, days of year, files of a station, temperatures).
+
+    Unlike ``countDistinct`` next to other aggregates, this keeps one partial aggregate per
+    group instead of expanding every row once per distinct aggregate before the shuffle.
+    """
+    return F.size(F.collect_set(col)).cast("long")
+
+
 def _count(cond: Column) -> Column:
     return F.count(F.when(cond, True)).cast("long")
 
@@ -84,7 +94,7 @@ def station_daily_extremes(valid_dated: DataFrame) -> DataFrame:
 def station_monthly_climatology(valid_dated: DataFrame) -> DataFrame:
     """Per station and calendar month over all years: readings, years, mean and population std."""
     agg = (valid_dated.groupBy("station_id", F.month("obs_date").alias("month"))
-           .agg(*exact_moments(), F.countDistinct(F.year("obs_date")).cast("long").alias("years")))
+           .agg(*exact_moments(), F.size(F.collect_set(F.year("obs_date"))).cast("long").alias("years")))
     mean, std = mean_and_std()
     return agg.select("station_id", "month", F.col("_n").alias("readings"), "years",
                       mean.alias("mean_temperature"), std.alias("std_temperature"))
@@ -114,8 +124,8 @@ def quality_code_breakdown(well_formed: DataFrame) -> DataFrame:
 def duplicate_observation_report(well_formed: DataFrame) -> DataFrame:
     """Station reports held by two or more lines for the same minute, and how they disagree."""
     return (well_formed.groupBy("station_id", "obs_stamp")
-            .agg(F.count(F.lit(1)).cast("long").alias("copies"), F.countDistinct("file").cast("long").alias("files"),
-                 F.countDistinct("temperature").cast("long").alias("distinct_temperatures"),
+            .agg(F.count(F.lit(1)).cast("long").alias("copies"), distinct_count("file").alias("files"),
+                 distinct_count("temperature").alias("distinct_temperatures"),
                  F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature"))
             .where(F.col("copies") >= 2))
 
@@ -240,7 +250,7 @@ def station_inventory(well_formed: DataFrame) -> DataFrame:
     rows = with_outcome(well_formed)
     return rows.groupBy("station_id").agg(
         F.count(F.lit(1)).cast("long").alias("lines"), _count(F.col("is_valid")).alias("valid"),
-        F.countDistinct("file").cast("long").alias("files"),
+        distinct_count("file").alias("files"),
         F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"))
 
 
