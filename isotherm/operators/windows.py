@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.operators.ordered import running_aggregate
+from isotherm.session import materialize
 
 WINDOW_DAYS = 5
 
@@ -29,9 +30,9 @@ def window_pairs(readings: DataFrame, size_days: int = WINDOW_DAYS) -> DataFrame
             .drop("_k"))
 
 
-def latest_date(valid_dated: DataFrame) -> "F.Column":
+def latest_date(dated: DataFrame) -> "F.Column":
     """Scalar subquery: the final clock, the latest valid date over all keys."""
-    return valid_dated.agg(F.max("obs_date")).scalar()
+    return dated.agg(F.max("obs_date")).scalar()
 
 
 def window_totals(pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -41,12 +42,30 @@ def window_totals(pairs: DataFrame, keys: list[str]) -> DataFrame:
             .withColumn("avg_temperature", F.col("total") / F.col("n")))
 
 
+def daily_totals(valid_dated: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key and day: exact sum and count of the day's readings (partial aggregate).
+
+    It is written once to the checkpoint folder: the windows and the final clock both read this
+    small table, so the source is scanned and parsed once.
+    """
+    return materialize(valid_dated.groupBy(*keys, "obs_date").agg(
+        F.sum(F.col("temperature").cast("long")).alias("_s"), F.count(F.lit(1)).alias("_c")))
+
+
+def windows_from_daily(daily: DataFrame, keys: list[str], size_days: int = WINDOW_DAYS) -> DataFrame:
+    """Per key and window: total, count and mean, from daily totals."""
+    return (window_pairs(daily, size_days).groupBy(*keys, "window_start", "window_end")
+            .agg(F.sum("_s").alias("total"), F.sum("_c").cast("long").alias("n"))
+            .withColumn("avg_temperature", F.col("total") / F.col("n")))
+
+
 def five_day_window_averages(valid_dated: DataFrame, size_days: int = WINDOW_DAYS) -> DataFrame:
     """Sum, count and mean per year and window, and whether the window has closed."""
-    clock = latest_date(valid_dated)
-    totals = window_totals(window_pairs(valid_dated.select("year", "obs_date", "temperature"), size_days), ["year"])
-    return totals.select("year", "window_start", "window_end", "total", "n", "avg_temperature",
-                         (F.col("window_end") <= clock).alias("closed"))
+    daily = daily_totals(valid_dated, ["year"])
+    clock = latest_date(daily)
+    return windows_from_daily(daily, ["year"], size_days).select(
+        "year", "window_start", "window_end", "total", "n", "avg_temperature",
+        (F.col("window_end") <= clock).alias("closed"))
 
 
 def peak_five_day_average(valid_dated: DataFrame, size_days: int = WINDOW_DAYS) -> DataFrame:
@@ -101,16 +120,11 @@ def station_peak_five_day_average(valid_dated: DataFrame, size_days: int = WINDO
     """Per station, the highest closed-window mean of its readings and the earliest such window.
 
     Readings are first reduced to one row per station and day, so the window expansion works
-    on daily totals rather than on raw readings.
+    on daily totals rather than on raw readings, and the clock comes from the same table.
     """
-    clock = latest_date(valid_dated)
-    daily = (valid_dated.groupBy("station_id", "obs_date")
-             .agg(F.sum(F.col("temperature").cast("long")).alias("_s"), F.count(F.lit(1)).alias("_c")))
-    pairs = window_pairs(daily, size_days)
-    windows = (pairs.groupBy("station_id", "window_start", "window_end")
-               .agg(F.sum("_s").alias("total"), F.sum("_c").alias("n"))
-               .where(F.col("window_end") <= clock)
-               .withColumn("avg_temperature", F.col("total") / F.col("n")))
+    daily = daily_totals(valid_dated, ["station_id"])
+    clock = latest_date(daily)
+    windows = windows_from_daily(daily, ["station_id"], size_days).where(F.col("window_end") <= clock)
     best = F.min_by(F.struct("avg_temperature", "window_start"),
                     F.struct(-F.col("avg_temperature"), F.col("window_start")))
     return (windows.groupBy("station_id").agg(best.alias("_b"))
