@@ -205,3 +205,45 @@ def standing_results(spark: SparkSession, work_dir: str) -> dict[str, DataFrame]
 
 def observation_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return topic_folder_stream(spark, path, OBSERVATION_TOPIC_SCHEMA, max_files_per_trigger)
+
+
+_TOPIC_VALUE_SCHEMAS = {
+    "temperatures-aggregated": "sum_temperature long",
+    "temperatures-max": "max_temperature int",
+    "days-over-thirty": "hot_days long",
+    "summary-statistics": "summary string",
+    "max-average-temp-over-5-days": "max_avg_temperature double",
+}
+
+
+def report_updates(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Decode the five published result topics and render a labelled line per update.
+
+    Returns (result, key, batch_id, line); the last batch per (result, key) is the current line.
+    """
+    from isotherm.functions.formatting import (HOT_DAYS_LABEL, MAX_LABEL, PEAK_AVERAGE_LABEL, SUM_LABEL,
+                                               double_text)
+    render = {
+        "temperatures-aggregated": lambda v: F.concat(F.lit(SUM_LABEL), v["sum_temperature"].cast("string")),
+        "temperatures-max": lambda v: F.concat(F.lit(MAX_LABEL), v["max_temperature"].cast("string")),
+        "days-over-thirty": lambda v: F.concat(F.lit(HOT_DAYS_LABEL), v["hot_days"].cast("string")),
+        "summary-statistics": lambda v: v["summary"],
+        "max-average-temp-over-5-days": lambda v: F.concat(F.lit(PEAK_AVERAGE_LABEL),
+                                                           double_text(v["max_avg_temperature"])),
+    }
+    frames = []
+    for name, schema in _TOPIC_VALUE_SCHEMAS.items():
+        topic = spark.read.parquet(f"{work_dir.rstrip('/')}/topics/{name}")
+        value = F.from_json("msg_value", schema)
+        frames.append(topic.select(F.lit(name).alias("result"), F.col("msg_key").alias("key"), "batch_id",
+                                   render[name](value).alias("line")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def latest_report_lines(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The current report line per result and key."""
+    return (report_updates(spark, work_dir).groupBy("result", "key")
+            .agg(F.max_by("line", "batch_id").alias("line")))

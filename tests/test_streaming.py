@@ -52,6 +52,10 @@ def test_standing_job_matches_batch_and_survives_restart(spark, work_dir):
     assert res["max-average-temp-over-5-days"]["2022"] == (82.0,)
     published = spark.read.parquet(os.path.join(job, "topics", "temperatures-aggregated"))
     assert published.where("msg_key = '2023'").count() >= 2
+    lines = {(r["result"], r["key"]): r["line"] for r in standing.latest_report_lines(spark, job).collect()}
+    assert lines[("temperatures-aggregated", "2023")] == "Temperatures aggregated: 21169"
+    assert lines[("days-over-thirty", "1")] == "Days where Temp is >30: 5"
+    assert lines[("max-average-temp-over-5-days", "2022")] == "Max-Average-over-5-days 82.0"
 
 
 def test_copies_of_a_message_count_once(spark, work_dir):
