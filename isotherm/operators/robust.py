@@ -107,22 +107,26 @@ def missing_reading_interpolation(parsed: DataFrame) -> DataFrame:
     both = events.unionByName(queries).withColumn("_day", day).withColumn("_is_query", F.col("file").isNotNull())
     w_before = (Window.partitionBy("station_id", "_day").orderBy("obs_time", "_is_query")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    w_after = (Window.partitionBy("station_id", "_day").orderBy("obs_time", F.col("_is_query").desc())
-               .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # "Nearest at or after" is a running frame over descending time (valid rows first among
+    # equal times): running frames are evaluated incrementally, frames reaching to the end of a
+    # partition are not.
+    w_after = (Window.partitionBy("station_id", "_day").orderBy(F.col("obs_time").desc(), "_is_query")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     near = (both.withColumn("_b", F.last("_p", ignorenulls=True).over(w_before))
-            .withColumn("_a", F.first("_p", ignorenulls=True).over(w_after))
+            .withColumn("_a", F.last("_p", ignorenulls=True).over(w_after))
             .where("_is_query"))
     per_day = events.withColumn("_day", day).groupBy("station_id", "_day").agg(
         F.min_by("_p", "obs_time").alias("_first"), F.max_by("_p", "obs_time").alias("_last"))
     w_days_before = Window.partitionBy("station_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    w_days_after = Window.partitionBy("station_id").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    w_days_after = (Window.partitionBy("station_id").orderBy(F.col("_day").desc())
+                    .rowsBetween(Window.unboundedPreceding, -1))
     # Days holding missing lines but no valid reading need carries too.
     query_days = missing.select("station_id", day.alias("_day")).distinct()
     all_days = per_day.select("station_id", "_day").unionByName(query_days).distinct()
     day_points = all_days.join(per_day, ["station_id", "_day"], "left")
     carries = day_points.select("station_id", "_day",
                                 F.last("_last", ignorenulls=True).over(w_days_before).alias("_cb"),
-                                F.first("_first", ignorenulls=True).over(w_days_after).alias("_ca"))
+                                F.last("_first", ignorenulls=True).over(w_days_after).alias("_ca"))
     joined = near.join(carries, ["station_id", "_day"], "left")
     before = F.coalesce(F.col("_b"), F.col("_cb"))
     after = F.coalesce(F.col("_a"), F.col("_ca"))
