@@ -60,3 +60,22 @@ def resume_ingest(spark: SparkSession, lines: DataFrame, progress: DataFrame | N
     new_progress = archive.updated_progress(lines, done).withColumn("run_at", F.current_timestamp())
     new_progress.write.mode("append").parquet(progress_root)
     return spark.read.parquet(f"{topic_path.rstrip('/')}/run={run_id}")
+
+
+def start_observation_subscribe(messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
+                                trigger: dict | None = None) -> StreamingQuery:
+    """Read the observation topic from its start into a typed table, quarantining non-JSON values.
+
+    The checkpoint records the last message read, so a restart resumes after it; per-batch
+    folders are overwritten on replay.
+    """
+    from isotherm.operators import messages as msg
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        msg.observation_subscribe(batch).write.mode("overwrite").parquet(
+            f"{table_path.rstrip('/')}/batch_id={batch_id}")
+        msg.quarantined_messages(batch).write.mode("overwrite").parquet(
+            f"{quarantine_path.rstrip('/')}/batch_id={batch_id}")
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
+    return _with_trigger(writer, trigger).start()

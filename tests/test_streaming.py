@@ -148,3 +148,27 @@ def test_resume_ingest_second_run_sends_nothing(spark, work_dir):
     again = ingest.resume_ingest(spark, lines, ingest.latest_progress(spark, root), topic, root)
     assert again.count() == 0
     assert archive.resume_lines(lines, ingest.latest_progress(spark, root)).count() == 0
+
+
+def test_subscribe_resumes_after_last_message(spark, work_dir):
+    topic = os.path.join(work_dir, "topic")
+    rows = golden.message_rows() + [(99, 0, "2023", '{"stationID":"1","year":"2023","mon', None)]
+    table, quarantine, ckpt = (os.path.join(work_dir, n) for n in ("typed", "quarantine", "ckpt"))
+    _write_topic(spark, rows[:8], topic)
+    for batch in (None, rows[8:]):
+        if batch:
+            _write_topic(spark, batch, topic)
+        stream = standing.observation_topic_stream(spark, topic)
+        ingest.start_observation_subscribe(stream, table, quarantine, ckpt, trigger=NOW).awaitTermination()
+    assert sorted(r["seq"] for r in spark.read.parquet(table).collect()) == list(range(1, 15))
+    assert [r["seq"] for r in spark.read.parquet(quarantine).collect()] == [99]
+
+
+def test_ingest_rerun_adds_no_rows(spark, work_dir):
+    lines = spark.createDataFrame(golden.line_rows() + [("x.gz", 0, "short")], golden.LINE_SCHEMA)
+    table, quarantine = os.path.join(work_dir, "obs"), os.path.join(work_dir, "bad")
+    for _ in range(2):
+        archive.write_ingest(lines, table, quarantine)
+    assert spark.read.parquet(table).count() == 14
+    assert spark.read.parquet(quarantine).count() == 1
+    assert {r["year"] for r in spark.read.parquet(table).select("year").distinct().collect()} == {2022, 2023}
