@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.operators import archive
-from isotherm.streaming.standing import _with_trigger
+from isotherm.streaming.standing import with_trigger
 
 
 def start_observation_publish(raw_lines: DataFrame, topic_path: str, quarantine_path: str, checkpoint: str,
@@ -26,7 +26,7 @@ def start_observation_publish(raw_lines: DataFrame, topic_path: str, quarantine_
             f"{quarantine_path.rstrip('/')}/batch_id={batch_id}")
 
     writer = raw_lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
-    return _with_trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def publish_raw_lines(lines: DataFrame, topic_path: str) -> None:
@@ -78,4 +78,4 @@ def start_observation_subscribe(messages: DataFrame, table_path: str, quarantine
             f"{quarantine_path.rstrip('/')}/batch_id={batch_id}")
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
-    return _with_trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()

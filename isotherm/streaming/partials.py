@@ -16,12 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from isotherm.operators import stations as st
 from isotherm.operators.report import daily_means
 from isotherm.streaming.sinks import UpdateLog
-from isotherm.streaming.standing import _valid, _with_trigger
+from isotherm.streaming.standing import valid_rows, with_trigger
 
 
 def _start(stream: DataFrame, per_batch, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
-    return _with_trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def start_daily_means(obs: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -29,7 +29,7 @@ def start_daily_means(obs: DataFrame, path: str, checkpoint: str, trigger: dict
     log = UpdateLog(path, ["station_id", "obs_date"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = _valid(batch).where(F.col("obs_date").isNotNull())
+        rows = valid_rows(batch).where(F.col("obs_date").isNotNull())
         log.write_batch(rows.groupBy("station_id", "obs_date").agg(
             F.count(F.lit(1)).cast("long").alias("n"), F.sum(F.col("temperature").cast("long")).alias("total")), batch_id)
 

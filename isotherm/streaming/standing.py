@@ -46,41 +46,43 @@ def land_observations(messages: DataFrame, table_path: str, checkpoint: str,
     """Parse the topic once into a typed table partitioned by year (the input of every result)."""
     writer = (decoded_stream(messages).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).partitionBy("year"))
-    return _with_trigger(writer, trigger).start(table_path)
+    return with_trigger(writer, trigger).start(table_path)
 
 
 def landed_stream(spark: SparkSession, table_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return topic_folder_stream(spark, table_path, LANDED_SCHEMA, max_files_per_trigger)
 
 
-def _with_temperature(obs: DataFrame) -> DataFrame:
+def temperature_rows(obs: DataFrame) -> DataFrame:
+    """Landed observations that are JSON objects with an integer temperature."""
     return obs.where(F.col("is_object") & F.col("temperature").isNotNull())
 
 
-def _valid(obs: DataFrame) -> DataFrame:
-    return _with_temperature(obs).where(is_valid_message(F.col("temperature"), F.col("quality")))
+def valid_rows(obs: DataFrame) -> DataFrame:
+    """Landed observations that are valid readings."""
+    return temperature_rows(obs).where(is_valid_message(F.col("temperature"), F.col("quality")))
 
 
 def yearly_sum_updates(obs: DataFrame) -> DataFrame:
-    return _with_temperature(obs).groupBy("year").agg(
+    return temperature_rows(obs).groupBy("year").agg(
         F.sum(F.col("temperature").cast("long")).alias("sum_temperature"))
 
 
 def yearly_max_updates(obs: DataFrame) -> DataFrame:
-    return _valid(obs).groupBy("year").agg(F.max("temperature").alias("max_temperature"))
+    return valid_rows(obs).groupBy("year").agg(F.max("temperature").alias("max_temperature"))
 
 
 def hot_day_updates(obs: DataFrame, threshold: int = HOT_THRESHOLD) -> DataFrame:
     """Global hot-date set under key 1; its size is bounded by the calendar."""
     hot = F.when(F.col("temperature") >= threshold, F.col("obs_date"))
-    return (_valid(obs).where(F.col("obs_date").isNotNull()).groupBy(F.lit("1").alias("key"))
+    return (valid_rows(obs).where(F.col("obs_date").isNotNull()).groupBy(F.lit("1").alias("key"))
             .agg(F.collect_set(hot).alias("_dates"))
             .select("key", F.size("_dates").cast("long").alias("hot_days"), F.sort_array("_dates").alias("hot_dates")))
 
 
 def distinct_summary_updates(obs: DataFrame) -> DataFrame:
     """Per year, the distinct valid values (bounded by the value domain) and their summary."""
-    agg = _valid(obs).groupBy("year").agg(F.sort_array(F.collect_set("temperature")).alias("vals"))
+    agg = valid_rows(obs).groupBy("year").agg(F.sort_array(F.collect_set("temperature")).alias("vals"))
     n = F.size("vals")
 
     def at(pos):
@@ -97,7 +99,7 @@ def closed_window_stream(obs: DataFrame, size: str = "5 days", advance: str = "1
 
     Invalid readings are filtered before the watermark, so they never move stream time.
     """
-    valid = _valid(obs).where(F.col("obs_date").isNotNull()).withColumn("event_time", midnight_utc(F.col("obs_date")))
+    valid = valid_rows(obs).where(F.col("obs_date").isNotNull()).withColumn("event_time", midnight_utc(F.col("obs_date")))
     return (valid.withWatermark("event_time", "0 seconds")
             .groupBy("year", F.window("event_time", size, advance).alias("window"))
             .agg(F.sum(F.col("temperature").cast("long")).alias("total"), F.count(F.lit(1)).alias("n"))
@@ -134,7 +136,8 @@ UPDATE_BUILDERS = {
 }
 
 
-def _with_trigger(writer, trigger: dict | None):
+def with_trigger(writer, trigger: dict | None):
+    """Apply the given trigger, or a one-second processing-time trigger for standing queries."""
     return writer.trigger(**trigger) if trigger else writer.trigger(processingTime="1 second")
 
 
@@ -151,14 +154,14 @@ def start_update_query(updates: DataFrame, log: UpdateLog, checkpoint: str, topi
               .foreachBatch(write))
     if query_name:
         writer = writer.queryName(query_name)
-    return _with_trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def start_closed_windows(obs: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each five-day window once, when the watermark passes its end."""
     writer = (closed_window_stream(obs).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    return _with_trigger(writer, trigger).start(table_path)
+    return with_trigger(writer, trigger).start(table_path)
 
 
 WINDOW_TABLE_SCHEMA = "year string, window_start date, window_end date, total long, n long, avg_temperature double"
