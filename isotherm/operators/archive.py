@@ -8,7 +8,7 @@ and is evenly spread by hashing (file, line_no). Filters run before that shuffle
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions import archive as A
@@ -101,20 +101,18 @@ def write_ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> Non
 def archive_file_audit(lines: DataFrame) -> DataFrame:
     """Per file: lines by outcome and lines that repeat the text of the line before.
 
-    One shuffle, by file: repartitioning on ``file`` also satisfies the (file, line_no)
-    de-duplication and the per-file window. A file is one station-year delivery, so its size
-    is bounded by the reporting rate. Lines are compared by a 128-bit fingerprint and their
-    length, so the shuffle carries about 20 bytes per line instead of its text.
+    Lines are reduced to a 128-bit fingerprint and length (about 20 bytes instead of the text)
+    and de-duplicated with map-side partial aggregation. Each line then meets its predecessor
+    through an equi-join on (file, line_no + 1), which spreads evenly however large a file is;
+    the per-file counts are partial aggregates.
     """
-    parsed = with_outcome(parse_lines(lines).withColumn(
-        "is_well_formed", F.col("reason").isNull()))
-    rows = parsed.select("file", "line_no", F.struct(F.unhex(F.md5(F.col("line"))), F.length("line")).alias("line"),
-                         "is_well_formed", "is_missing", "is_bad_quality", "is_valid")
-    rows = rows.repartition("file").dropDuplicates(LINE_KEY)
-    w = Window.partitionBy("file").orderBy("line_no")
-    rows = rows.withColumn(
-        "is_repeat",
-        (F.lag("line_no").over(w) == F.col("line_no") - 1) & (F.lag("line").over(w) == F.col("line")))
+    parsed = with_outcome(parse_lines(lines).withColumn("is_well_formed", F.col("reason").isNull()))
+    rows = one_per_line(parsed.select(
+        "file", "line_no", F.struct(F.unhex(F.md5(F.col("line"))), F.length("line")).alias("_fp"),
+        "is_well_formed", "is_missing", "is_bad_quality", "is_valid"))
+    before = rows.select("file", (F.col("line_no") + 1).alias("line_no"), F.col("_fp").alias("_prev_fp"))
+    rows = rows.join(before, LINE_KEY, "left").withColumn(
+        "is_repeat", F.coalesce(F.col("_fp") == F.col("_prev_fp"), F.lit(False)))
 
     def n(cond):
         return F.count(F.when(cond, True)).cast("long")
@@ -126,7 +124,7 @@ def archive_file_audit(lines: DataFrame) -> DataFrame:
         n(wf & F.col("is_missing")).alias("missing"),
         n(wf & F.col("is_bad_quality")).alias("bad_quality"),
         n(wf & F.col("is_valid")).alias("valid"),
-        n(F.coalesce(F.col("is_repeat"), F.lit(False))).alias("repeated"))
+        n(F.col("is_repeat")).alias("repeated"))
 
 
 def raw_line_messages(lines: DataFrame) -> DataFrame:

@@ -20,11 +20,9 @@ def redelivery_audit(messages: DataFrame, within_seconds: int = REDELIVERY_SECON
     a message is a redelivery when the smallest seq published in the preceding interval is
     smaller than its own. No pairs are generated.
     """
-    # One shuffle serves both steps: copies of a seq share key and value, so clustering by
-    # (msg_key, msg_value) satisfies the copy count and the window below.
-    landed = (messages.select("seq", "msg_key", "msg_value", "published_at")
-              .repartition("msg_key", "msg_value")
-              .groupBy("seq", "msg_key", "msg_value", "published_at").agg(F.count(F.lit(1)).alias("_copies")))
+    # Copies of a seq collapse map-side (partial aggregation) before any shuffle, so even a
+    # message landed a huge number of times reaches the window as one row.
+    landed = messages.groupBy("seq", "msg_key", "msg_value", "published_at").agg(F.count(F.lit(1)).alias("_copies"))
     w = (Window.partitionBy("msg_key", "msg_value").orderBy(F.unix_micros("published_at"))
          .rangeBetween(-within_seconds * 1_000_000, 0))
     flagged = landed.withColumn("_redelivery", F.min("seq").over(w) < F.col("seq"))
