@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.operators import stations as st
-from isotherm.operators.report import daily_means
 from isotherm.streaming.sinks import UpdateLog
 from isotherm.streaming.standing import valid_rows, with_trigger
 
