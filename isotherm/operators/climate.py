@@ -263,7 +263,8 @@ def hourly_diurnal_profile(valid_dated: DataFrame) -> DataFrame:
             .withColumn("mean_temperature", F.col("_s") / F.col("readings")).drop("_s"))
 
 
-def station_reporting_sessions(valid_timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def station_reporting_sessions(valid_timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                               bucket_seconds: int = 86400) -> DataFrame:
     """Sessions of station activity: runs of readings with no gap longer than ``gap_seconds``.
 
     Readings are reduced to one row per station and minute; the previous reading time and the
@@ -271,7 +272,7 @@ def station_reporting_sessions(valid_timed: DataFrame, gap_seconds: int = SESSIO
     station holding most of the data is still spread over many tasks.
     """
     times = materialize(valid_timed.groupBy("station_id", "obs_time").agg(F.count(F.lit(1)).alias("_c")))
-    day = F.floor(F.unix_seconds("obs_time") / 86400)
+    day = F.floor(F.unix_seconds("obs_time") / bucket_seconds)
     with_prev = previous_value(times, "obs_time", "obs_time", "_prev", ["station_id"], day)
     flagged = with_prev.withColumn(
         "_new", F.when(F.col("_prev").isNull() | (F.unix_seconds("obs_time") - F.unix_seconds("_prev") > gap_seconds), 1)

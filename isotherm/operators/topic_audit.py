@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.archive import utc_date
-from isotherm.operators.ordered import running_aggregate
+from isotherm.operators.ordered import DEFAULT_BUCKET_WIDTH, running_aggregate
 
 REDELIVERY_SECONDS = 120
 LATE_DAYS = 2
@@ -32,12 +32,14 @@ def redelivery_audit(messages: DataFrame, within_seconds: int = REDELIVERY_SECON
         F.count(F.when(F.col("_copies") > 1, True)).cast("long").alias("landed_twice"))
 
 
-def arrival_lag_summary(decoded: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+def arrival_lag_summary(decoded: DataFrame, late_days: int = LATE_DAYS,
+                        bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Per key: messages with a real date, how many arrive ``late_days`` or more after their
     date, the largest lag, and how many are older than a date already seen earlier."""
     kept = decoded.where(F.col("is_object") & F.col("obs_date").isNotNull()).select(
         "seq", "msg_key", "obs_date", (F.datediff(utc_date(F.col("published_at")), F.col("obs_date"))).alias("lag_days"))
-    seen = running_aggregate(kept, "seq", F.unix_date("obs_date"), "_latest_before", how="max", inclusive=False)
+    seen = running_aggregate(kept, "seq", F.unix_date("obs_date"), "_latest_before", how="max", inclusive=False,
+                             bucket_width=bucket_width)
     return seen.groupBy(F.col("msg_key").alias("year")).agg(
         F.count(F.lit(1)).cast("long").alias("messages"),
         F.count(F.when(F.col("lag_days") >= late_days, True)).cast("long").alias("late_messages"),

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.operators.ordered import running_aggregate
+from isotherm.operators.ordered import DEFAULT_BUCKET_WIDTH, running_aggregate
 from isotherm.session import materialize
 
 WINDOW_DAYS = 5
@@ -74,21 +74,24 @@ def peak_five_day_average(valid_dated: DataFrame, size_days: int = WINDOW_DAYS)
     return w.groupBy("year").agg(F.max("avg_temperature").alias("max_avg_temperature"))
 
 
-def with_stream_date(valid_dated: DataFrame) -> DataFrame:
+def with_stream_date(valid_dated: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Add ``stream_date``: the latest valid date among messages with seq up to this one."""
-    return running_aggregate(valid_dated, "seq", F.unix_date("obs_date"), "_stream_day", how="max").withColumn(
+    return running_aggregate(valid_dated, "seq", F.unix_date("obs_date"), "_stream_day", how="max",
+                             bucket_width=bucket_width).withColumn(
         "stream_date", F.date_from_unix_date(F.col("_stream_day"))).drop("_stream_day")
 
 
-def arrival_pairs(valid_dated: DataFrame, size_days: int = WINDOW_DAYS) -> DataFrame:
+def arrival_pairs(valid_dated: DataFrame, size_days: int = WINDOW_DAYS,
+                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Reading-window pairs with ``late`` = the window had ended when the reading arrived."""
-    timed = with_stream_date(valid_dated.select("seq", "year", "obs_date", "temperature"))
+    timed = with_stream_date(valid_dated.select("seq", "year", "obs_date", "temperature"), bucket_width)
     return window_pairs(timed, size_days).withColumn("late", F.col("window_end") <= F.col("stream_date"))
 
 
-def late_window_drops(valid_dated: DataFrame, size_days: int = WINDOW_DAYS) -> DataFrame:
+def late_window_drops(valid_dated: DataFrame, size_days: int = WINDOW_DAYS,
+                      bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Side output: every reading-window pair dropped because the window had already ended."""
-    return (arrival_pairs(valid_dated, size_days).where("late")
+    return (arrival_pairs(valid_dated, size_days, bucket_width).where("late")
             .select("seq", "year", "obs_date", "window_start", "stream_date"))
 
 
