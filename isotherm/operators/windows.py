@@ -22,12 +22,20 @@ from isotherm.session import materialize
 WINDOW_DAYS = 5
 
 
-def window_pairs(readings: DataFrame, size_days: int = WINDOW_DAYS) -> DataFrame:
-    """One row per reading and window holding it, with ``window_start`` and ``window_end``."""
-    return (readings.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(size_days - 1))))
-            .withColumn("window_start", F.date_sub(F.col("obs_date"), F.col("_k")))
+def window_pairs(readings: DataFrame, size_days: int = WINDOW_DAYS, advance_days: int = 1) -> DataFrame:
+    """One row per reading and window holding it, with ``window_start`` and ``window_end``.
+
+    Windows start every ``advance_days`` days counted from 1970-01-01 UTC and last
+    ``size_days``; a reading dated D lies in every window with start <= D < start + size.
+    """
+    day = F.unix_date("obs_date")
+    last = day - F.pmod(day, F.lit(advance_days))
+    first = last - F.lit(((size_days - 1) // advance_days) * advance_days)
+    starts = F.filter(F.sequence(first, last, F.lit(advance_days)), lambda s: s + size_days > day)
+    return (readings.withColumn("_start", F.explode(starts))
+            .withColumn("window_start", F.date_from_unix_date(F.col("_start")))
             .withColumn("window_end", F.date_add(F.col("window_start"), size_days))
-            .drop("_k"))
+            .drop("_start"))
 
 
 def latest_date(dated: DataFrame) -> "F.Column":
@@ -82,10 +90,12 @@ def with_stream_date(valid_dated: DataFrame, bucket_width: int = DEFAULT_BUCKET_
 
 
 def arrival_pairs(valid_dated: DataFrame, size_days: int = WINDOW_DAYS,
-                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Reading-window pairs with ``late`` = the window had ended when the reading arrived."""
+                  bucket_width: int = DEFAULT_BUCKET_WIDTH, grace_days: int = 0) -> DataFrame:
+    """Reading-window pairs with ``late`` = the window (plus ``grace_days``) had ended when the
+    reading arrived, i.e. stream time had reached its end."""
     timed = with_stream_date(valid_dated.select("seq", "year", "obs_date", "temperature"), bucket_width)
-    return window_pairs(timed, size_days).withColumn("late", F.col("window_end") <= F.col("stream_date"))
+    return window_pairs(timed, size_days).withColumn(
+        "late", F.date_add(F.col("window_end"), grace_days) <= F.col("stream_date"))
 
 
 def late_window_drops(valid_dated: DataFrame, size_days: int = WINDOW_DAYS,

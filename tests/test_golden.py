@@ -114,3 +114,19 @@ def test_only_cold_readings_give_zero_hot_days(spark):
     rows = [(1, 0, "2023", '{"year":"2023","month":"01","day":"01","temperature":5,"qualityRecord":"1"}', None)]
     row = yearly.hot_day_count(msg.valid(spark.createDataFrame(rows, MESSAGE_SCHEMA), require_date=True)).collect()
     assert [(r["hot_days"], r["hot_dates"]) for r in row] == [(0, [])]
+
+
+def test_window_advance_and_size_are_parameters(spark):
+    df = spark.createDataFrame([("2023", dt.date(2023, 1, 10), 5)], "year string, obs_date date, temperature int")
+    starts = sorted(r["window_start"].isoformat() for r in windows.window_pairs(df, size_days=7, advance_days=3).collect())
+    # 2023-01-10 is day 19367 since 1970-01-01 (19367 mod 3 = 2); windows start on multiples
+    # of 3 days, so the 7-day windows holding it start on days 19362 and 19365.
+    assert starts == ["2023-01-05", "2023-01-08"]
+    assert len(windows.window_pairs(df).collect()) == 5
+
+
+def test_grace_keeps_late_readings(messages):
+    valid = msg.valid(messages, require_date=True)
+    strict = windows.arrival_pairs(valid).where("late").count()
+    lenient = windows.arrival_pairs(valid, grace_days=30).where("late").count()
+    assert strict > 0 and lenient == 0
