@@ -64,19 +64,24 @@ def reading_window_stats_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_station_extremes(readings: DataFrame, stations_path: str, path: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, unmatched_path: str | None = None) -> StreamingQuery:
     """Join each micro-batch of readings to the station history as of arrival, keep partial
     min and max per station. The station topic is read as it stands when the batch runs; a
     reading only uses station messages published at or before it, so later messages never
-    change an earlier reading's match."""
+    change an earlier reading's match. With ``unmatched_path``, readings that find no station
+    in force (never announced, or removed) are written there per batch for follow-up."""
     log = UpdateLog(path, ["station_id"])
     spark = readings.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         stations = spark.read.parquet(stations_path)
-        joined = st.station_enrich_as_of(st.parse_readings(batch, keep_published=True), stations)
+        parsed = st.parse_readings(batch, keep_published=True)
+        joined = st.station_enrich_as_of(parsed, stations)
         log.write_batch(joined.groupBy("station_id").agg(
             F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature")), batch_id)
+        if unmatched_path is not None:
+            (parsed.join(joined.select("seq"), "seq", "left_anti").drop("published_at")
+             .write.mode("overwrite").parquet(f"{unmatched_path.rstrip('/')}/batch_id={batch_id}"))
 
     return _start(readings, per_batch, checkpoint, trigger)
 
@@ -91,6 +96,17 @@ def station_extremes_table(spark: SparkSession, path: str, stations_path: str) -
         "station_id", "station_name", "min_temperature", "max_temperature")
 
 
+def start_reading_parse(readings: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Decode reading messages into typed rows per batch, quarantining those that fail."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        st.parse_readings(batch).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
+        st.quarantined_readings(batch).write.mode("overwrite").parquet(
+            f"{quarantine_path.rstrip('/')}/batch_id={batch_id}")
+
+    return _start(readings, per_batch, checkpoint, trigger)
+
+
 def start_station_registry(stations: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Upsert the station table: per batch, the latest message per id (tombstones kept)."""
     log = UpdateLog(path, ["station_id"])

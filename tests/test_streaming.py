@@ -109,7 +109,10 @@ def test_station_streams_equal_batch(spark, work_dir):
     _write_topic(spark, reading_rows[2:], readings_path, READING_TOPIC_SCHEMA)
     stream = topic_folder_stream(spark, readings_path, READING_TOPIC_SCHEMA, max_files_per_trigger=1)
     out = os.path.join(work_dir, "extremes")
-    partials.start_station_extremes(stream, stations_path, out, os.path.join(work_dir, "c1"), trigger=NOW).awaitTermination()
+    unmatched = os.path.join(work_dir, "unmatched")
+    partials.start_station_extremes(stream, stations_path, out, os.path.join(work_dir, "c1"), trigger=NOW,
+                                    unmatched_path=unmatched).awaitTermination()
+    assert sorted(r["seq"] for r in spark.read.parquet(unmatched).collect()) == [13, 14]
     got = sorted(tuple(r) for r in partials.station_extremes_table(spark, out, stations_path).collect())
     batch = st.station_extremes(st.parse_readings(spark.read.parquet(readings_path), keep_published=True),
                                 spark.read.parquet(stations_path))
@@ -120,6 +123,10 @@ def test_station_streams_equal_batch(spark, work_dir):
     got = sorted(tuple(r) for r in partials.reading_window_stats_table(spark, hours).collect())
     batch = st.reading_window_stats(st.parse_readings(spark.read.parquet(readings_path)))
     assert got == sorted(tuple(r) for r in batch.collect())
+    typed, bad = os.path.join(work_dir, "typed"), os.path.join(work_dir, "bad")
+    stream = topic_folder_stream(spark, readings_path, READING_TOPIC_SCHEMA)
+    partials.start_reading_parse(stream, typed, bad, os.path.join(work_dir, "c4"), trigger=NOW).awaitTermination()
+    assert spark.read.parquet(typed).count() == 5
     registry = os.path.join(work_dir, "registry")
     stream = topic_folder_stream(spark, stations_path, READING_TOPIC_SCHEMA)
     partials.start_station_registry(stream, registry, os.path.join(work_dir, "c3"), trigger=NOW).awaitTermination()
