@@ -1,9 +1,9 @@
 """Archive lines -> typed observations, quarantine, audit, resume and publish jobs.
 
 Rows that repeat a (file, line_no) are copies of one line and must count once. Copies are
-removed by ``dropDuplicates`` on narrow, already-parsed columns (the raw text is dropped
-first unless a job returns it), so the de-duplication shuffle moves a few dozen bytes per line
-and is evenly spread by hashing (file, line_no). Filters run before that shuffle.
+removed by ``distinct`` over narrow, already-parsed columns (the raw text is dropped first
+unless a job returns it), so the de-duplication shuffle moves a few dozen bytes per line, is
+pre-aggregated map-side, and is evenly spread by hashing. Filters run before that shuffle.
 """
 
 from __future__ import annotations
@@ -34,13 +34,29 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def one_per_line(df: DataFrame) -> DataFrame:
-    """Keep one row per (file, line_no); copies are identical, so any one will do."""
-    return df.dropDuplicates(LINE_KEY)
+    """Keep one row per (file, line_no). ``df`` must hold file and line_no.
 
+    Copies of a line are identical rows, so ``distinct`` over the (already narrowed) columns
+    is exact. It runs as a hash aggregate with map-side partial aggregation, whereas
+    ``dropDuplicates`` on the key would carry string columns through ``first()`` and fall back
+    to a sort aggregate.
+    """
+    return df.distinct()
+
+
+def _narrow(rows: DataFrame, columns: list[str] | None) -> DataFrame:
+    if columns is None:
+        return rows
+    return rows.select(*dict.fromkeys([*LINE_KEY, *columns]))
 
-def well_formed(lines: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Parsed rows of well-formed lines (all parsed columns, raw text dropped)."""
-    parsed = parse_lines(lines).where(F.col("reason").isNull()).drop("line", "reason")
+
+def well_formed(lines: DataFrame, dedupe: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """Parsed rows of well-formed lines (raw text dropped).
+
+    ``columns`` narrows the rows to (file, line_no, *columns) before de-duplication, so the
+    shuffle carries only what the job reads; by default every parsed column is kept.
+    """
+    parsed = _narrow(parse_lines(lines).where(F.col("reason").isNull()).drop("line", "reason"), columns)
     return one_per_line(parsed) if dedupe else parsed
 
 
@@ -55,12 +71,13 @@ def with_outcome(obs: DataFrame) -> DataFrame:
 
 
 def valid(lines: DataFrame, dedupe: bool = True, require_date: bool = False,
-          require_time: bool = False) -> DataFrame:
+          require_time: bool = False, columns: list[str] | None = None) -> DataFrame:
     """Parsed valid readings: well-formed, not 9999, accepted quality code.
 
     ``require_date`` / ``require_time`` also drop lines whose date (or date and time) is not
     a real calendar value. Pass ``dedupe=False`` for jobs whose result does not change when a
-    line is repeated (maxima, minima, distinct dates), which saves a shuffle.
+    line is repeated (maxima, minima, distinct dates), which saves a shuffle. ``columns``
+    narrows the rows before de-duplication, as in ``well_formed``.
     """
     parsed = parse_lines(lines)
     cond = F.col("reason").isNull() & A.is_valid_reading(F.col("temperature"), F.col("quality"))
@@ -68,18 +85,18 @@ def valid(lines: DataFrame, dedupe: bool = True, require_date: bool = False,
         cond = cond & F.col("obs_date").isNotNull()
     if require_time:
         cond = cond & F.col("obs_time").isNotNull()
-    rows = parsed.where(cond).drop("line", "reason")
+    rows = _narrow(parsed.where(cond).drop("line", "reason"), columns)
     return one_per_line(rows) if dedupe else rows
 
 
 def archive_ingest(lines: DataFrame) -> DataFrame:
     """Typed observation table: one row per well-formed line (impossible dates kept as text)."""
-    return well_formed(lines).select(*OBSERVATION_COLUMNS)
+    return well_formed(lines, columns=OBSERVATION_COLUMNS[2:]).select(*OBSERVATION_COLUMNS)
 
 
 def valid_observations(lines: DataFrame) -> DataFrame:
     """Typed rows of usable readings only; dates are not checked."""
-    return valid(lines).select(*OBSERVATION_COLUMNS)
+    return valid(lines, columns=OBSERVATION_COLUMNS[2:]).select(*OBSERVATION_COLUMNS)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -135,7 +152,7 @@ def raw_line_messages(lines: DataFrame) -> DataFrame:
 
 def observation_messages_from_lines(lines: DataFrame) -> DataFrame:
     """Parse raw lines into observation JSON messages keyed by year; malformed lines dropped."""
-    obs = well_formed(lines)
+    obs = well_formed(lines, columns=OBSERVATION_COLUMNS[2:])
     value = F.to_json(F.struct(
         F.col("station_id").alias("stationID"), F.col("year").alias("year"),
         F.col("month").alias("month"), F.col("day").alias("day"),

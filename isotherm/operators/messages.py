@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from isotherm.functions import messages as M
 
 
-def one_per_seq(messages: DataFrame) -> DataFrame:
-    return messages.dropDuplicates(["seq"])
+def one_per_seq(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per seq. Copies are identical rows, so ``distinct`` over the narrowed columns is
+    exact and runs as a hash aggregate (see ``operators.archive.one_per_line``)."""
+    rows = messages if columns is None else messages.select(*dict.fromkeys(["seq", *columns]))
+    return rows.distinct()
 
 
 def decode(messages: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -50,14 +53,14 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
                        .select("seq", "msg_key", "msg_value", "published_at"))
 
 
-def with_temperature(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def with_temperature(messages: DataFrame, dedupe: bool = True, columns: list[str] | None = None) -> DataFrame:
     """Messages that are JSON objects with an integer temperature; ``year`` = message key.
 
     Filters run before the de-duplication shuffle (copies are identical, so this is exact).
     """
     rows = (decode(messages, dedupe=False).where(F.col("is_object") & F.col("temperature").isNotNull())
             .withColumn("year", F.col("msg_key")))
-    return one_per_seq(rows) if dedupe else rows
+    return one_per_seq(rows, columns) if dedupe else rows
 
 
 def valid_rows(with_temp: DataFrame) -> DataFrame:
@@ -65,12 +68,14 @@ def valid_rows(with_temp: DataFrame) -> DataFrame:
     return with_temp.where(M.is_valid_message(F.col("temperature"), F.col("quality")))
 
 
-def valid(messages: DataFrame, require_date: bool = False, dedupe: bool = True) -> DataFrame:
+def valid(messages: DataFrame, require_date: bool = False, dedupe: bool = True,
+          columns: list[str] | None = None) -> DataFrame:
     """Valid readings: integer temperature, not 9999, exactly accepted quality code.
 
-    ``require_date`` also drops messages whose year/month/day is not a real calendar date.
+    ``require_date`` also drops messages whose year/month/day is not a real calendar date;
+    ``columns`` narrows the rows (seq is always kept) before the de-duplication shuffle.
     """
     rows = valid_rows(with_temperature(messages, dedupe=False))
     if require_date:
         rows = rows.where(F.col("obs_date").isNotNull())
-    return one_per_seq(rows) if dedupe else rows
+    return one_per_seq(rows, columns) if dedupe else rows

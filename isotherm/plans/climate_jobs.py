@@ -16,22 +16,23 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.archive_lines(spark, data_dir)
 
 
-def _well_formed(spark, data_dir, dedupe=True):
-    return archive.well_formed(_lines(spark, data_dir), dedupe=dedupe)
+def _well_formed(spark, data_dir, columns, dedupe=True):
+    return archive.well_formed(_lines(spark, data_dir), dedupe=dedupe, columns=columns)
 
 
-def _valid_dated(spark, data_dir, dedupe=True):
-    return archive.valid(_lines(spark, data_dir), dedupe=dedupe, require_date=True)
+def _valid_dated(spark, data_dir, columns=("station_id", "obs_date", "temperature"), dedupe=True):
+    return archive.valid(_lines(spark, data_dir), dedupe=dedupe, require_date=True, columns=list(columns))
 
 
 def archive_yearly_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: lines, raw sum, valid lines, maximum and distinct-value quartiles."""
-    return climate.archive_yearly_statistics(_well_formed(spark, data_dir))
+    return climate.archive_yearly_statistics(_well_formed(spark, data_dir, ["year", "temperature", "quality"]))
 
 
 def station_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and year: lines by outcome, min, max and mean of valid readings."""
-    return climate.station_yearly_summary(_well_formed(spark, data_dir))
+    return climate.station_yearly_summary(
+        _well_formed(spark, data_dir, ["station_id", "year", "temperature", "quality"]))
 
 
 def station_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +52,13 @@ def hot_days_by_station_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and quality code: lines and missing readings."""
-    return climate.quality_code_breakdown(_well_formed(spark, data_dir))
+    return climate.quality_code_breakdown(_well_formed(spark, data_dir, ["year", "quality", "temperature"]))
 
 
 def duplicate_observation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station reports repeated for the same minute, and whether the copies disagree."""
-    return climate.duplicate_observation_report(_well_formed(spark, data_dir))
+    return climate.duplicate_observation_report(
+        _well_formed(spark, data_dir, ["station_id", "obs_stamp", "temperature"]))
 
 
 def station_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,8 @@ def hot_day_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_record_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: the record temperature and every station-day that reached it."""
-    return climate.yearly_record_holders(_valid_dated(spark, data_dir, dedupe=False))
+    return climate.yearly_record_holders(
+        _valid_dated(spark, data_dir, ["year", "station_id", "obs_date", "temperature"], dedupe=False))
 
 
 def top_hottest_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +89,12 @@ def top_hottest_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_rank_by_yearly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations ranked within each year by mean temperature."""
-    return climate.station_rank_by_yearly_mean(_valid_dated(spark, data_dir))
+    return climate.station_rank_by_yearly_mean(_valid_dated(spark, data_dir, ["year", "station_id", "temperature"]))
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: change in yearly mean temperature from one year to the next."""
-    return climate.year_over_year_change(_valid_dated(spark, data_dir))
+    return climate.year_over_year_change(_valid_dated(spark, data_dir, ["year", "station_id", "temperature"]))
 
 
 def rolling_seven_day_station_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +114,13 @@ def degree_days_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: period of record, lines, valid lines and files."""
-    return climate.station_inventory(_well_formed(spark, data_dir))
+    return climate.station_inventory(
+        _well_formed(spark, data_dir, ["station_id", "obs_date", "temperature", "quality"]))
 
 
 def hourly_diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and UTC hour: mean valid temperature over the record."""
-    return climate.hourly_diurnal_profile(_valid_dated(spark, data_dir))
+    return climate.hourly_diurnal_profile(_valid_dated(spark, data_dir, ["station_id", "hour_text", "temperature"]))
 
 
 def station_peak_five_day_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,17 +130,19 @@ def station_peak_five_day_average(spark: SparkSession, data_dir: str) -> DataFra
 
 def station_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of station activity split by gaps over six hours."""
-    return climate.station_reporting_sessions(archive.valid(_lines(spark, data_dir), require_time=True))
+    return climate.station_reporting_sessions(
+        archive.valid(_lines(spark, data_dir), require_time=True, columns=["station_id", "obs_time"]))
 
 
 def approx_station_day_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year: approximate distinct station-days with a valid reading."""
-    return climate.approx_station_day_distinct(_valid_dated(spark, data_dir, dedupe=False))
+    return climate.approx_station_day_distinct(
+        _valid_dated(spark, data_dir, ["year", "station_id", "obs_date"], dedupe=False))
 
 
 def heavy_hitter_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations sending at least one percent of well-formed lines."""
-    return climate.heavy_hitter_stations(_well_formed(spark, data_dir))
+    return climate.heavy_hitter_stations(_well_formed(spark, data_dir, ["station_id"]))
 
 
 # Reference SQL (DuckDB) for the jobs above.

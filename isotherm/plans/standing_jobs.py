@@ -29,7 +29,7 @@ def observation_message_quarantine(spark: SparkSession, data_dir: str) -> DataFr
 
 def yearly_temperature_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum per year of every message's temperature, invalid readings included."""
-    return yearly.yearly_temperature_sum(msg.with_temperature(_messages(spark, data_dir)))
+    return yearly.yearly_temperature_sum(msg.with_temperature(_messages(spark, data_dir), columns=["year", "temperature"]))
 
 
 def yearly_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,12 @@ def yearly_distinct_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_valid_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum and mean of valid temperatures per year."""
-    return yearly.yearly_valid_mean(msg.valid(_messages(spark, data_dir)))
+    return yearly.yearly_valid_mean(msg.valid(_messages(spark, data_dir), columns=["year", "temperature"]))
 
 
 def yearly_ordinary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and nearest-rank quartiles of all valid temperatures per year."""
-    return yearly.yearly_ordinary_quantiles(msg.valid(_messages(spark, data_dir)))
+    return yearly.yearly_ordinary_quantiles(msg.valid(_messages(spark, data_dir), columns=["year", "temperature"]))
 
 
 def days_above_thirty_celsius(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def days_above_thirty_celsius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_yearly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles per year within a small rank error."""
-    return yearly.approx_yearly_percentiles(msg.valid(_messages(spark, data_dir)))
+    return yearly.approx_yearly_percentiles(msg.valid(_messages(spark, data_dir), columns=["year", "temperature"]))
 
 
 # Reference SQL (DuckDB) for the jobs above.

@@ -13,7 +13,7 @@ from isotherm.plans import archive_jobs, climate_jobs, model_jobs, standing_jobs
 @pytest.fixture(scope="module")
 def obs(spark, sf001):
     """Valid, de-duplicated archive readings with real dates, as pandas."""
-    return climate_jobs._valid_dated(spark, sf001).select(
+    return climate_jobs._valid_dated(spark, sf001, ["station_id", "obs_date", "temperature", "year"]).select(
         "station_id", "obs_date", "temperature", "year").toPandas()
 
 
@@ -40,7 +40,8 @@ def test_approx_percentiles_within_rank_error(spark, sf001, valid_messages):
 
 def test_approx_distinct_within_five_percent(spark, sf001):
     got = climate_jobs.approx_station_day_distinct(spark, sf001).toPandas()
-    exact = (climate_jobs._valid_dated(spark, sf001, dedupe=False).select("year", "station_id", "obs_date")
+    exact = (climate_jobs._valid_dated(spark, sf001, ["year", "station_id", "obs_date"], dedupe=False)
+             .select("year", "station_id", "obs_date")
              .distinct().groupBy("year").count().toPandas())
     exact["year"] = exact["year"].astype(int)
     merged = got.merge(exact, on="year")
