@@ -99,6 +99,18 @@ def valid_observations(lines: DataFrame) -> DataFrame:
     return valid(lines, columns=OBSERVATION_COLUMNS[2:]).select(*OBSERVATION_COLUMNS)
 
 
+def valid_from_landed(obs: DataFrame, require_date: bool = False) -> DataFrame:
+    """Valid readings of a landed typed table (``archive_ingest`` output, already one row per
+    line), with ``obs_date`` rebuilt from its year, month and day; no parsing or shuffle.
+
+    Partition discovery may read the year folder back as a number; it is returned as text.
+    """
+    obs = obs.withColumn("year", F.lpad(F.col("year").cast("string"), 4, "0"))
+    rows = obs.withColumn("obs_date", F.try_to_date(F.concat("year", "month", "day"), "yyyyMMdd")).where(
+        A.is_valid_reading(F.col("temperature"), F.col("quality")))
+    return rows.where(F.col("obs_date").isNotNull()) if require_date else rows
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be parsed, with reason 'short' or 'bad_temperature'."""
     rows = parse_lines(lines).where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")

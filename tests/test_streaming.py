@@ -179,3 +179,15 @@ def test_ingest_rerun_adds_no_rows(spark, work_dir):
     assert spark.read.parquet(table).count() == 14
     assert spark.read.parquet(quarantine).count() == 1
     assert {r["year"] for r in spark.read.parquet(table).select("year").distinct().collect()} == {2022, 2023}
+
+
+def test_landed_table_feeds_the_station_operators(spark, work_dir):
+    from isotherm.operators import climate
+    lines = spark.createDataFrame(golden.line_rows() * 2, golden.LINE_SCHEMA)
+    table = os.path.join(work_dir, "obs")
+    archive.write_ingest(lines, table, os.path.join(work_dir, "bad"))
+    landed = spark.read.parquet(table)
+    from_table = climate.station_daily_extremes(archive.valid_from_landed(landed, require_date=True))
+    direct = climate.station_daily_extremes(archive.valid(lines, require_date=True,
+                                                          columns=["station_id", "obs_date", "temperature"]))
+    assert sorted(tuple(r) for r in from_table.collect()) == sorted(tuple(r) for r in direct.collect())
