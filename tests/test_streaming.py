@@ -191,3 +191,21 @@ def test_landed_table_feeds_the_station_operators(spark, work_dir):
     direct = climate.station_daily_extremes(archive.valid(lines, require_date=True,
                                                           columns=["station_id", "obs_date", "temperature"]))
     assert sorted(tuple(r) for r in from_table.collect()) == sorted(tuple(r) for r in direct.collect())
+
+
+def test_late_pairs_stream_matches_the_per_message_rule(spark, work_dir):
+    from isotherm.operators import windows
+    from isotherm.streaming import late
+    topic = os.path.join(work_dir, "topic")
+    late_path, clock, ckpt = (os.path.join(work_dir, n) for n in ("late", "clock", "ckpt"))
+    for row in golden.message_rows():
+        _write_topic(spark, [row], topic)
+        stream = standing.observation_topic_stream(spark, topic)
+        obs = msg.decode(stream, dedupe=False).withColumn("year", stream["msg_key"])
+        late.start_late_window_drops(obs, late_path, clock, ckpt, trigger=NOW).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(late_path).select(
+        "seq", "year", "obs_date", "window_start", "stream_date").collect())
+    batch = windows.late_window_drops(msg.valid(spark.createDataFrame(golden.message_rows(), golden.MESSAGE_SCHEMA),
+                                                require_date=True))
+    assert got == sorted(tuple(r) for r in batch.collect())
+    assert len(got) == 7
