@@ -168,11 +168,12 @@ WINDOW_TABLE_SCHEMA = "year string, window_start date, window_end date, total lo
 
 
 def start_standing_job(spark: SparkSession, messages: DataFrame, work_dir: str,
-                       trigger: dict | None = None, publish: bool = True) -> dict[str, StreamingQuery]:
+                       trigger: dict | None = None, publish: bool = True,
+                       late_output: bool = True) -> dict[str, StreamingQuery]:
     """Land the topic once, then start one checkpointed query per standing result.
 
-    ``work_dir`` (on a shared file system) holds the landed table, checkpoints, update logs and
-    result topics. With ``trigger={'availableNow': True}`` each query processes what is there
+    ``work_dir`` (on a shared file system) holds the landed table, checkpoints, update logs,
+    result topics and (with ``late_output``) the late reading-window pairs. With ``trigger={'availableNow': True}`` each query processes what is there
     and stops; call again later to resume from the checkpoints.
     """
     work_dir = work_dir.rstrip("/")
@@ -186,6 +187,11 @@ def start_standing_job(spark: SparkSession, messages: DataFrame, work_dir: str,
         queries[name] = start_update_query(
             build(obs), UpdateLog(f"{work_dir}/results/{name}", spec.keys), f"{work_dir}/checkpoints/{name}",
             f"{work_dir}/topics/{name}" if publish else None, spec.values, trigger)
+    if late_output:
+        from isotherm.streaming.late import start_late_window_drops
+        queries["late-window-drops"] = start_late_window_drops(
+            obs, f"{work_dir}/late-window-drops", f"{work_dir}/stream-clock", f"{work_dir}/checkpoints/late-window-drops",
+            trigger=trigger)
     windows_path = f"{work_dir}/closed-windows"
     queries["closed-windows"] = start_closed_windows(obs, windows_path, f"{work_dir}/checkpoints/closed-windows", trigger)
     if trigger and trigger.get("availableNow"):
