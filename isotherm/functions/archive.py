@@ -60,8 +60,9 @@ def malformed_reason(line: Column) -> Column:
 
 
 def temperature(line: Column) -> Column:
-    """Integer temperature of a well-formed line ('-0000' is 0)."""
-    return temperature_text(line).cast("int")
+    """Integer temperature of a well-formed line ('-0000' is 0); null, never an error, when
+    the field is not numeric."""
+    return temperature_text(line).try_cast("int")
 
 
 def is_missing(temp: Column) -> Column:

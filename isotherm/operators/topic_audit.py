@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.archive import utc_date
 from isotherm.operators.ordered import DEFAULT_BUCKET_WIDTH, running_aggregate
+from isotherm.session import materialize
 
 REDELIVERY_SECONDS = 120
 LATE_DAYS = 2
@@ -38,6 +39,7 @@ def arrival_lag_summary(decoded: DataFrame, late_days: int = LATE_DAYS,
     date, the largest lag, and how many are older than a date already seen earlier."""
     kept = decoded.where(F.col("is_object") & F.col("obs_date").isNotNull()).select(
         "seq", "msg_key", "obs_date", (F.datediff(utc_date(F.col("published_at")), F.col("obs_date"))).alias("lag_days"))
+    kept = materialize(kept)
     seen = running_aggregate(kept, "seq", F.unix_date("obs_date"), "_latest_before", how="max", inclusive=False,
                              bucket_width=bucket_width)
     return seen.groupBy(F.col("msg_key").alias("year")).agg(

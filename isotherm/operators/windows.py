@@ -82,6 +82,13 @@ def peak_five_day_average(valid_dated: DataFrame, size_days: int = WINDOW_DAYS)
     return w.groupBy("year").agg(F.max("avg_temperature").alias("max_avg_temperature"))
 
 
+def arrival_rows(valid_dated: DataFrame) -> DataFrame:
+    """The narrow (seq, year, obs_date, temperature) rows, written once to the checkpoint folder:
+    the running clock reads them twice and the final clock once more, and re-reading the small
+    checkpoint is cheaper than re-parsing and re-deduplicating the topic each time."""
+    return materialize(valid_dated.select("seq", "year", "obs_date", "temperature"))
+
+
 def with_stream_date(valid_dated: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Add ``stream_date``: the latest valid date among messages with seq up to this one."""
     return running_aggregate(valid_dated, "seq", F.unix_date("obs_date"), "_stream_day", how="max",
@@ -93,7 +100,7 @@ def arrival_pairs(valid_dated: DataFrame, size_days: int = WINDOW_DAYS,
                   bucket_width: int = DEFAULT_BUCKET_WIDTH, grace_days: int = 0) -> DataFrame:
     """Reading-window pairs with ``late`` = the window (plus ``grace_days``) had ended when the
     reading arrived, i.e. stream time had reached its end."""
-    timed = with_stream_date(valid_dated.select("seq", "year", "obs_date", "temperature"), bucket_width)
+    timed = with_stream_date(valid_dated, bucket_width)
     return window_pairs(timed, size_days).withColumn(
         "late", F.date_add(F.col("window_end"), grace_days) <= F.col("stream_date"))
 
@@ -101,14 +108,15 @@ def arrival_pairs(valid_dated: DataFrame, size_days: int = WINDOW_DAYS,
 def late_window_drops(valid_dated: DataFrame, size_days: int = WINDOW_DAYS,
                       bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Side output: every reading-window pair dropped because the window had already ended."""
-    return (arrival_pairs(valid_dated, size_days, bucket_width).where("late")
+    return (arrival_pairs(arrival_rows(valid_dated), size_days, bucket_width).where("late")
             .select("seq", "year", "obs_date", "window_start", "stream_date"))
 
 
 def closed_counted_windows(valid_dated: DataFrame, size_days: int = WINDOW_DAYS) -> DataFrame:
     """Per year and closed window, the mean of the readings that arrived in time for it."""
-    clock = latest_date(valid_dated)
-    counted = arrival_pairs(valid_dated, size_days).where(~F.col("late"))
+    rows = arrival_rows(valid_dated)
+    clock = latest_date(rows)
+    counted = arrival_pairs(rows, size_days).where(~F.col("late"))
     return window_totals(counted, ["year"]).where(F.col("window_end") <= clock)
 
 
