@@ -47,3 +47,17 @@ def test_changelog_windows_are_partitioned(spark, sf0001):
     for line in plan.splitlines():
         if line.strip().startswith(("Window [", "+- Window [")) or " Window [" in line:
             assert "windowspecdefinition(year" in line.replace("#", " ") or "year" in line
+
+
+def test_station_joins_without_broadcast_give_the_same_rows(spark, sf0001):
+    from isotherm.operators import stations as st
+    from isotherm.sources import tables
+    readings = st.parse_readings(tables.reading_messages(spark, sf0001), keep_published=True)
+    history = tables.station_messages(spark, sf0001)
+    registry = st.station_registry(history)
+    for build in (lambda n: st.station_enrich(readings.drop("published_at"), registry, broadcast_rows=n),
+                  lambda n: st.station_enrich_as_of(readings, history, broadcast_rows=n)):
+        shuffled, broadcast = build(0), build(1_000_000)
+        assert "BroadcastHashJoin" in _plan(broadcast)
+        assert "BroadcastExchange" not in shuffled._jdf.queryExecution().sparkPlan().toString()
+        assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, broadcast.collect()))
