@@ -209,3 +209,20 @@ def test_late_pairs_stream_matches_the_per_message_rule(spark, work_dir):
                                                 require_date=True))
     assert got == sorted(tuple(r) for r in batch.collect())
     assert len(got) == 7
+
+
+def test_window_stream_in_one_batch_equals_order_free_batch(spark, sf0001, work_dir):
+    from isotherm.operators import windows
+    from isotherm.sources.tables import table_path
+    topic = os.path.join(work_dir, "topic")
+    spark.read.parquet(table_path(sf0001, "observation_messages")).write.parquet(topic)
+    landed = os.path.join(work_dir, "landed")
+    standing.land_observations(standing.observation_topic_stream(spark, topic), landed,
+                               os.path.join(work_dir, "c1"), trigger=NOW).awaitTermination()
+    table = os.path.join(work_dir, "windows")
+    standing.start_closed_windows(standing.landed_stream(spark, landed), table, os.path.join(work_dir, "c2"),
+                                  trigger=NOW).awaitTermination()
+    got = standing.peak_of_closed_windows(spark.read.schema(standing.WINDOW_TABLE_SCHEMA).parquet(table))
+    batch = windows.peak_five_day_average(msg.valid(spark.read.parquet(topic), require_date=True))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+    assert got.count() > 0
