@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from isotherm.functions.archive import utc_date
 from isotherm.functions.formatting import summary_text
 from isotherm.functions.messages import is_valid_message, midnight_utc
 from isotherm.operators import messages as msg
@@ -103,8 +104,8 @@ def closed_window_stream(obs: DataFrame, size: str = "5 days", advance: str = "1
     return (valid.withWatermark("event_time", "0 seconds")
             .groupBy("year", F.window("event_time", size, advance).alias("window"))
             .agg(F.sum(F.col("temperature").cast("long")).alias("total"), F.count(F.lit(1)).alias("n"))
-            .select("year", F.to_date(F.col("window.start")).alias("window_start"),
-                    F.to_date(F.col("window.end")).alias("window_end"), "total", "n",
+            .select("year", utc_date(F.col("window.start")).alias("window_start"),
+                    utc_date(F.col("window.end")).alias("window_end"), "total", "n",
                     (F.col("total") / F.col("n")).alias("avg_temperature")))
 
 
