@@ -76,9 +76,14 @@ def five_day_window_averages(valid_dated: DataFrame, size_days: int = WINDOW_DAY
         (F.col("window_end") <= clock).alias("closed"))
 
 
-def peak_five_day_average(valid_dated: DataFrame, size_days: int = WINDOW_DAYS) -> DataFrame:
-    """Per year, the highest mean over closed windows, arrival order ignored."""
-    w = five_day_window_averages(valid_dated, size_days).where("closed")
+def peak_five_day_average(valid_dated: DataFrame, size_days: int = WINDOW_DAYS,
+                          include_open: bool = False) -> DataFrame:
+    """Per year, the highest mean over closed windows, arrival order ignored.
+
+    ``include_open`` also counts the trailing windows that have not closed at the end of input.
+    """
+    w = five_day_window_averages(valid_dated, size_days)
+    w = w if include_open else w.where("closed")
     return w.groupBy("year").agg(F.max("avg_temperature").alias("max_avg_temperature"))
 
 

@@ -130,3 +130,9 @@ def test_grace_keeps_late_readings(messages):
     strict = windows.arrival_pairs(valid).where("late").count()
     lenient = windows.arrival_pairs(valid, grace_days=30).where("late").count()
     assert strict > 0 and lenient == 0
+
+
+def test_open_windows_can_be_included(messages):
+    got = by_year(windows.peak_five_day_average(msg.valid(messages, require_date=True), include_open=True),
+                  "max_avg_temperature")
+    assert got == {"2022": 82.0, "2023": 250.0}
