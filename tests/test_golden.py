@@ -136,3 +136,15 @@ def test_open_windows_can_be_included(messages):
     got = by_year(windows.peak_five_day_average(msg.valid(messages, require_date=True), include_open=True),
                   "max_avg_temperature")
     assert got == {"2022": 82.0, "2023": 250.0}
+
+
+def test_yearly_sum_does_not_wrap_at_32_bits(spark):
+    from pyspark.sql import functions as F
+    # 214,770 missing-value messages (made up for the test) sum past the 32-bit range.
+    value = F.to_json(F.struct(F.lit("01001099999").alias("stationID"), F.lit("2023").alias("year"),
+                               F.lit("01").alias("month"), F.lit("01").alias("day"),
+                               F.lit(9999).alias("temperature"), F.lit("9").alias("qualityRecord")))
+    df = spark.range(214770).select(F.col("id").alias("seq"), F.lit(0).alias("topic_partition"),
+                                    F.lit("2023").alias("msg_key"), value.alias("msg_value"),
+                                    F.current_timestamp().alias("published_at"))
+    assert by_year(yearly.yearly_temperature_sum(msg.with_temperature(df)), "sum_temperature") == {"2023": 2147485230}
