@@ -1,6 +1,7 @@
 """Exact nearest-rank quantiles and medians per group, without gathering a group's rows.
 
-Temperatures are five-character integers, so each group has at most ~20,000 distinct values.
+Temperatures are five-character integers (an optional sign and digits), so a group has at most
+about 110,000 distinct values however many readings it holds.
 The rows are first reduced to (group, value, count) with map-side partial aggregation; ranks
 are then running sums over that bounded table. No task ever holds a group's raw readings,
 however skewed the groups are.
