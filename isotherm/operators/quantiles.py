@@ -1,17 +1,20 @@
 """Exact nearest-rank quantiles and medians per group, without gathering a group's rows.
 
-Temperatures are five-character integers (an optional sign and digits), so a group has at most
-about 110,000 distinct values however many readings it holds.
-The rows are first reduced to (group, value, count) with map-side partial aggregation; ranks
-are then running sums over that bounded table. No task ever holds a group's raw readings,
-however skewed the groups are.
+The rows are first reduced to (group, value, count) with map-side partial aggregation; an
+archive temperature has five characters, so that table has at most about 110,000 rows per
+group however many readings the group holds. Ranks are running sums of the counts in value
+order, computed per (group, value bucket) with a small carry table between buckets, so even a
+group with an unbounded number of distinct values (integers from a topic) is spread over many
+tasks. No task ever holds a group's raw readings, however skewed the groups are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.operators.ordered import running_aggregate
+
 DEFAULT_PROBABILITIES = (0.25, 0.5, 0.75)
 
 
@@ -24,12 +27,15 @@ def value_counts(df: DataFrame, keys: list[str], value: str, distinct: bool = Fa
     return counts.withColumn("_c", F.lit(1).cast("long")) if distinct else counts
 
 
+VALUE_BUCKET = 4096
+
+
 def ranked(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Add each value's 1-based rank range [_lo, _hi] and the group size _n."""
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (counts.withColumn("_hi", F.sum("_c").over(w))
-            .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
-            .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
+    sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    running = running_aggregate(counts, value, "_c", "_hi", how="sum", keys=keys,
+                                bucket=F.floor(F.col(value) / F.lit(VALUE_BUCKET)))
+    return running.withColumn("_lo", F.col("_hi") - F.col("_c") + 1).join(sizes, keys)
 
 
 def _value_at(position, value: str):

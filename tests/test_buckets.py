@@ -70,3 +70,12 @@ def test_sessions_with_hourly_buckets(spark, sf001, duck):
     valid_timed = archive.valid(tables.archive_lines(spark, sf001), require_time=True)
     _same(climate.station_reporting_sessions(valid_timed, bucket_seconds=3600), duck,
           climate_jobs.STATION_REPORTING_SESSIONS_SQL)
+
+
+def test_quantiles_with_narrow_value_buckets(messages, duck, monkeypatch):
+    from isotherm.operators import quantiles, yearly
+    from isotherm.plans import standing_jobs
+    monkeypatch.setattr(quantiles, "VALUE_BUCKET", 7)
+    valid = msg.valid(messages, columns=["year", "temperature"])
+    _same(yearly.yearly_ordinary_quantiles(valid), duck, standing_jobs.YEARLY_ORDINARY_QUANTILES_SQL)
+    _same(yearly.yearly_distinct_summary(valid), duck, standing_jobs.YEARLY_DISTINCT_SUMMARY_SQL)
