@@ -19,7 +19,12 @@ OBSERVATION_COLUMNS = ["file", "line_no", "station_id", "year", "month", "day",
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add every parsed field to each line; nothing is filtered or de-duplicated."""
+    """Add every parsed field to each line; nothing is filtered or de-duplicated.
+
+    Fields of a malformed line are whatever its characters give (``temperature`` null when not
+    numeric); every job filters on ``reason`` or gates on well-formedness before using them, so
+    the format check is evaluated once per line.
+    """
     line = F.col("line")
     cols = A.parsed_columns(line)
     return lines.select(
@@ -30,7 +35,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         A.observation_time(line).alias("obs_time"),
         A.field(line, A.STAMP_FIELD).alias("obs_stamp"),
         A.field(line, A.HOUR_FIELD).alias("hour_text"),
-    ).withColumn("temperature", F.when(F.col("reason").isNull(), F.col("temperature")))
+    )
 
 
 def one_per_line(df: DataFrame) -> DataFrame:
