@@ -12,6 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _numbered_lines(raw: DataFrame, root: str) -> DataFrame:
+    rel = F.regexp_extract(F.col("_path"), r"^.*?" + _quote(_strip_scheme(root)) + r"/(.*)$", 1)
+    parts = F.split(F.col("value"), "\n")
+    lines = raw.select(rel.alias("file"), F.posexplode(parts).alias("line_no", "line"), F.size(parts).alias("_n"))
+    # The element after a final newline (or of an empty file) is empty and is not a line.
+    trailing = (F.col("line_no") == F.col("_n") - 1) & (F.col("line") == "")
+    return lines.where(~trailing).select("file", F.col("line_no").cast("long"), "line")
+
+
+def archive_stream(spark: SparkSession, path: str, pattern: str = "*.gz",
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming form of ``archive_scan``: each archive file that lands under ``path`` is read
+    once, whole, and split into numbered lines. A file that grows after it was read is not
+    read again; use the resume job for that."""
+    root = path.rstrip("/")
+    reader = (spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", pattern))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.load(root).select(F.col("_metadata.file_path").alias("_path"), F.col("value"))
+    return _numbered_lines(raw, root)
+
+
 def archive_scan(spark: SparkSession, path: str, pattern: str = "*.gz") -> DataFrame:
     """One row per line of every archive under ``path``: (file, line_no, line).
 
@@ -23,12 +46,7 @@ def archive_scan(spark: SparkSession, path: str, pattern: str = "*.gz") -> DataF
     raw = (spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
            .option("pathGlobFilter", pattern).load(root)
            .select(F.col("_metadata.file_path").alias("_path"), F.col("value")))
-    rel = F.regexp_extract(F.col("_path"), r"^.*?" + _quote(_strip_scheme(root)) + r"/(.*)$", 1)
-    parts = F.split(F.col("value"), "\n")
-    lines = raw.select(rel.alias("file"), F.posexplode(parts).alias("line_no", "line"),
-                       F.size(parts).alias("_n"), F.col("value").endswith("\n").alias("_final_newline"))
-    trailing = (F.col("line_no") == F.col("_n") - 1) & (F.col("_final_newline") | (F.col("line") == ""))
-    return lines.where(~trailing).select("file", F.col("line_no").cast("long"), "line")
+    return _numbered_lines(raw, root)
 
 
 def _strip_scheme(path: str) -> str:

@@ -29,3 +29,22 @@ def test_archive_scan_numbers_lines_per_file(spark):
     assert rows[0][2].endswith("\r") and rows[1][2] == "short"
     typed = archive.archive_ingest(archive_scan(spark, root))
     assert sorted(r["temperature"] for r in typed.collect()) == [-20, 10, 30]
+
+
+def test_archive_stream_feeds_the_observation_publisher(spark):
+    from isotherm.sources.archives import archive_stream
+    from isotherm.streaming import ingest
+    root = tempfile.mkdtemp(prefix="isotherm-archive-stream-")
+    work = tempfile.mkdtemp(prefix="isotherm-archive-out-")
+    # Archive contents invented for the test.
+    for n, (date, temp) in enumerate([("20230101", "+0010"), ("20230102", "+0020")]):
+        full = os.path.join(root, f"delivery-00{n}", "2023", "010010-99999-2023.gz")
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with gzip.open(full, "wt", newline="") as fh:
+            fh.write(line(date, temp, "1") + "\nshort\n")
+    stream = archive_stream(spark, root)
+    topic, bad = os.path.join(work, "obs"), os.path.join(work, "bad")
+    ingest.start_observation_publish(stream, topic, bad, os.path.join(work, "ckpt"),
+                                     trigger={"availableNow": True}).awaitTermination()
+    assert sorted(r["msg_key"] for r in spark.read.parquet(topic).collect()) == ["2023", "2023"]
+    assert spark.read.parquet(bad).count() == 2
