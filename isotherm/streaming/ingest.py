@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,32 +32,48 @@ def publish_raw_lines(lines: DataFrame, topic_path: str) -> None:
     archive.raw_line_messages(lines).write.mode("overwrite").parquet(topic_path)
 
 
-def latest_progress(spark: SparkSession, progress_root: str) -> DataFrame | None:
-    """The most recent stored progress table under ``progress_root``, or None before the first run."""
+PROGRESS_SCHEMA = "file string, lines_done long, updated_at timestamp"
+
+
+def _progress_versions(spark: SparkSession, progress_root: str) -> DataFrame | None:
     try:
-        runs = spark.read.parquet(progress_root)
+        return spark.read.parquet(progress_root)
     except Exception:
         return None
-    last = runs.agg(F.max("run_at")).scalar()
-    return runs.where(F.col("run_at") == last).select("file", "lines_done", "updated_at")
 
 
-def resume_ingest(spark: SparkSession, lines: DataFrame, progress: DataFrame | None, topic_path: str,
-                  progress_root: str) -> DataFrame:
+def latest_progress(spark: SparkSession, progress_root: str) -> tuple[int, DataFrame | None]:
+    """The newest stored progress version under ``progress_root`` and its table.
+
+    Returns (-1, None) before the first run.
+    """
+    versions = _progress_versions(spark, progress_root)
+    if versions is None:
+        return -1, None
+    last = versions.agg(F.max("version")).first()[0]
+    return int(last), versions.where(F.col("version") == last).select("file", "lines_done", "updated_at")
+
+
+def resume_ingest(spark: SparkSession, lines: DataFrame, topic_path: str, progress_root: str,
+                  initial_progress: DataFrame | None = None) -> DataFrame:
     """Send lines not yet sent, then store lines_done = highest line_no + 1 for every file read.
 
-    Sent lines go to a new folder of the raw-line topic; the new progress is appended to
-    ``progress_root`` as a new run, so an interrupted run leaves the previous progress intact.
+    Progress is kept as numbered versions under ``progress_root``; ``initial_progress`` (for
+    example the landed ingest_progress table) is used only before the first version exists.
+    The lines sent after version N go to ``<topic_path>/after_version=N`` and the new progress
+    to version N + 1, both with overwrite: a run that fails and is retried recomputes the same
+    lines from the same version and replaces its own output, so nothing is sent twice.
     Returns the lines sent.
     """
-    empty = spark.createDataFrame([], "file string, lines_done long, updated_at timestamp")
-    done = progress if progress is not None else empty
-    run_id = uuid.uuid4().hex
-    sent = archive.resume_lines(lines, done)
-    sent.write.mode("overwrite").parquet(f"{topic_path.rstrip('/')}/run={run_id}")
-    new_progress = archive.updated_progress(lines, done).withColumn("run_at", F.current_timestamp())
-    new_progress.write.mode("append").parquet(progress_root)
-    return spark.read.parquet(f"{topic_path.rstrip('/')}/run={run_id}")
+    version, progress = latest_progress(spark, progress_root)
+    if progress is None:
+        progress = initial_progress if initial_progress is not None else spark.createDataFrame([], PROGRESS_SCHEMA)
+    root = topic_path.rstrip("/")
+    out = f"{root}/after_version={version}"
+    archive.resume_lines(lines, progress).write.mode("overwrite").parquet(out)
+    (archive.updated_progress(lines, progress).write.mode("overwrite")
+     .parquet(f"{progress_root.rstrip('/')}/version={version + 1}"))
+    return spark.read.parquet(out)
 
 
 def start_observation_subscribe(messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,

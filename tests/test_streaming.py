@@ -150,11 +150,22 @@ def test_resume_ingest_second_run_sends_nothing(spark, work_dir):
     progress = spark.createDataFrame([("delivery-000/2023/010010-99999-2023.gz", 10, None)],
                                      "file string, lines_done long, updated_at timestamp")
     topic, root = os.path.join(work_dir, "raw"), os.path.join(work_dir, "progress")
-    sent = ingest.resume_ingest(spark, lines, progress, topic, root)
+    sent = ingest.resume_ingest(spark, lines, topic, root, initial_progress=progress)
     assert sorted(r["line_no"] for r in sent.collect()) == [1, 2, 10, 11, 12, 13, 14]
-    again = ingest.resume_ingest(spark, lines, ingest.latest_progress(spark, root), topic, root)
+    again = ingest.resume_ingest(spark, lines, topic, root, initial_progress=progress)
     assert again.count() == 0
-    assert archive.resume_lines(lines, ingest.latest_progress(spark, root)).count() == 0
+    version, stored = ingest.latest_progress(spark, root)
+    assert version == 1 and archive.resume_lines(lines, stored).count() == 0
+
+
+def test_resume_ingest_retry_replaces_its_own_output(spark, work_dir):
+    lines = spark.createDataFrame(golden.line_rows(), golden.LINE_SCHEMA)
+    topic = os.path.join(work_dir, "raw")
+    # Two runs that start from the same progress version, as a retry after a failure before
+    # the new version became visible: the second replaces the first one's output.
+    ingest.resume_ingest(spark, lines, topic, os.path.join(work_dir, "progress-a"))
+    ingest.resume_ingest(spark, lines, topic, os.path.join(work_dir, "progress-b"))
+    assert spark.read.parquet(topic).count() == 14
 
 
 def test_subscribe_resumes_after_last_message(spark, work_dir):
