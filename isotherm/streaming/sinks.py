@@ -14,24 +14,55 @@ from pyspark.sql import functions as F
 
 
 class UpdateLog:
-    """A folder of per-batch updates for a keyed result."""
+    """A folder of per-batch updates for a keyed result, with optional compacted snapshots.
+
+    Layout: ``<path>/batch_id=<n>/`` holds the updates of micro-batch n; ``<path>_snapshots/
+    upto=<n>/`` holds the latest value per key over batches 0..n. Reads take the newest snapshot
+    plus the batches after it, pruning older batch folders by partition filter.
+    """
 
     def __init__(self, path: str, keys: list[str]):
         self.path = path.rstrip("/")
         self.keys = keys
+        self.snapshots = f"{self.path}_snapshots"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def latest(self, spark: SparkSession) -> DataFrame:
-        """The current value per key: the row from the highest batch id."""
-        updates = spark.read.parquet(self.path)
+    def _latest_of(self, updates: DataFrame) -> DataFrame:
         values = [c for c in updates.columns if c not in self.keys and c != "batch_id"]
+        best = F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_v")
         if not self.keys:
-            return updates.agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")).select("_v.*")
-        return (updates.groupBy(*self.keys)
-                .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-                .select(*self.keys, "_v.*"))
+            return updates.agg(best).select("_v.*")
+        return updates.groupBy(*self.keys).agg(best).select(*self.keys, "_v.*")
+
+    def _snapshot_upto(self, spark: SparkSession) -> int | None:
+        try:
+            marks = spark.read.parquet(self.snapshots).select("upto").distinct()
+        except Exception:
+            return None
+        return marks.agg(F.max("upto")).first()[0]
+
+    def _current(self, spark: SparkSession) -> DataFrame:
+        upto = self._snapshot_upto(spark)
+        updates = spark.read.parquet(self.path)
+        if upto is None:
+            return self._latest_of(updates)
+        snapshot = spark.read.parquet(f"{self.snapshots}/upto={upto}")
+        newer = updates.where(F.col("batch_id") > upto)
+        return self._latest_of(snapshot.unionByName(newer))
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """The current value per key: the row from the highest batch id."""
+        return self._current(spark).drop("batch_id")
+
+    def compact(self, spark: SparkSession) -> int:
+        """Write the latest value per key over all committed batches as a snapshot; returns the
+        highest batch id it covers. Later reads skip the batch folders it covers."""
+        current = self._current(spark)
+        upto = current.agg(F.max("batch_id")).first()[0]
+        current.write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
+        return int(upto)
 
     def all_updates(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)

@@ -237,3 +237,15 @@ def test_window_stream_in_one_batch_equals_order_free_batch(spark, sf0001, work_
     batch = windows.peak_five_day_average(msg.valid(spark.read.parquet(topic), require_date=True))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
     assert got.count() > 0
+
+
+def test_update_log_compaction_keeps_latest_values(spark, work_dir):
+    from isotherm.streaming.sinks import UpdateLog
+    log = UpdateLog(os.path.join(work_dir, "log"), ["year"])
+    for batch_id, rows in enumerate([[("2022", 1), ("2023", 5)], [("2023", 7)], [("2024", 2)]]):
+        log.write_batch(spark.createDataFrame(rows, "year string, total long"), batch_id)
+    assert log.compact(spark) == 2
+    log.write_batch(spark.createDataFrame([("2022", 9)], "year string, total long"), 3)
+    assert sorted(map(tuple, log.latest(spark).collect())) == [("2022", 9), ("2023", 7), ("2024", 2)]
+    assert log.compact(spark) == 3
+    assert sorted(map(tuple, log.latest(spark).collect())) == [("2022", 9), ("2023", 7), ("2024", 2)]
