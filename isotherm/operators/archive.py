@@ -135,14 +135,15 @@ def write_ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> Non
 def archive_file_audit(lines: DataFrame) -> DataFrame:
     """Per file: lines by outcome and lines that repeat the text of the line before.
 
-    Lines are reduced to a 128-bit fingerprint and length (about 20 bytes instead of the text)
+    Lines are reduced to a fingerprint of two independent hashes (64-bit xxHash and 32-bit
+    Murmur3, both native to Spark) and the length, about 16 bytes instead of the text,
     and de-duplicated with map-side partial aggregation. Each line then meets its predecessor
     through an equi-join on (file, line_no + 1), which spreads evenly however large a file is;
     the per-file counts are partial aggregates.
     """
     parsed = with_outcome(parse_lines(lines).withColumn("is_well_formed", F.col("reason").isNull()))
     rows = one_per_line(parsed.select(
-        "file", "line_no", F.struct(F.unhex(F.md5(F.col("line"))), F.length("line")).alias("_fp"),
+        "file", "line_no", F.struct(F.xxhash64("line"), F.hash("line"), F.length("line")).alias("_fp"),
         "is_well_formed", "is_missing", "is_bad_quality", "is_valid"))
     before = rows.select("file", (F.col("line_no") + 1).alias("line_no"), F.col("_fp").alias("_prev_fp"))
     rows = rows.join(before, LINE_KEY, "left").withColumn(
