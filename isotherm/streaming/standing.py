@@ -179,6 +179,11 @@ def start_standing_job(spark: SparkSession, messages: DataFrame, work_dir: str,
     """
     work_dir = work_dir.rstrip("/")
     landed = f"{work_dir}/observations"
+    windows_path = f"{work_dir}/closed-windows"
+    # Downstream streams may start before their upstream query writes its first files; an
+    # empty append creates each folder up front (it adds no rows).
+    spark.createDataFrame([], LANDED_SCHEMA).write.mode("append").partitionBy("year").parquet(landed)
+    spark.createDataFrame([], WINDOW_TABLE_SCHEMA).write.mode("append").parquet(windows_path)
     queries = {"landing": land_observations(messages, landed, f"{work_dir}/checkpoints/landing", trigger)}
     if trigger and trigger.get("availableNow"):
         queries["landing"].awaitTermination()
@@ -193,7 +198,6 @@ def start_standing_job(spark: SparkSession, messages: DataFrame, work_dir: str,
         queries["late-window-drops"] = start_late_window_drops(
             obs, f"{work_dir}/late-window-drops", f"{work_dir}/stream-clock", f"{work_dir}/checkpoints/late-window-drops",
             trigger=trigger)
-    windows_path = f"{work_dir}/closed-windows"
     queries["closed-windows"] = start_closed_windows(obs, windows_path, f"{work_dir}/checkpoints/closed-windows", trigger)
     if trigger and trigger.get("availableNow"):
         queries["closed-windows"].awaitTermination()

@@ -249,3 +249,18 @@ def test_update_log_compaction_keeps_latest_values(spark, work_dir):
     assert sorted(map(tuple, log.latest(spark).collect())) == [("2022", 9), ("2023", 7), ("2024", 2)]
     assert log.compact(spark) == 3
     assert sorted(map(tuple, log.latest(spark).collect())) == [("2022", 9), ("2023", 7), ("2024", 2)]
+
+
+def test_standing_job_runs_continuously(spark, work_dir):
+    topic, job = os.path.join(work_dir, "topic"), os.path.join(work_dir, "job")
+    _write_topic(spark, golden.message_rows(), topic)
+    queries = standing.start_standing_job(spark, standing.observation_topic_stream(spark, topic), job)
+    try:
+        for name in ("landing", "closed-windows"):
+            queries[name].processAllAvailable()
+        for q in queries.values():
+            q.processAllAvailable()
+    finally:
+        for q in queries.values():
+            q.stop()
+    assert _results(spark, job)["temperatures-aggregated"] == {"2022": (32,), "2023": (21169,)}
