@@ -35,15 +35,18 @@ def yearly_valid_mean(valid: DataFrame) -> DataFrame:
             .withColumn("mean_temperature", F.col("sum_temperature") / F.col("n")))
 
 
-def hot_day_count(valid_dated: DataFrame, threshold: int = HOT_THRESHOLD) -> DataFrame:
-    """One global row: distinct dates with a valid reading >= threshold, and those dates.
+def hot_day_count(valid_dated: DataFrame, threshold: int = HOT_THRESHOLD, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct dates with a valid reading >= threshold, and those dates: one global row, or one
+    row per group of ``keys`` (for example ``("year",)`` or ``("station_id",)``).
 
     No row without valid input; a row with 0 and [] when nothing is hot. Dates are
-    de-duplicated by a distributed aggregate first; the final list is bounded by the calendar.
+    de-duplicated by a distributed aggregate first; each list is bounded by the calendar.
     """
-    per_date = (valid_dated.groupBy("obs_date")
+    keys = list(keys)
+    per_date = (valid_dated.groupBy(*keys, "obs_date")
                 .agg(F.bool_or(F.col("temperature") >= threshold).alias("hot")))
-    return (per_date.agg(
+    grouped = per_date.groupBy(*keys) if keys else per_date
+    return (grouped.agg(
         F.count(F.lit(1)).alias("_days"),
         F.count(F.when(F.col("hot"), True)).cast("long").alias("hot_days"),
         F.sort_array(F.collect_list(F.when(F.col("hot"), F.col("obs_date")))).alias("hot_dates"))

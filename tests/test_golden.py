@@ -148,3 +148,9 @@ def test_yearly_sum_does_not_wrap_at_32_bits(spark):
                                     F.lit("2023").alias("msg_key"), value.alias("msg_value"),
                                     F.current_timestamp().alias("published_at"))
     assert by_year(yearly.yearly_temperature_sum(msg.with_temperature(df)), "sum_temperature") == {"2023": 2147485230}
+
+
+def test_hot_day_count_per_group(messages):
+    rows = {r["year"]: (r["hot_days"], len(r["hot_dates"]))
+            for r in yearly.hot_day_count(msg.valid(messages, require_date=True), keys=("year",)).collect()}
+    assert rows == {"2022": (1, 1), "2023": (4, 4)}
