@@ -48,3 +48,16 @@ def test_archive_stream_feeds_the_observation_publisher(spark):
                                      trigger={"availableNow": True}).awaitTermination()
     assert sorted(r["msg_key"] for r in spark.read.parquet(topic).collect()) == ["2023", "2023"]
     assert spark.read.parquet(bad).count() == 2
+
+
+def test_empty_files_and_missing_final_newline(spark):
+    root = tempfile.mkdtemp(prefix="isotherm-archive-edge-")
+    # Archive contents invented for the test: an empty file, and one with blank lines inside.
+    contents = {"a/empty.gz": "", "a/blank.gz": "x\n\ny"}
+    for rel, text in contents.items():
+        full = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with gzip.open(full, "wt", newline="") as fh:
+            fh.write(text)
+    rows = sorted(tuple(r) for r in archive_scan(spark, root).collect())
+    assert rows == [("a/blank.gz", 0, "x"), ("a/blank.gz", 1, ""), ("a/blank.gz", 2, "y")]

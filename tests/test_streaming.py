@@ -264,3 +264,12 @@ def test_standing_job_runs_continuously(spark, work_dir):
         for q in queries.values():
             q.stop()
     assert _results(spark, job)["temperatures-aggregated"] == {"2022": (32,), "2023": (21169,)}
+
+
+def test_replaying_a_batch_replaces_its_updates(spark, work_dir):
+    from isotherm.streaming.sinks import UpdateLog
+    log = UpdateLog(os.path.join(work_dir, "log"), ["year"])
+    batch = spark.createDataFrame([("2023", 5)], "year string, total long")
+    for _ in range(3):
+        log.write_batch(batch, 0)
+    assert log.all_updates(spark).count() == 1
