@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_written: list[str] = []
 
 
 def build_session(master: str = "local[*]", app_name: str = "isotherm",
@@ -33,17 +37,20 @@ def build_session(master: str = "local[*]", app_name: str = "isotherm",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system; the session owner sets it. Only when it is
-    unset (local runs, tests) is a folder under the system temp directory chosen and recorded.
+    On a cluster every executor must reach this folder, so the session owner has to set it; a
+    missing setting is an error there. Only a local session (one machine) falls back to a folder
+    under the system's temporary folder.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
+    context = spark.sparkContext
+    if context.getCheckpointDir():
+        return context.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"isotherm-checkpoints-{uuid.uuid4().hex[:8]}")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = os.path.join(tempfile.gettempdir(), f"isotherm-checkpoints-{uuid.uuid4().hex[:8]}")
+    context.setCheckpointDir(root)
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -51,12 +58,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it back (eager, reliable).
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    Used where a job reads the same narrow intermediate several times: the upstream work runs
+    once, lineage is cut, later readers prune columns and push filters down, and a lost executor
+    re-reads files instead of recomputing from the source. ``clear_scratch`` removes the files.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    _written.append(path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Delete the intermediate tables that ``materialize`` wrote in this process.
 
-    Used where a job reads the same narrow intermediate several times: the upstream scan,
-    parse and de-duplication then run once, lineage is cut, and a lost executor re-reads
-    the checkpoint files instead of recomputing from the source.
+    Call it when results that may still read them have been written out.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    while _written:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
