@@ -61,12 +61,16 @@ def add_columns(df: DataFrame, column: str, function: Callable[[pa.RecordBatch],
     return map_text(df, column, run, StructType([*kept, *added]))
 
 
+def block_count(df: DataFrame) -> int:
+    """Two groups for each shuffle partition of the session, so that partitions fill evenly."""
+    return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def block_of(df: DataFrame, id_column: str, text_column: str) -> Column:
-    """A stable block number per row, four blocks for each shuffle partition of the session.
+    """A stable block number per row, below ``block_count``.
 
     Blocks are the groups that Python functions work on, so size ``spark.sql.shuffle.partitions``
     for a few dozen megabytes of text in each. Rows without an id are spread by their text.
     """
-    blocks = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(F.col(id_column), F.when(F.col(id_column).isNull(), F.col(text_column)))
-    return F.pmod(key, F.lit(blocks)).cast("int")
+    return F.pmod(key, F.lit(block_count(df))).cast("int")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from isotherm.llm.batches import block_of, text_slices
+from isotherm.llm.batches import block_count, block_of, text_slices
 from isotherm.llm.words import SPACED, Words, split_words, utf8, window_hashes, window_starts
 
 PERIOD = 13
@@ -156,7 +156,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     kind = docs.schema[id_column].dataType
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                         block_of(docs, id_column, text_column).alias("block"))
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = block_count(docs)
     schema = StructType([StructField("id", kind), StructField("n_words", LongType()),
                          StructField("n_removed", LongType()), StructField("kept_text", StringType())])
     arrow = to_arrow_schema(schema)
