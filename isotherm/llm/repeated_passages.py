@@ -156,7 +156,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     kind = docs.schema[id_column].dataType
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                         block_of(docs, id_column, text_column).alias("block"))
-    buckets = block_count(docs)
+    buckets = block_count(docs) // 2
     schema = StructType([StructField("id", kind), StructField("n_words", LongType()),
                          StructField("n_removed", LongType()), StructField("kept_text", StringType())])
     arrow = to_arrow_schema(schema)
