@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,10 @@ from isotherm.llm.batches import map_text
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 LEADING_SPACE = re.compile(f"[{SPACE}]*")
-#: A word of ASCII letters, perhaps with a space before and punctuation after: two pieces at most.
-PLAIN_WORD = re.compile(r"( ?[A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
-REMEMBERED = 500_000
+LATIN = "".join(chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha())
+#: A word of Latin letters, perhaps with a space before and punctuation after: two pieces at most.
+PLAIN_WORD = re.compile(rf"( ?[A-Za-z{LATIN}]+)([!-&(-/:-@\[-`{{-~]*)")
+REMEMBERED = 1_000_000
 
 
 class PrefixCounts(dict):
@@ -44,7 +46,7 @@ class PrefixCounts(dict):
                 or tokenizer.normalizer:
             raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
         self.model, self.pieces = tokenizer.model, tokenizer.pre_tokenizer.pre_tokenize_str
-        self.space = self.pieces(" ")[0][0]
+        self.spelling = {ord(c): self.pieces(c)[0][0] for c in " " + LATIN}
         self.endings: dict = {}  # the vocabulary as a tree over its tokens' letters from the last to the first
         for token in tokenizer.get_vocab(with_added_tokens=False):
             node = self.endings
@@ -62,7 +64,11 @@ class PrefixCounts(dict):
             self.adjacent.clear()
         word = PLAIN_WORD.fullmatch(stretch)
         if word:
-            counts = self._piece(stretch[:word.end(1)].replace(" ", self.space))[1:]
+            counts = self._piece(word[1].translate(self.spelling))
+            if len(counts) == word.end(1) + 1:
+                counts = counts[1:]
+            else:
+                counts = [counts[i] for i in accumulate(2 if c > "\x7f" else 1 for c in word[1])]
             if word[2]:
                 counts += [counts[-1] + n for n in self._piece(word[2])[1:]]
         else:
