@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from isotherm.llm.batches import map_text
-from isotherm.llm.words import SPACED, U, mix, split_words, window_hashes, window_starts
+from isotherm.llm.words import SPACED, U, mix, split_words, window_hashes
 from isotherm.session import materialize
 
 SAMPLES, BAND_ROWS, SKETCH_BITS = 128, 4, 512
@@ -35,14 +35,12 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Per text the sorted distinct hashes of its shingles; fewer words than ``size`` make one shingle."""
     words = split_words(texts, SPACED, lower=True)
     hashes = window_hashes(words.hashes, size)
-    valid = window_starts(words.first, size)[:len(hashes)]
     found = []
     for start, end in zip(words.first[:-1], words.first[1:]):
         if end - start >= size:
             found.append(np.unique(hashes[start:end - size + 1]))
         else:
             found.append(window_hashes(words.hashes[start:end], end - start) if end > start else hashes[:0])
-    assert valid.sum() == sum(max(0, end - start - size + 1) for start, end in zip(words.first[:-1], words.first[1:]))
     return found
 
 
@@ -170,7 +168,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         F.min("id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "classes")
 
     members = classes.select("vertex", F.explode("bands").alias("key"), F.col("vertex").alias("component"))
-    sketches, sets, links, components, pivots = classes.select("vertex", "sketch"), None, None, None, 1
+    sketches, pivots = classes.select("vertex", "sketch"), 1
+    sets = tested = links = components = None
     while True:
         # Buckets that still hold more than one component.
         open_keys = members.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("key")
@@ -189,20 +188,26 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         pairs = pairs.join(sketches.select(F.col("vertex").alias("left"), F.col("sketch").alias("a")), "left") \
             .join(sketches.select(F.col("vertex").alias("right"), F.col("sketch").alias("b")), "right") \
             .select("left", "right", _apart("a", "b").alias("apart"))
-        pairs = materialize(pairs.where(F.col("apart") <= differing_bits(percent / 100 - 0.3)), "pairs")
+        pairs = pairs.where(F.col("apart") <= differing_bits(percent / 100 - 0.15))
+        pairs = materialize(pairs if tested is None else pairs.join(tested, ["left", "right"], "left_anti"), "pairs")
+        tested = pairs.select("left", "right") if tested is None else tested.union(pairs.select("left", "right"))
 
         # The most similar pair of each text first: it mostly settles the others.
         best = pairs.groupBy("right").agg(F.min(F.struct("apart", "left")).alias("best")).select("best.left", "right")
-        found = _links(best, sets, percent)
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
-        rest = _with_component(_with_component(pairs.join(best, ["left", "right"], "left_anti"), components, "left"), components, "right")
-        found = _links(rest.where("left_component != right_component").select("left", "right"), sets, percent)
-        if not found.isEmpty():
-            links = links.union(found)
-            components = connected_components(links)
+        rest = pairs.join(best, ["left", "right"], "left_anti").select("left", "right")
+        for part in (best, rest):
+            if components is not None:
+                part = _with_component(_with_component(part, components, "left"), components, "right") \
+                    .where("left_component != right_component").select("left", "right")
+            found = _links(part, sets, percent)
+            if not found.isEmpty():
+                links = found if links is None else links.union(found)
+                components = connected_components(links)
         members = members.join(chosen.select("key", "vertex"), ["key", "vertex"], "left_anti").select("key", "vertex")
-        members = _with_component(members, components, "vertex").withColumnRenamed("vertex_component", "component")
+        if components is None:
+            members = members.withColumn("component", F.col("vertex"))
+        else:
+            members = _with_component(members, components, "vertex").withColumnRenamed("vertex_component", "component")
         pivots *= 4
 
     named = classes.select("vertex", "first_id")
