@@ -29,13 +29,17 @@ _KEEP = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=U)
 
 @dataclass
 class Words:
-    """The words of some texts, in order. ``first[i]:first[i + 1]`` are those of text ``i``."""
+    """The words of some texts, in order. ``first[i]:first[i + 1]`` are those of text ``i``.
+
+    Word ``j`` is ``data[starts[j]:ends[j]]``; text ``i`` is ``data[offsets[i]:offsets[i + 1]]``.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    offsets: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -83,7 +87,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, table: np.ndarray, lower: boo
         hashes[longer] = mix(hashes[longer] * U(0xE7037ED1A0B428DB) ^ lane)
         at += 8
         longer = longer[length[longer] > at]
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
+    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
