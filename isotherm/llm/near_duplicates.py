@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from isotherm.llm.batches import map_text
+from isotherm.llm.graph import connected_components
 from isotherm.llm.words import SPACED, U, mix, split_words, window_hashes
 from isotherm.session import materialize
 
-SAMPLES, BAND_ROWS, SKETCH_BITS = 128, 4, 512
+SAMPLES, BAND_ROWS, SKETCH_BITS = 252, 6, 1024
 #: Shingle hashes are compared by this many bytes within a pair of texts.
 SET_BYTES = 5
 
@@ -117,25 +118,6 @@ def _confirmed(batches, percent: int):
         yield batch.select(["left", "right"]).filter(pa.array(keep, pa.bool_()))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(vertex, component)`` for every end of the edges ``(left, right)``; a component is its least vertex.
-
-    Labels spread to neighbours and then jump to their label's label, so long chains take few rounds.
-    """
-    both = materialize(edges.union(edges.select("right", "left")).distinct(), "edges")
-    labels = materialize(both.groupBy(F.col("left").alias("vertex")).agg(F.min("right").alias("component"))
-                         .withColumn("component", F.least("vertex", "component")), "labels")
-    while True:
-        near = both.join(labels.withColumnRenamed("vertex", "right"), "right") \
-            .groupBy(F.col("left").alias("vertex")).agg(F.min("component").alias("near"))
-        spread = labels.join(near, "vertex").select("vertex", F.col("component").alias("old"), F.least("component", "near").alias("via"))
-        jumps = labels.select(F.col("vertex").alias("via"), F.col("component").alias("further"))
-        moved = materialize(spread.join(jumps, "via").select("vertex", "old", F.least("via", "further").alias("component")), "labels")
-        labels = moved.select("vertex", "component")
-        if moved.where("component != old").isEmpty():
-            return labels
-
-
 def _apart(left: str, right: str) -> Column:
     """Number of bits in which two sketches differ."""
     return sum((F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
@@ -180,15 +162,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
             needed = members.select("vertex").distinct()
             packed = map_text(texts, "text", lambda batch: _packed_sets(batch, size), "vertex binary, shingles binary")
             sets = materialize(packed.join(needed, "vertex", "left_semi").groupBy("vertex").agg(F.min("shingles").alias("shingles")), "sets")
+        members = materialize(members.join(sketches, "vertex"), "open")
         chosen = members.groupBy("key", F.pmod(F.xxhash64("vertex"), F.lit(pivots)).alias("part")) \
-            .agg(F.min(F.struct("vertex", "component")).alias("pivot")).select("key", "pivot.*")
+            .agg(F.min(F.struct("vertex", "component", "sketch")).alias("pivot")).select("key", "pivot.*")
         chosen = materialize(chosen, "pivots")
-        pairs = members.join(chosen.select("key", F.col("vertex").alias("left"), F.col("component").alias("left_component")), "key") \
-            .where("component != left_component").select(F.least("left", "vertex").alias("left"), F.greatest("left", "vertex").alias("right")).distinct()
-        pairs = pairs.join(sketches.select(F.col("vertex").alias("left"), F.col("sketch").alias("a")), "left") \
-            .join(sketches.select(F.col("vertex").alias("right"), F.col("sketch").alias("b")), "right") \
-            .select("left", "right", _apart("a", "b").alias("apart"))
-        pairs = pairs.where(F.col("apart") <= differing_bits(percent / 100 - 0.15))
+        others = chosen.select("key", F.col("vertex").alias("pivot"), F.col("component").alias("pivot_component"), F.col("sketch").alias("pivot_sketch"))
+        similar = _apart("sketch", "pivot_sketch") <= differing_bits(percent / 100 - 0.11)
+        pairs = members.alias("m").join(others.alias("o"), (F.col("m.key") == F.col("o.key")) & (F.col("component") != F.col("pivot_component")) & similar) \
+            .select(F.least("pivot", "vertex").alias("left"), F.greatest("pivot", "vertex").alias("right"), _apart("sketch", "pivot_sketch").alias("apart")).distinct()
         pairs = materialize(pairs if tested is None else pairs.join(tested, ["left", "right"], "left_anti"), "pairs")
         tested = pairs.select("left", "right") if tested is None else tested.union(pairs.select("left", "right"))
 
