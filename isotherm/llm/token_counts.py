@@ -176,6 +176,13 @@ class PrefixCounts(dict):
 _counters: dict[str, PrefixCounts] = {}
 
 
+def _counter(tokenizer_file: str) -> PrefixCounts:
+    """The counter of a tokenizer, with all it has learnt, kept for the life of the Python worker."""
+    if tokenizer_file not in _counters:
+        _counters[tokenizer_file] = PrefixCounts(tokenizer_file)
+    return _counters[tokenizer_file]
+
+
 def prefix_token_counts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
                         text_column: str = "text") -> DataFrame:
     """One row per input row: its id, ``n_tokens`` and ``prefix_tokens``.
@@ -186,10 +193,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer_file: str, id_column: str = "
     """
 
     def count(batch: pa.RecordBatch) -> dict:
-        if tokenizer_file not in _counters:
-            _counters[tokenizer_file] = PrefixCounts(tokenizer_file)
-        counter = _counters[tokenizer_file]
-        found = counter.of_all([text or "" for text in batch["text"].to_pylist()])
+        found = _counter(tokenizer_file).of_all([text or "" for text in batch["text"].to_pylist()])
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
         return {"id": batch["id"], "n_tokens": pa.array([int(x[-1]) if len(x) else 0 for x in found], pa.int64()),
                 "prefix_tokens": pa.ListArray.from_arrays(ends, np.concatenate(found))}
