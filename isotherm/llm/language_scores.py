@@ -43,9 +43,9 @@ def _count(batches):
     for batch in batches:
         for part in text_slices(batch, "text"):
             codes, offsets = trigrams(part["text"])
-            np.add(every, np.bincount(codes, minlength=SYMBOLS ** 3), out=every, casting="unsafe")
+            np.add.at(every, codes, np.uint32(1))
             wanted = np.repeat(np.asarray(part["wanted"].fill_null(False)), np.diff(offsets))
-            np.add(target, np.bincount(codes[wanted], minlength=SYMBOLS ** 3), out=target, casting="unsafe")
+            np.add.at(target, codes[wanted], np.uint32(1))
     seen = np.flatnonzero(every)
     yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(every[seen], pa.int64()), pa.array(target[seen], pa.int64())],
                                      ["trigram", "n_all", "n_target"])
@@ -62,16 +62,16 @@ def losses(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return -np.log2(triple).astype(np.float32)
 
 
-_tables: dict[str, np.ndarray] = {}
+_places: dict[str, np.ndarray] = {}
 
 
-def _table(name: str, model: tuple[np.ndarray, ...]) -> np.ndarray:
-    """Both losses of every trigram, laid out once per Python worker and model."""
-    if name not in _tables:
-        _tables.clear()
-        table = _tables[name] = np.zeros((SYMBOLS ** 3, 2), dtype=np.float32)
-        table[model[0]] = np.stack(model[1:], axis=1)
-    return _tables[name]
+def _place(name: str, codes: np.ndarray) -> np.ndarray:
+    """Where each trigram stands in the model, laid out once per Python worker and model."""
+    if name not in _places:
+        _places.clear()
+        _places[name] = np.zeros(SYMBOLS ** 3, dtype=np.int32)
+        _places[name][codes] = np.arange(len(codes))
+    return _places[name]
 
 
 def cross_entropy_difference(docs: DataFrame, wanted_column: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -87,12 +87,13 @@ def cross_entropy_difference(docs: DataFrame, wanted_column: str, id_column: str
     counts = texts.select("text", "wanted").mapInArrow(_count, "trigram int, n_all bigint, n_target bigint") \
         .groupBy("trigram").agg(F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target")).toArrow()
     codes = counts["trigram"].to_numpy()
-    model = spark.sparkContext.broadcast((codes, losses(codes, counts["n_target"].to_numpy()), losses(codes, counts["n_all"].to_numpy())))
+    model = spark.sparkContext.broadcast((codes, np.column_stack([losses(codes, counts[n].to_numpy()) for n in ("n_target", "n_all")])))
     name = uuid.uuid4().hex
 
     def score(batch: pa.RecordBatch) -> dict:
+        codes, bits = model.value
         found, offsets = trigrams(batch["text"])
-        sums = np.concatenate((np.zeros((1, 2)), np.cumsum(_table(name, model.value)[found], axis=0, dtype=np.float64)))
+        sums = np.concatenate((np.zeros((1, 2)), np.cumsum(bits[_place(name, codes)[found]], axis=0, dtype=np.float64)))
         length = np.diff(offsets)
         mean = np.diff(sums[offsets], axis=0) / np.maximum(length, 1)[:, None]
         empty = length == 0
@@ -108,5 +109,5 @@ def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document against the documents that reviewers found good and not toxic."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(
         (F.min("quality") == 1).alias("good"), (F.max("toxic") == 0).alias("harmless"))
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").join(labels, "doc_id", "left")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").join(labels.hint("merge"), "doc_id", "left")
     return cross_entropy_difference(docs.withColumn("wanted", F.col("good") & F.col("harmless")), "wanted")

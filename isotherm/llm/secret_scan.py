@@ -27,8 +27,7 @@ from isotherm.llm.words import LOWER, utf8
 class Rule:
     """Matches of ``pattern`` whose ``group`` has at least ``shortest`` characters.
 
-    Letter case counts unless ``any_case`` names a part of the pattern that ignores it, and only
-    ASCII letters have case.
+    Where the pattern ignores letter case, only ASCII letters have case.
     """
 
     kind: str
