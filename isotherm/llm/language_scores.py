@@ -78,7 +78,8 @@ def cross_entropy_difference(docs: DataFrame, wanted_column: str, id_column: str
     """One row per input row: its id, ``n_bytes``, ``target_bits``, ``background_bits`` and ``score``.
 
     The models are counted on all of ``docs``: the background on every text, the target on those whose
-    ``wanted_column`` is true. Losses are bits per byte, ASCII letters in lower case; ``score`` is the
+    ``wanted_column`` is true. Background counts are scaled to the target's total, so that both models are
+    smoothed alike. Losses are bits per byte, ASCII letters in lower case; ``score`` is the
     target's less the background's. A null or empty text has null losses and score. Without any
     target text the target model is uniform.
     """
@@ -86,8 +87,10 @@ def cross_entropy_difference(docs: DataFrame, wanted_column: str, id_column: str
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(wanted_column).alias("wanted"))
     counts = texts.select("text", "wanted").mapInArrow(_count, "trigram int, n_all bigint, n_target bigint") \
         .groupBy("trigram").agg(F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target")).toArrow()
-    codes = counts["trigram"].to_numpy()
-    model = spark.sparkContext.broadcast((codes, np.column_stack([losses(codes, counts[n].to_numpy()) for n in ("n_target", "n_all")])))
+    codes, target, every = (counts[name].to_numpy().astype(np.float64) for name in ("trigram", "n_target", "n_all"))
+    codes = codes.astype(np.int32)
+    matched = every * (target.sum() / max(every.sum(), 1)) if target.any() else every
+    model = spark.sparkContext.broadcast((codes, np.column_stack((losses(codes, target), losses(codes, matched)))))
     name = uuid.uuid4().hex
 
     def score(batch: pa.RecordBatch) -> dict:

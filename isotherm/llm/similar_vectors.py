@@ -54,7 +54,9 @@ def _matrix(units: pa.ChunkedArray) -> np.ndarray:
 
 
 def _fit_cells(vectors: DataFrame, cells: int, share: float) -> np.ndarray:
-    """Unit centres of spherical k-means on a sample chosen by digest."""
+    """Unit centres of spherical k-means on a sample chosen by digest; a single cell needs no fit."""
+    if cells == 1:
+        return np.frombuffer(vectors.first()["unit"], dtype=np.float64)[None, :]
     part = F.pmod(F.xxhash64("vertex"), F.lit(1_000_000)) < int(share * 1_000_000) + 1
     floats = vectors.where(part).mapInArrow(
         lambda batches: (pa.RecordBatch.from_arrays([pa.array(list(_matrix(b["unit"])), pa.list_(pa.float64()))], ["values"])

@@ -126,17 +126,19 @@ def mix_sources(docs: DataFrame, source_column: str = "source", size_column: str
     return placed.select(*kept, "source_size", "target", taken.alias("draws"))
 
 
-def mixed_texts(docs: DataFrame, text_column: str = "text", **options) -> DataFrame:
+def mixed_texts(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text", **options) -> DataFrame:
     """The mix itself: one row for each time a document is drawn, with ``shard`` and ``place``.
 
-    Rows are grouped by shard and shuffled within it. A document drawn in part keeps its first
+    Ordering a shard by ``place`` shuffles it. A document drawn in part keeps its first
     words, joined by one space.
     """
-    drawn = mix_sources(docs.withColumn("size", word_count(text_column)), **options)
-    drawn = drawn.withColumn("draw", F.explode("draws")).select("*", "draw.*")
-    first_words = F.array_join(F.slice(F.regexp_extract_all(text_column, F.lit(WORD), F.lit(0)), F.lit(1), F.col("n_words").cast("int")), " ")
-    drawn = drawn.withColumn(text_column, F.when(F.col("n_words") < F.col("size"), first_words).otherwise(F.col(text_column)))
-    return drawn.select(*docs.columns, "shard", "place")
+    names = docs.columns
+    rows = docs.select(F.struct(*names).alias("doc"), F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(text_column).alias("size"))
+    drawn = mix_sources(rows, id_column="id", **options).withColumn("draw", F.explode("draws"))
+    text, n_words = F.col("doc")[text_column], F.col("draw")["n_words"]
+    first_words = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), n_words.cast("int")), " ")
+    taken = {text_column: F.when(n_words < F.col("size"), first_words).otherwise(text)}
+    return drawn.select(*(taken.get(name, F.col("doc")[name]).alias(name) for name in names), "draw.shard", "draw.place")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
