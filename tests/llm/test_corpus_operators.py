@@ -232,8 +232,8 @@ def test_pseudonyms_keep_format_validity_and_links(spark):
 def test_scores_prefer_text_like_the_target(spark, no_docs):
     rng = random.Random(1)
     good = [("".join(rng.choice("aeiou") + rng.choice("lmnr") for _ in range(200)), True) for _ in range(20)]
-    other = [("".join(rng.choice("xzqk") for _ in range(400)), None) for _ in range(20)]
-    unseen = [("".join(rng.choice("aeiou") + rng.choice("lmnr") for _ in range(100)), False), ("xzqk" * 50, False), (None, True), ("", True)]
+    other = [("".join(rng.choice("aeioulmnr") for _ in range(400)), None) for _ in range(20)]
+    unseen = [("".join(rng.choice("aeiou") + rng.choice("lmnr") for _ in range(100)), False), ("".join(rng.choice("aeioulmnr") for _ in range(200)), False), (None, True), ("", True)]
     df = spark.createDataFrame([(i, *row) for i, row in enumerate(good + other + unseen)], "doc_id int, text string, wanted boolean")
     got = {row.doc_id: row for row in language_scores.cross_entropy_difference(df, "wanted").collect()}
     assert got[40].score < 0 < got[41].score
