@@ -25,7 +25,7 @@ QUALITY_FIELD = (93, 1)
 
 MIN_LINE_LENGTH = 93
 # Temperature text must be an optional sign followed only by digits.
-TEMPERATURE_PATTERN = r"^[+-]?[0-9]+$"
+TEMPERATURE_PATTERN = r"^[+-]?[0-9]+\z"
 # The sentinel that marks a missing reading; -9999 is a real value.
 MISSING_TEMPERATURE = 9999
 # Quality codes that mark a usable reading.
@@ -42,7 +42,8 @@ def temperature_text(line: Column) -> Column:
 
 
 def is_short(line: Column) -> Column:
-    return F.length(line) < MIN_LINE_LENGTH
+    """A missing line counts as short."""
+    return F.coalesce(F.length(line), F.lit(0)) < MIN_LINE_LENGTH
 
 
 def has_numeric_temperature(line: Column) -> Column:
@@ -92,7 +93,7 @@ def observation_time(line: Column) -> Column:
     clock = field(line, (24, 4))
     hours = F.substring(clock, 1, 2).cast("int")
     minutes = F.substring(clock, 3, 2).cast("int")
-    ok = clock.rlike("^[0-9]{4}$") & (hours <= 23) & (minutes <= 59) & observation_date(line).isNotNull()
+    ok = clock.rlike(r"^[0-9]{4}\z") & (hours <= 23) & (minutes <= 59) & observation_date(line).isNotNull()
     seconds = F.unix_date(observation_date(line)).cast("long") * 86400 + hours * 3600 + minutes * 60
     return F.when(ok, F.timestamp_seconds(seconds))
 

@@ -29,8 +29,19 @@ _DECODE_SCHEMA = T.StructType(OBSERVATION_SCHEMA.fields + [T.StructField(CORRUPT
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the text parses as a JSON object ('{}' included); false for anything else."""
-    return F.json_object_keys(value).isNotNull()
+    """True when the text is one JSON object ('{}' included); false for anything else."""
+    return F.json_object_keys(value).isNotNull() & is_single_value(value)
+
+
+def is_single_value(value: Column) -> Column:
+    """Whether text that starts like an object has double-quoted names and nothing behind the object.
+
+    Spark's parser accepts single quotes and ignores what follows the first value. Only text with
+    something after a closing brace is parsed again, as an array that must have one element.
+    """
+    quoted = value.rlike(r'^\s*\{\s*["}]')
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return quoted & F.when(value.rlike(r"\}\s*\S"), F.coalesce(alone, F.lit(False))).otherwise(True)
 
 
 def decode_observation(value: Column) -> Column:
@@ -48,7 +59,7 @@ def decoded_is_object(decoded: Column, value: Column) -> Column:
     A clean decode proves it; only when the corrupt-record field is set (broken JSON, or an
     object with a field of the wrong type) is the text checked again.
     """
-    return decoded.isNotNull() & (decoded[CORRUPT_FIELD].isNull() | is_json_object(value))
+    return decoded.isNotNull() & (decoded[CORRUPT_FIELD].isNull() | F.json_object_keys(value).isNotNull()) & is_single_value(value)
 
 
 def is_valid_message(temp: Column, quality: Column) -> Column:

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from isotherm.functions import archive as A
 from isotherm.operators.joins import maybe_broadcast
+from isotherm.sources.tables import read_if_stored
 
+# Files that one ingest writes into a year's folder, at most.
+WRITERS_PER_YEAR = 32
 LINE_KEY = ["file", "line_no"]
 OBSERVATION_COLUMNS = ["file", "line_no", "station_id", "year", "month", "day", "temperature", "quality"]
 
@@ -123,13 +126,20 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Land the typed table partitioned by year, and the quarantine next to it.
+    """Add the lines to the typed table partitioned by year, and malformed ones to the quarantine.
 
-    Partitions are overwritten dynamically, so re-running over the same files adds no rows.
+    Only lines that neither table holds yet are added, so files can come one after another and
+    re-running over the same files adds no rows.
     """
-    (archive_ingest(lines).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table_path))
-    malformed_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    _add_new_lines(archive_ingest(lines).repartition("year", F.pmod(F.xxhash64("file"), F.lit(WRITERS_PER_YEAR))), table_path, ["year"])
+    _add_new_lines(malformed_lines(lines), quarantine_path, [])
+
+
+def _add_new_lines(rows: DataFrame, path: str, partitions: list[str]) -> None:
+    stored = read_if_stored(rows.sparkSession, path)
+    if stored is not None:
+        rows = rows.join(stored.select(*LINE_KEY), LINE_KEY, "left_anti")
+    rows.write.mode("append").partitionBy(*partitions).parquet(path)
 
 
 def archive_file_audit(lines: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def rank_quantiles(df: DataFrame, keys: list[str], value: str, distinct: bool =
     lower_mid = F.floor((n + 1) / 2)
     upper_mid = F.floor(n / 2) + 1
     aggs = [F.max("_n").cast("long").alias("n"),
-            ((_value_at(lower_mid, value) + _value_at(upper_mid, value)) / F.lit(2.0)).alias("median")]
+            ((_value_at(lower_mid, value).cast("double") + _value_at(upper_mid, value)) / F.lit(2.0)).alias("median")]
     for p in probabilities:
         aggs.append(_value_at(F.ceil(n * F.lit(p)), value).alias(_label(p)))
     if with_values:

@@ -9,9 +9,6 @@ from isotherm.operators.climate import exact_moments, mean_and_std
 from isotherm.session import checkpoint_root, materialize
 
 SIGMAS = 3.0
-# Sigma clipping always converges (each round that drops readings shrinks a finite set); this
-# only guards against an endless loop from a defect, and fails loudly rather than truncating.
-MAX_CLIP_ROUNDS = 10_000
 
 
 def temperature_anomaly_flags(valid_dated: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
@@ -46,12 +43,8 @@ def sigma_clipped_station_mean(valid: DataFrame, sigmas: float = SIGMAS) -> Data
     ).select("station_id", "lo", "hi", F.lit(0).alias("rounds"), F.lit(False).alias("done"),
              F.lit(None).cast("double").alias("mean_temperature"), F.lit(None).cast("double").alias("std_temperature"),
              F.lit(None).cast("long").alias("kept")).checkpoint()
-    for _ in range(MAX_CLIP_ROUNDS):
-        if state.where(~F.col("done")).limit(1).count() == 0:
-            break
+    while not state.where(~F.col("done")).isEmpty():  # ends: each round drops readings or is a station's last
         state = _clip_round(hist, state, sigmas).checkpoint()
-    else:
-        raise RuntimeError("sigma clipping did not converge")
     return (state.join(totals, "station_id")
             .select("station_id", "mean_temperature", "std_temperature", "kept",
                     (F.col("_total") - F.col("kept")).cast("long").alias("dropped"), F.col("rounds").cast("int")))

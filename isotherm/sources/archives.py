@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 
 def _numbered_lines(raw: DataFrame, root: str) -> DataFrame:
-    rel = F.regexp_extract(F.col("_path"), r"^.*?" + _quote(_strip_scheme(root)) + r"/(.*)$", 1)
+    # File paths come percent-encoded; a plus sign stands for itself.
+    path = F.url_decode(F.regexp_replace("_path", r"\+", "%2B"))
+    rel = F.regexp_extract(path, r"^.*?" + _quote(_strip_scheme(root)) + r"/(.*)$", 1)
     parts = F.split(F.col("value"), "\n")
     lines = raw.select(rel.alias("file"), F.posexplode(parts).alias("line_no", "line"), F.size(parts).alias("_n"))
     # The element after a final newline (or of an empty file) is empty and is not a line.

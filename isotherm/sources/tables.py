@@ -40,3 +40,14 @@ def reading_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STATION_MESSAGES)
+
+
+def read_if_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been stored there yet.
+
+    Only a missing folder counts as nothing stored; a table that cannot be read is an error.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return None
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)

@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.operators import archive
+from isotherm.sources.tables import read_if_stored
+from isotherm.streaming.sources import raw_lines_of
 from isotherm.streaming.standing import with_trigger
 
 
 def start_observation_publish(raw_lines: DataFrame, topic_path: str, quarantine_path: str, checkpoint: str,
                               trigger: dict | None = None) -> StreamingQuery:
-    """Consume raw lines, publish observation JSON messages keyed by year, quarantine the rest.
+    """Consume raw lines or a raw-line topic, publish observation JSON messages keyed by year, quarantine the rest.
 
     Output folders are per batch id and overwritten on replay, so a restart from the
     checkpoint never publishes a line twice.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = raw_lines_of(batch)
         archive.observation_messages_from_lines(batch).write.mode("overwrite").parquet(
             f"{topic_path.rstrip('/')}/batch_id={batch_id}")
         archive.malformed_lines(batch).write.mode("overwrite").parquet(
@@ -35,19 +38,12 @@ def publish_raw_lines(lines: DataFrame, topic_path: str) -> None:
 PROGRESS_SCHEMA = "file string, lines_done long, updated_at timestamp"
 
 
-def _progress_versions(spark: SparkSession, progress_root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(progress_root)
-    except Exception:
-        return None
-
-
 def latest_progress(spark: SparkSession, progress_root: str) -> tuple[int, DataFrame | None]:
     """The newest stored progress version under ``progress_root`` and its table.
 
     Returns (-1, None) before the first run.
     """
-    versions = _progress_versions(spark, progress_root)
+    versions = read_if_stored(spark, progress_root)
     if versions is None:
         return -1, None
     last = versions.agg(F.max("version")).first()[0]
@@ -56,7 +52,7 @@ def latest_progress(spark: SparkSession, progress_root: str) -> tuple[int, DataF
 
 def resume_ingest(spark: SparkSession, lines: DataFrame, topic_path: str, progress_root: str,
                   initial_progress: DataFrame | None = None) -> DataFrame:
-    """Send lines not yet sent, then store lines_done = highest line_no + 1 for every file read.
+    """Send lines not yet sent, then store lines_done = highest line_no + 1 for every file sent from.
 
     Progress is kept as numbered versions under ``progress_root``; ``initial_progress`` (for
     example the landed ingest_progress table) is used only before the first version exists.
@@ -71,7 +67,8 @@ def resume_ingest(spark: SparkSession, lines: DataFrame, topic_path: str, progre
     root = topic_path.rstrip("/")
     out = f"{root}/after_version={version}"
     archive.resume_lines(lines, progress).write.mode("overwrite").parquet(out)
-    (archive.updated_progress(lines, progress).write.mode("overwrite")
+    # Progress follows from what was written: lines that arrive meanwhile are sent next time.
+    (archive.updated_progress(spark.read.parquet(out), progress).write.mode("overwrite")
      .parquet(f"{progress_root.rstrip('/')}/version={version + 1}"))
     return spark.read.parquet(out)
 

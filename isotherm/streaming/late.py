@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from isotherm.sources.tables import read_if_stored
 
 from isotherm.operators.windows import WINDOW_DAYS, window_pairs
 from isotherm.streaming.standing import valid_rows, with_trigger
@@ -26,11 +27,8 @@ def start_late_window_drops(obs: DataFrame, late_path: str, clock_path: str, che
     late_root, clock_root = late_path.rstrip("/"), clock_path.rstrip("/")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
-            clocks = spark.read.schema(CLOCK_SCHEMA + ", batch_id long").parquet(clock_root)
-            before = clocks.where(F.col("batch_id") < batch_id).agg(F.max("clock_day")).first()[0]
-        except Exception:
-            before = None
+        clocks = read_if_stored(spark, clock_root, CLOCK_SCHEMA + ", batch_id long")
+        before = None if clocks is None else clocks.where(F.col("batch_id") < batch_id).agg(F.max("clock_day")).first()[0]
         rows = valid_rows(batch).where(F.col("obs_date").isNotNull()).select("seq", "year", "obs_date", "temperature")
         pairs = window_pairs(rows, size_days)
         clock = F.lit(before).cast("int")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.sources.tables import read_if_stored
+
 
 class UpdateLog:
     """A folder of per-batch updates for a keyed result, with optional compacted snapshots.
@@ -37,11 +39,8 @@ class UpdateLog:
         return updates.groupBy(*self.keys).agg(best).select(*self.keys, "_v.*")
 
     def _snapshot_upto(self, spark: SparkSession) -> int | None:
-        try:
-            marks = spark.read.parquet(self.snapshots).select("upto").distinct()
-        except Exception:
-            return None
-        return marks.agg(F.max("upto")).first()[0]
+        snapshots = read_if_stored(spark, self.snapshots)
+        return None if snapshots is None else snapshots.agg(F.max("upto")).first()[0]
 
     def _current(self, spark: SparkSession) -> DataFrame:
         upto = self._snapshot_upto(spark)

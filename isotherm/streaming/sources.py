@@ -10,6 +10,20 @@ OBSERVATION_TOPIC_SCHEMA = ("seq long, topic_partition int, msg_key string, msg_
 READING_TOPIC_SCHEMA = "seq long, msg_key long, msg_value string, published_at timestamp"
 STATION_TOPIC_SCHEMA = "seq long, msg_key long, msg_value string, published_at timestamp"
 RAW_LINE_SCHEMA = "file string, line_no long, line string"
+RAW_LINE_TOPIC_SCHEMA = "file string, line_no long, msg_key int, msg_value string"
+
+
+def raw_lines_of(messages: DataFrame) -> DataFrame:
+    """``(file, line_no, line)`` of raw-line messages; tables of lines pass unchanged.
+
+    Messages of a broker carry no file name, so their partition and offset identify the line.
+    """
+    if "line" in messages.columns:
+        return messages
+    if "file" in messages.columns:
+        return messages.select("file", "line_no", F.col("msg_value").alias("line"))
+    return messages.select(F.concat(F.lit("partition-"), F.col("topic_partition")).alias("file"), F.col("seq").alias("line_no"),
+                           F.col("msg_value").alias("line"))
 
 
 def topic_folder_stream(spark: SparkSession, path: str, schema: str,

@@ -28,17 +28,18 @@ from isotherm.operators.yearly import HOT_THRESHOLD
 from isotherm.streaming.sinks import UpdateLog, publish_batch
 from isotherm.streaming.sources import OBSERVATION_TOPIC_SCHEMA, topic_folder_stream
 
-# Copies of a message land with the same seq and publish time; they are dropped within this
-# delay of the publish time, which bounds the de-duplication state.
-COPY_DELAY = "10 minutes"
 LANDED_SCHEMA = ("seq long, msg_key string, published_at timestamp, is_object boolean, station_id string, "
                  "json_year string, month string, day string, temperature int, quality string, obs_date date, "
                  "year string")
 
 
 def decoded_stream(messages: DataFrame) -> DataFrame:
-    """Observation messages without landed copies, decoded; ``year`` = message key."""
-    unique = messages.withWatermark("published_at", COPY_DELAY).dropDuplicatesWithinWatermark(["seq"])
+    """Observation messages without landed copies, decoded; ``year`` = message key.
+
+    A message is known by its partition and its number there, however late it lands. The state
+    holds these two numbers of every message; keep it in RocksDB on long-lived topics.
+    """
+    unique = messages.dropDuplicates(["topic_partition", "seq"])
     return msg.decode(unique, dedupe=False).withColumn("year", F.col("msg_key"))
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 from isotherm.operators import archive, stations
 from isotherm.operators import messages as msg
 from tests.golden import LINE_SCHEMA, line
@@ -90,3 +91,24 @@ def test_reading_messages(spark):
     assert sorted(got) == [1, 2, 3]
     assert got[2]["temperature"] == -4.0
     assert got[1]["secs"] - got[3]["secs"] == 7200
+
+
+def test_only_one_double_quoted_object_is_a_message(spark):
+    """Deliberately broken message texts, invented for the test."""
+    from isotherm.functions import messages as M
+    texts = ['{"a": "}x"}', "{}", ' {"a":1} ', '{"a":1} trailing', '{"a":1}{"a":2}', "{'a':1}", '{"a":1},{"a":2}', '{"a":{"b":1},"c":2}', "[1]", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+    for check in (M.is_json_object(F.col("v")), M.decoded_is_object(M.decode_observation(F.col("v")), F.col("v"))):
+        assert [r.i for r in df.where(check).orderBy("i").collect()] == [0, 1, 2, 7]
+
+
+def test_a_temperature_field_ends_with_its_digits(spark):
+    from isotherm.functions import archive as A
+    df = spark.createDataFrame([("x" * 87 + "+082\r1",), ("x" * 87 + "+00821",), (None,)], "line string")
+    assert [r[0] for r in df.select(A.malformed_reason(F.col("line"))).collect()] == ["bad_temperature", None, "short"]
+
+
+def test_the_median_of_very_large_integers(spark):
+    from isotherm.operators.quantiles import rank_quantiles
+    df = spark.createDataFrame([("a", 2_000_000_000), ("a", 2_000_000_002)], "k string, v int")
+    assert rank_quantiles(df, ["k"], "v").first()["median"] == 2_000_000_001.0

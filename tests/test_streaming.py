@@ -273,3 +273,39 @@ def test_replaying_a_batch_replaces_its_updates(spark, work_dir):
     for _ in range(3):
         log.write_batch(batch, 0)
     assert log.all_updates(spark).count() == 1
+
+
+def test_a_message_landing_last_and_equal_numbers_in_two_partitions_all_count(spark, work_dir):
+    """Readings invented for the test."""
+    import datetime as dt
+    value = '{"stationID":"1","year":"2023","month":"01","day":"05","temperature":%d,"qualityRecord":"1"}'
+    noon = dt.datetime(2023, 1, 6, 12)
+    topic, job = os.path.join(work_dir, "topic"), os.path.join(work_dir, "job")
+    for rows in ([(1, 0, "2023", value % 1, noon), (2, 0, "2023", value % 10, noon)],
+                 [(3, 0, "2023", value % 100, noon - dt.timedelta(hours=1)), (1, 1, "2023", value % 1000, noon)],
+                 [(3, 0, "2023", value % 100, noon - dt.timedelta(hours=1))]):
+        _write_topic(spark, rows, topic)
+        _run(spark, topic, job)
+    assert _results(spark, job)["temperatures-aggregated"] == {"2023": (1111,)}
+
+
+def test_a_published_raw_line_topic_can_be_consumed(spark, work_dir):
+    from isotherm.streaming.sources import RAW_LINE_TOPIC_SCHEMA
+    raw, topic, bad, ckpt = (os.path.join(work_dir, n) for n in ("raw", "obs", "bad", "ckpt"))
+    lines = spark.createDataFrame([golden.line_rows()[0], ("x.gz", 0, "short"), ("x.gz", 1, None)], golden.LINE_SCHEMA)
+    ingest.publish_raw_lines(lines, raw)
+    stream = topic_folder_stream(spark, raw, RAW_LINE_TOPIC_SCHEMA)
+    ingest.start_observation_publish(stream, topic, bad, ckpt, trigger=NOW).awaitTermination()
+    sent = spark.read.parquet(topic).collect()
+    assert len(sent) == 1 and sent[0]["msg_key"] in sent[0]["msg_value"]
+    assert [r["reason"] for r in spark.read.parquet(bad).collect()] == ["short", "short"]
+
+
+def test_ingesting_a_second_file_of_the_same_year_keeps_the_first(spark, work_dir):
+    table, quarantine = os.path.join(work_dir, "obs"), os.path.join(work_dir, "bad")
+    rows = golden.line_rows()
+    for name in ("a.gz", "b.gz", "a.gz"):
+        lines = spark.createDataFrame([(name, i, line) for i, (_, _, line) in enumerate(rows)] + [(name, 99, "short")], golden.LINE_SCHEMA)
+        archive.write_ingest(lines, table, quarantine)
+    assert spark.read.parquet(table).count() == 2 * len(rows)
+    assert sorted(r["file"] for r in spark.read.parquet(quarantine).collect()) == ["a.gz", "b.gz"]
