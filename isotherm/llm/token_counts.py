@@ -5,8 +5,7 @@ a shorter prefix and one more token. Which token follows is settled by the pair
 the prefix if the tokenizer encodes the last token and it, side by side, as just these two. A table
 over prefix lengths therefore gives all counts in one pass over the piece.
 
-Pieces repeat, so each distinct stretch of white space and word is worked out once per Python
-worker; a text's counts are those of its stretches plus the tokens before them. "How many tokens
+Pieces repeat, so each distinct stretch of white space and word is worked out once per task; a text's counts are those of its stretches plus the tokens before them. "How many tokens
 has the text cut after n characters" and "how much text fits a budget" are then array look-ups.
 """
 
@@ -173,16 +172,6 @@ class PrefixCounts(dict):
         return counts + np.repeat(np.cumsum(totals) - totals, lengths).astype(np.int32)
 
 
-_counters: dict[str, PrefixCounts] = {}
-
-
-def _counter(tokenizer_file: str) -> PrefixCounts:
-    """The counter of a tokenizer, with all it has learnt, kept for the life of the Python worker."""
-    if tokenizer_file not in _counters:
-        _counters[tokenizer_file] = PrefixCounts(tokenizer_file)
-    return _counters[tokenizer_file]
-
-
 def prefix_token_counts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id",
                         text_column: str = "text") -> DataFrame:
     """One row per input row: its id, ``n_tokens`` and ``prefix_tokens``.
@@ -192,8 +181,12 @@ def prefix_token_counts(docs: DataFrame, tokenizer_file: str, id_column: str = "
     ``tokenizer_file`` must be readable at the same path on every executor.
     """
 
+    counters: list[PrefixCounts] = []  # each task fills its own copy, whose memory ends with the task
+
     def count(batch: pa.RecordBatch) -> dict:
-        found = _counter(tokenizer_file).of_all([text or "" for text in batch["text"].to_pylist()])
+        if not counters:
+            counters.append(PrefixCounts(tokenizer_file))
+        found = counters[0].of_all([text or "" for text in batch["text"].to_pylist()])
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
         return {"id": batch["id"], "n_tokens": pa.array([int(x[-1]) if len(x) else 0 for x in found], pa.int64()),
                 "prefix_tokens": pa.ListArray.from_arrays(ends, np.concatenate(found))}
