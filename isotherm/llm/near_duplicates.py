@@ -3,12 +3,12 @@
 Every text gets a MinHash signature of its distinct shingles. Bands of the signature put similar
 texts into common buckets. The signature is also folded into an odd sketch, a parity bitmap whose
 differing bits tell how many samples differ, so that unlikely pairs drop out by a population count.
-What remains is confirmed on the full shingle sets.
+A second bitmap of the whole set does the same for short texts, where it is nearly exact. What remains is confirmed on the full shingle sets.
 
 Texts with equal sets are one class from the start. A bucket is never turned into all its pairs:
-in each round its members are compared with a few pivots only, and members that links have already
-joined into one component need no further comparison. Pivots leave the bucket once they have met
-everyone, so every pair of a bucket is either compared or known to be connected.
+its members are first compared with one of them only, which joins most groups into one component.
+Then only members outside a bucket's largest component meet the others, so every pair of a bucket
+is either compared or known to be connected.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from isotherm.session import materialize
 SAMPLES, BAND_ROWS, SKETCH_BITS = 252, 6, 1024
 #: Shingle hashes are compared by this many bytes within a pair of texts.
 SET_BYTES = 5
+#: Members of a large bucket that one task compares with others at a time.
+BLOCK = 1024
 
 _seeds = np.random.default_rng(20_240_601)
 _FACTORS = _seeds.integers(0, 2**31, (2, SAMPLES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -65,12 +67,16 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     return keys.astype(np.int64)
 
 
+def parities(values: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` bits whether an odd number of the values fall on it, as 64-bit integers."""
+    count = np.bincount((values % U(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((count & 1).astype(np.uint8)).view(np.int64)
+
+
 def odd_sketches(signatures: np.ndarray) -> np.ndarray:
-    """Per signature the parities of how many samples fall on each bit, as 64-bit integers."""
+    """Per signature the parities of how many of its samples fall on each bit."""
     samples = mix(signatures.astype(U) + (np.arange(SAMPLES, dtype=U) << U(32)))
-    bits = (samples % U(SKETCH_BITS)).astype(np.int64) + np.arange(len(signatures))[:, None] * SKETCH_BITS
-    parity = np.bincount(bits.ravel(), minlength=len(signatures) * SKETCH_BITS) & 1
-    return np.packbits(parity.astype(np.uint8)).view(np.int64).reshape(len(signatures), SKETCH_BITS // 64)
+    return np.stack([parities(s) for s in samples])
 
 
 def differing_bits(similarity: float) -> int:
@@ -93,7 +99,8 @@ def _fingerprint(batch: pa.RecordBatch, size: int) -> dict:
     signatures = np.stack([signature(s) for s in sets])
     return {"id": batch["id"], "n_shingles": pa.array(list(map(len, sets)), pa.int64()),
             "vertex": pa.array([_digest(s) if len(s) else None for s in sets], pa.binary()),
-            "bands": _lists(band_keys(signatures)), "sketch": _lists(odd_sketches(signatures))}
+            "bands": _lists(band_keys(signatures)), "sketch": _lists(odd_sketches(signatures)),
+            "parity": _lists(np.stack([parities(s) for s in sets]))}
 
 
 def _packed_sets(batch: pa.RecordBatch, size: int) -> dict:
@@ -118,9 +125,28 @@ def _confirmed(batches, percent: int):
         yield batch.select(["left", "right"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _apart(left: str, right: str) -> Column:
-    """Number of bits in which two sketches differ."""
-    return sum((F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+def _sketches(classes: DataFrame) -> DataFrame:
+    """Per class its set size and its bitmaps, one column for every 64 bits."""
+    bits = [F.col(name)[i].alias(f"{name}_{i}") for name in ("sketch", "parity") for i in range(SKETCH_BITS // 64)]
+    return classes.select("vertex", "n_shingles", *bits)
+
+
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.select(*[F.col(c).alias(c if c in {"key", "block"} else f"{side}_{c}") for c in rows.columns])
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sizes and bitmaps of ``left_`` and ``right_`` leave room for the asked similarity.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    def apart(name: str) -> Column:
+        return sum((F.bit_count(F.col(f"left_{name}_{i}").bitwiseXOR(F.col(f"right_{name}_{i}"))) for i in range(SKETCH_BITS // 64)), F.lit(0))
+
+    left, right = F.col("left_n_shingles"), F.col("right_n_shingles")
+    return (100 * F.least(left, right) >= percent * F.greatest(left, right)) \
+        & ((100 + percent) * apart("parity") <= (100 - percent) * (left + right)) \
+        & (apart("sketch") <= differing_bits(percent / 100 - 0.11))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -131,6 +157,38 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                        .mapInArrow(lambda batches: _confirmed(batches, percent), "left binary, right binary"), "links")
 
 
+def _open_members(members: DataFrame) -> DataFrame:
+    """The buckets that hold more than one component, each with its size and its largest component."""
+    parts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    buckets = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"), F.count(F.lit(1)).alias("parts"))
+    return members.join(buckets.where("parts > 1").select("key", "size", F.col("main.component").alias("main")), "key")
+
+
+def _pairs_with_pivot(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Every member of a bucket with the bucket's first member, if they may be linked."""
+    pivots = members.groupBy("key").agg(F.min("vertex").alias("left_vertex"))
+    pairs = members.join(pivots, "key").where("vertex != left_vertex").select("left_vertex", F.col("vertex").alias("right_vertex")).distinct()
+    return pairs.join(_side(sketches, "left"), "left_vertex").join(_side(sketches, "right"), "right_vertex") \
+        .where(_may_link(percent)).select(F.col("left_vertex").alias("left"), F.col("right_vertex").alias("right"))
+
+
+def _pairs_between_components(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a bucket that lie in different components and may be linked.
+
+    One of such two is outside the bucket's largest component, so only those members meet the
+    others. Large buckets are dealt out in blocks.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    members = members.join(sketches, "vertex")
+    outside = members.where("component != main").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    members = members.withColumn("block", F.pmod(F.xxhash64("vertex"), blocks).cast("int"))
+    in_order = (F.col("left_component") == F.col("left_main")) | (F.col("left_vertex") < F.col("right_vertex"))
+    left, right = _side(members, "left").alias("l"), _side(outside, "right").alias("r")
+    met = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.block") == F.col("r.block"))
+                    & (F.col("left_component") != F.col("right_component")) & in_order & _may_link(percent))
+    return met.select(F.least("left_vertex", "right_vertex").alias("left"), F.greatest("left_vertex", "right_vertex").alias("right")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5,
                           percent: int = 80) -> DataFrame:
     """One row per input row: its id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -144,52 +202,27 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     longs = ArrayType(LongType())
     schema = StructType([StructField("id", docs.schema[id_column].dataType), StructField("n_shingles", LongType()),
-                         StructField("vertex", BinaryType()), StructField("bands", longs), StructField("sketch", longs)])
+                         StructField("vertex", BinaryType()), StructField("bands", longs),
+                         StructField("sketch", longs), StructField("parity", longs)])
     rows = materialize(map_text(texts, "text", lambda batch: _fingerprint(batch, size), schema), "signatures")
     classes = materialize(rows.where("vertex is not null").groupBy("vertex").agg(
-        F.min("id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "classes")
+        F.min("id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch", "parity")]), "classes")
 
     members = classes.select("vertex", F.explode("bands").alias("key"), F.col("vertex").alias("component"))
-    sketches, pivots = classes.select("vertex", "sketch"), 1
-    sets = tested = links = components = None
-    while True:
-        # Buckets that still hold more than one component.
-        open_keys = members.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("key")
-        members = materialize(members.join(open_keys, "key"), "members")
+    sketches = _sketches(classes)
+    sets = links = components = None
+    for candidates in (_pairs_with_pivot, _pairs_between_components):
+        members = materialize(_open_members(members), "members")
         if members.isEmpty():
             break
         if sets is None:
             needed = members.select("vertex").distinct()
             packed = map_text(texts, "text", lambda batch: _packed_sets(batch, size), "vertex binary, shingles binary")
             sets = materialize(packed.join(needed, "vertex", "left_semi").groupBy("vertex").agg(F.min("shingles").alias("shingles")), "sets")
-        members = materialize(members.join(sketches, "vertex"), "open")
-        chosen = members.groupBy("key", F.pmod(F.xxhash64("vertex"), F.lit(pivots)).alias("part")) \
-            .agg(F.min(F.struct("vertex", "component", "sketch")).alias("pivot")).select("key", "pivot.*")
-        chosen = materialize(chosen, "pivots")
-        others = chosen.select("key", F.col("vertex").alias("pivot"), F.col("component").alias("pivot_component"), F.col("sketch").alias("pivot_sketch"))
-        similar = _apart("sketch", "pivot_sketch") <= differing_bits(percent / 100 - 0.11)
-        pairs = members.alias("m").join(others.alias("o"), (F.col("m.key") == F.col("o.key")) & (F.col("component") != F.col("pivot_component")) & similar) \
-            .select(F.least("pivot", "vertex").alias("left"), F.greatest("pivot", "vertex").alias("right"), _apart("sketch", "pivot_sketch").alias("apart")).distinct()
-        pairs = materialize(pairs if tested is None else pairs.join(tested, ["left", "right"], "left_anti"), "pairs")
-        tested = pairs.select("left", "right") if tested is None else tested.union(pairs.select("left", "right"))
-
-        # The most similar pair of each text first: it mostly settles the others.
-        best = pairs.groupBy("right").agg(F.min(F.struct("apart", "left")).alias("best")).select("best.left", "right")
-        rest = pairs.join(best, ["left", "right"], "left_anti").select("left", "right")
-        for part in (best, rest):
-            if components is not None:
-                part = _with_component(_with_component(part, components, "left"), components, "right") \
-                    .where("left_component != right_component").select("left", "right")
-            found = _links(part, sets, percent)
-            if not found.isEmpty():
-                links = found if links is None else links.union(found)
-                components = connected_components(links)
-        members = members.join(chosen.select("key", "vertex"), ["key", "vertex"], "left_anti").select("key", "vertex")
-        if components is None:
-            members = members.withColumn("component", F.col("vertex"))
-        else:
-            members = _with_component(members, components, "vertex").withColumnRenamed("vertex_component", "component")
-        pivots *= 4
+        found = _links(materialize(candidates(members, sketches, percent), "pairs"), sets, percent)
+        links = found if links is None else links.union(found)
+        components = connected_components(links)
+        members = _with_component(members.select("vertex", "key"), components, "vertex").withColumnRenamed("vertex_component", "component")
 
     named = classes.select("vertex", "first_id")
     if components is not None:
