@@ -208,11 +208,13 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     classes = materialize(rows.where("vertex is not null").groupBy("vertex").agg(
         F.min("id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch", "parity")]), "classes")
 
-    members = classes.select("vertex", F.explode("bands").alias("key"), F.col("vertex").alias("component"))
+    members = classes.select("vertex", F.explode("bands").alias("key"))
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = members.join(shared, "key", "left_semi")
     sketches = _sketches(classes)
     sets = links = components = None
     for candidates in (_pairs_with_pivot, _pairs_between_components):
-        members = materialize(_open_members(members), "members")
+        members = materialize(members, "members")
         if members.isEmpty():
             break
         if sets is None:
@@ -222,7 +224,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         found = _links(materialize(candidates(members, sketches, percent), "pairs"), sets, percent)
         links = found if links is None else links.union(found)
         components = connected_components(links)
-        members = _with_component(members.select("vertex", "key"), components, "vertex").withColumnRenamed("vertex_component", "component")
+        members = _open_members(_with_component(members.select("vertex", "key"), components, "vertex").withColumnRenamed("vertex_component", "component"))
 
     named = classes.select("vertex", "first_id")
     if components is not None:
