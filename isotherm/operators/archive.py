@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions import archive as A
-from isotherm.operators.joins import maybe_broadcast
 from isotherm.sources.tables import read_if_stored
 
 # Files that one ingest writes into a year's folder, at most.
@@ -191,13 +190,11 @@ def observation_messages_from_lines(lines: DataFrame) -> DataFrame:
 def resume_lines(lines: DataFrame, progress: DataFrame) -> DataFrame:
     """Lines not yet sent: line_no >= the file's stored count (0 when the file has no row).
 
-    The progress table has one row per archive file; it is broadcast after a size check, and
-    beyond the bound the planner shuffles both sides by file.
+    Lines already sent drop out before copies are removed, so only new text is shuffled for that.
     """
-    done = maybe_broadcast(progress.select("file", F.col("lines_done")))
-    joined = one_per_line(lines.select("file", "line_no", "line")).join(done, "file", "left")
-    return (joined.where(F.col("line_no") >= F.coalesce(F.col("lines_done"), F.lit(0)))
-            .select("file", "line_no", "line"))
+    joined = lines.select("file", "line_no", "line").join(progress.select("file", "lines_done"), "file", "left")
+    return one_per_line(joined.where(F.col("line_no") >= F.coalesce(F.col("lines_done"), F.lit(0)))
+                        .select("file", "line_no", "line"))
 
 
 def updated_progress(lines: DataFrame, progress: DataFrame, now=None) -> DataFrame:
