@@ -212,7 +212,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = members.join(shared, "key", "left_semi")
     sketches = _sketches(classes)
-    sets = links = components = None
+    sets = components = None
     for candidates in (_pairs_with_pivot, _pairs_between_components):
         members = materialize(members, "members")
         if members.isEmpty():
@@ -222,8 +222,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
             packed = map_text(texts, "text", lambda batch: _packed_sets(batch, size), "vertex binary, shingles binary")
             sets = materialize(packed.join(needed, "vertex", "left_semi").groupBy("vertex").agg(F.min("shingles").alias("shingles")), "sets")
         found = _links(materialize(candidates(members, sketches, percent), "pairs"), sets, percent)
-        links = found if links is None else links.union(found)
-        components = connected_components(links)
+        components = connected_components(found if components is None else found.union(components))
         members = _open_members(_with_component(members.select("vertex", "key"), components, "vertex").withColumnRenamed("vertex_component", "component"))
 
     named = classes.select("vertex", "first_id")
