@@ -130,11 +130,11 @@ def write_ingest(lines: DataFrame, table_path: str, quarantine_path: str) -> Non
     Only lines that neither table holds yet are added, so files can come one after another and
     re-running over the same files adds no rows.
     """
-    _add_new_lines(archive_ingest(lines).repartition("year", F.pmod(F.xxhash64("file"), F.lit(WRITERS_PER_YEAR))), table_path, ["year"])
-    _add_new_lines(malformed_lines(lines), quarantine_path, [])
+    add_new_lines(archive_ingest(lines).repartition("year", F.pmod(F.xxhash64("file"), F.lit(WRITERS_PER_YEAR))), table_path, ["year"])
+    add_new_lines(malformed_lines(lines), quarantine_path, [])
 
 
-def _add_new_lines(rows: DataFrame, path: str, partitions: list[str]) -> None:
+def add_new_lines(rows: DataFrame, path: str, partitions: list[str]) -> None:
     stored = read_if_stored(rows.sparkSession, path)
     if stored is not None:
         rows = rows.join(stored.select(*LINE_KEY), LINE_KEY, "left_anti")

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 ARCHIVE_LINES = "archive_lines"
+DELIVERY_LINES = "delivery_lines"
 INGEST_PROGRESS = "ingest_progress"
 OBSERVATION_MESSAGES = "observation_messages"
 READING_MESSAGES = "reading_messages"
@@ -26,6 +27,10 @@ def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ARCHIVE_LINES)
 
 
+def delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, DELIVERY_LINES)
+
+
 def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, INGEST_PROGRESS)
 

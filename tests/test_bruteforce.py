@@ -95,10 +95,12 @@ def test_clusters_assign_each_station_to_its_nearest_centre(spark, sf001, obs):
 
 def test_forecast_is_scored_on_held_out_days(spark, sf001):
     got = model_jobs.next_day_max_forecast(spark, sf001).toPandas()
-    assert len(got) > 0
-    assert (got.n_train > 0).all()
+    stations = climate_jobs.station_daily_extremes(spark, sf001).select("station_id").distinct().count()
+    assert len(got) == stations and got.forecast_max.notna().all()
+    assert got[got.method == "linear"].intercept.notna().all()
     scored = got.dropna(subset=["rmse_model"])
-    assert (scored.rmse_model >= 0).all() and (scored.rmse_persistence >= 0).all()
+    assert (scored.rmse_model < scored.rmse_persistence).mean() > 0.5
+    assert scored.rmse_model.mean() < scored.rmse_persistence.mean()
 
 
 def test_enriched_messages_round_trip(spark, sf001):
