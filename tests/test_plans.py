@@ -37,11 +37,6 @@ def test_valid_rows_filter_before_the_deduplication_shuffle(spark, sf0001):
     assert "Filter" in plan[first_exchange:]
 
 
-def test_station_join_is_broadcast_after_size_check(spark, sf0001):
-    assert "BroadcastHashJoin" in _plan(station_jobs.station_enrich(spark, sf0001))
-    assert "BroadcastHashJoin" in _plan(station_jobs.station_enrich_as_of(spark, sf0001))
-
-
 def test_changelog_windows_are_partitioned(spark, sf0001):
     plan = _plan(window_jobs.yearly_sum_changelog(spark, sf0001))
     for line in plan.splitlines():
@@ -49,15 +44,17 @@ def test_changelog_windows_are_partitioned(spark, sf0001):
             assert "windowspecdefinition(year" in line.replace("#", " ") or "year" in line
 
 
-def test_station_joins_without_broadcast_give_the_same_rows(spark, sf0001):
-    from isotherm.operators import stations as st
-    from isotherm.sources import tables
-    readings = st.parse_readings(tables.reading_messages(spark, sf0001), keep_published=True)
-    history = tables.station_messages(spark, sf0001)
-    registry = st.station_registry(history)
-    for build in (lambda n: st.station_enrich(readings.drop("published_at"), registry, broadcast_rows=n),
-                  lambda n: st.station_enrich_as_of(readings, history, broadcast_rows=n)):
-        shuffled, broadcast = build(0), build(1_000_000)
-        assert "BroadcastHashJoin" in _plan(broadcast)
-        assert "BroadcastExchange" not in shuffled._jdf.queryExecution().sparkPlan().toString()
-        assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, broadcast.collect()))
+@pytest.mark.parametrize("job", [station_jobs.station_enrich, station_jobs.station_enrich_as_of])
+def test_small_registry_is_broadcast_by_its_size(spark, sf0001, job):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    by_size = job(spark, sf0001)
+    expected = sorted(map(tuple, by_size.collect()))
+    assert "BroadcastHashJoin" in _plan(by_size)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        shuffled = job(spark, sf0001)
+        assert sorted(map(tuple, shuffled.collect())) == expected
+        assert "BroadcastExchange" not in _plan(shuffled)
+    finally:
+        spark.conf.set(setting, before)
