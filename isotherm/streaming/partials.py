@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.operators import stations as st
-from isotherm.streaming.sinks import UpdateLog
+from isotherm.streaming.sinks import write_batch
 from isotherm.streaming.standing import valid_rows, with_trigger
 
 
@@ -25,11 +25,9 @@ def _start(stream: DataFrame, per_batch, checkpoint: str, trigger: dict | None)
 
 def start_daily_means(obs: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Per station and date, partial count and sum of valid readings; late messages included."""
-    log = UpdateLog(path, ["station_id", "obs_date"])
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = valid_rows(batch).where(F.col("obs_date").isNotNull())
-        log.write_batch(rows.groupBy("station_id", "obs_date").agg(
+        write_batch(path, rows.groupBy("station_id", "obs_date").agg(
             F.count(F.lit(1)).cast("long").alias("n"), F.sum(F.col("temperature").cast("long")).alias("total")), batch_id)
 
     return _start(obs, per_batch, checkpoint, trigger)
@@ -44,11 +42,9 @@ def daily_means_table(spark: SparkSession, path: str) -> DataFrame:
 def start_reading_window_stats(readings: DataFrame, path: str, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
     """Per station and UTC hour, partial count, min, max and sum; late readings update their hour."""
-    log = UpdateLog(path, ["station_id", "window_start"])
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = st.parse_readings(batch)
-        log.write_batch(parsed.groupBy("station_id", st.hour_start(F.col("ts")).alias("window_start")).agg(
+        write_batch(path, parsed.groupBy("station_id", st.hour_start(F.col("ts")).alias("window_start")).agg(
             F.count(F.lit(1)).cast("long").alias("n"), F.min("temperature").alias("min_temperature"),
             F.max("temperature").alias("max_temperature"), F.sum("temperature").alias("total")), batch_id)
 
@@ -70,14 +66,13 @@ def start_station_extremes(readings: DataFrame, stations_path: str, path: str, c
     reading only uses station messages published at or before it, so later messages never
     change an earlier reading's match. With ``unmatched_path``, readings that find no station
     in force (never announced, or removed) are written there per batch for follow-up."""
-    log = UpdateLog(path, ["station_id"])
     spark = readings.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         stations = spark.read.parquet(stations_path)
         parsed = st.parse_readings(batch, keep_published=True)
         joined = st.station_enrich_as_of(parsed, stations)
-        log.write_batch(joined.groupBy("station_id").agg(
+        write_batch(path, joined.groupBy("station_id").agg(
             F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature")), batch_id)
         if unmatched_path is not None:
             (parsed.join(joined.select("seq"), "seq", "left_anti").drop("published_at")
@@ -109,10 +104,8 @@ def start_reading_parse(readings: DataFrame, table_path: str, quarantine_path: s
 
 def start_station_registry(stations: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Upsert the station table: per batch, the latest message per id (tombstones kept)."""
-    log = UpdateLog(path, ["station_id"])
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        log.write_batch(st.latest_station_messages(batch), batch_id)
+        write_batch(path, st.latest_station_messages(batch), batch_id)
 
     return _start(stations, per_batch, checkpoint, trigger)
 

@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from isotherm.sources.tables import read_if_stored
 
 
+def write_batch(path: str, batch: DataFrame, batch_id: int) -> None:
+    """Store a micro-batch's rows in a folder of its own, which a replay of the batch overwrites."""
+    batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
 class UpdateLog:
     """A folder of per-batch updates for a keyed result, with optional compacted snapshots.
 
@@ -29,7 +34,7 @@ class UpdateLog:
         self.snapshots = f"{self.path}_snapshots"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        write_batch(self.path, batch, batch_id)
 
     def _latest_of(self, updates: DataFrame) -> DataFrame:
         values = [c for c in updates.columns if c not in self.keys and c != "batch_id"]

@@ -25,7 +25,7 @@ from isotherm.functions.formatting import summary_text
 from isotherm.functions.messages import is_valid_message, midnight_utc
 from isotherm.operators import messages as msg
 from isotherm.operators.yearly import HOT_THRESHOLD
-from isotherm.streaming.sinks import UpdateLog, publish_batch
+from isotherm.streaming.sinks import UpdateLog, publish_batch, publish_batch_to_kafka
 from isotherm.streaming.sources import OBSERVATION_TOPIC_SCHEMA, topic_folder_stream
 
 LANDED_SCHEMA = ("seq long, msg_key string, published_at timestamp, is_object boolean, station_id string, "
@@ -90,7 +90,7 @@ def distinct_summary_updates(obs: DataFrame) -> DataFrame:
     def at(pos):
         return F.element_at("vals", pos.cast("int"))
 
-    median = (at(F.floor((n + 1) / 2)) + at(F.floor(n / 2) + 1)) / F.lit(2.0)
+    median = (at(F.floor((n + 1) / 2)).cast("double") + at(F.floor(n / 2) + 1)) / F.lit(2.0)
     p25, p50, p75 = (at(F.ceil(n * F.lit(p))) for p in (0.25, 0.5, 0.75))
     return agg.select("year", "vals", median.alias("median"), p25.alias("p25"), p50.alias("p50"), p75.alias("p75"),
                       summary_text(median, p25, p50, p75).alias("summary"))
@@ -145,12 +145,17 @@ def with_trigger(writer, trigger: dict | None):
 
 def start_update_query(updates: DataFrame, log: UpdateLog, checkpoint: str, topic_path: str | None = None,
                        values: list[str] | None = None, trigger: dict | None = None,
-                       query_name: str | None = None) -> StreamingQuery:
-    """Run an aggregate in update mode into an update log (and a result topic when given)."""
+                       query_name: str | None = None, kafka: tuple[str, str] | None = None) -> StreamingQuery:
+    """Run an aggregate in update mode into an update log (and a result topic when given).
+
+    ``topic_path`` is a topic folder; ``kafka`` names the bootstrap servers and the topic of a broker.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         log.write_batch(batch, batch_id)
         if topic_path is not None:
             publish_batch(batch, batch_id, topic_path, log.keys[0], values or [])
+        if kafka is not None:
+            publish_batch_to_kafka(batch, *kafka, log.keys[0], values or [])
 
     writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
@@ -171,12 +176,13 @@ WINDOW_TABLE_SCHEMA = "year string, window_start date, window_end date, total lo
 
 def start_standing_job(spark: SparkSession, messages: DataFrame, work_dir: str,
                        trigger: dict | None = None, publish: bool = True,
-                       late_output: bool = True) -> dict[str, StreamingQuery]:
+                       late_output: bool = True, kafka_servers: str | None = None) -> dict[str, StreamingQuery]:
     """Land the topic once, then start one checkpointed query per standing result.
 
     ``work_dir`` (on a shared file system) holds the landed table, checkpoints, update logs,
     result topics and (with ``late_output``) the late reading-window pairs. With ``trigger={'availableNow': True}`` each query processes what is there
-    and stops; call again later to resume from the checkpoints.
+    and stops; call again later to resume from the checkpoints. With ``kafka_servers``, every
+    result's updates also go to the broker's topic of the result's name.
     """
     work_dir = work_dir.rstrip("/")
     landed = f"{work_dir}/observations"
@@ -193,7 +199,8 @@ def start_standing_job(spark: SparkSession, messages: DataFrame, work_dir: str,
         spec = STANDING_RESULTS[name]
         queries[name] = start_update_query(
             build(obs), UpdateLog(f"{work_dir}/results/{name}", spec.keys), f"{work_dir}/checkpoints/{name}",
-            f"{work_dir}/topics/{name}" if publish else None, spec.values, trigger)
+            f"{work_dir}/topics/{name}" if publish else None, spec.values, trigger,
+            kafka=(kafka_servers, name) if kafka_servers else None)
     if late_output:
         from isotherm.streaming.late import start_late_window_drops
         queries["late-window-drops"] = start_late_window_drops(
@@ -207,7 +214,7 @@ def start_standing_job(spark: SparkSession, messages: DataFrame, work_dir: str,
     queries[peak.name] = start_update_query(
         peak_of_closed_windows(closed), UpdateLog(f"{work_dir}/results/{peak.name}", peak.keys),
         f"{work_dir}/checkpoints/{peak.name}", f"{work_dir}/topics/{peak.name}" if publish else None,
-        peak.values, trigger)
+        peak.values, trigger, kafka=(kafka_servers, peak.name) if kafka_servers else None)
     return queries
 
 

@@ -309,3 +309,17 @@ def test_ingesting_a_second_file_of_the_same_year_keeps_the_first(spark, work_di
         archive.write_ingest(lines, table, quarantine)
     assert spark.read.parquet(table).count() == 2 * len(rows)
     assert sorted(r["file"] for r in spark.read.parquet(quarantine).collect()) == ["a.gz", "b.gz"]
+
+
+def test_result_updates_go_to_the_named_broker_topics(spark, work_dir, monkeypatch):
+    sent = []
+    monkeypatch.setattr("isotherm.streaming.standing.publish_batch_to_kafka",
+                        lambda batch, servers, topic, key, values: sent.append((servers, topic, key)))
+    topic = os.path.join(work_dir, "topic")
+    _write_topic(spark, golden.message_rows(), topic)
+    messages = standing.observation_topic_stream(spark, topic)
+    for query in standing.start_standing_job(spark, messages, os.path.join(work_dir, "job"), {"availableNow": True}, publish=False,
+                                             late_output=False, kafka_servers="broker:9092").values():
+        query.awaitTermination()
+    assert {topic for _, topic, _ in sent} == set(standing.STANDING_RESULTS)
+    assert {servers for servers, _, _ in sent} == {"broker:9092"}
