@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -180,6 +181,22 @@ def test_similar_vectors_match_all_pairs(spark):
     assert rows_of(similar_vectors.similar_vector_groups(empty)) == []
 
 
+@pytest.mark.parametrize("n", [2_000, 20_000])
+def test_pairs_just_above_the_threshold_are_linked_at_both_ends(spark, n):
+    """Evenly spread vectors, each with one neighbour at a cosine of 0.905, in a small and a larger table."""
+    rng = np.random.default_rng(n)
+    one, aside = rng.normal(size=(2, n // 2, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    other = 0.905 * one + np.sqrt(1 - 0.905 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    table = pa.table({"vec_id": np.arange(n), "embedding": list(np.concatenate((one, other)).astype(np.float32))})
+    got = similar_vectors.similar_vector_groups(spark.createDataFrame(table)).toPandas().set_index("vec_id").sort_index()
+    links, groups = got["n_links"].to_numpy().reshape(2, -1), got["component_id"].to_numpy().reshape(2, -1)
+    assert (links[0] == links[1]).all() and links.max() == 1
+    assert ((groups[0] == groups[1]) == (links[0] == 1)).all()
+    assert links.mean() >= 0.96
+
+
 def test_mix_meets_each_target_and_shards_share_no_words(docs, no_docs):
     sized = docs.select("doc_id", "source", source_mix.word_count("text").alias("size"))
     mixed = source_mix.mix_sources(sized, blocks=64)
