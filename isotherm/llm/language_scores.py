@@ -1,11 +1,18 @@
 """Score texts by how much better a model of wanted text predicts them than a model of all text.
 
-Two trigram models over the same vocabulary, the 256 byte values, are counted with the same method:
-one on target texts, one on the whole corpus. A text's score is the mean difference of the losses
-they give to each of its bytes. Text that resembles the target scores below zero.
-
-Each task counts its texts into one table and sends what is not zero; the sums over all tasks hold
-at most 256 ** 3 rows, so the models can be broadcast whatever the size of the corpus.
+Two models over the same vocabulary are counted with the same method: one on target texts, one on
+the whole corpus. Each predicts a word from the two words before it, with less context where that
+was seldom seen, and a new word from its spelling, by trigrams of bytes. What stands between words
+is predicted by its bytes. A text's score is the mean difference of the losses per byte. Text that
+resembles the target scores below zero.
+
+A text is predicted from the words of the other texts only: its own are taken out of both models.
+Otherwise target texts would know themselves, and the corpus would know every other text.
+
+Word sequences grow with the corpus, so they stay distributed. Texts are grouped in blocks; each
+block sends its distinct sequences with their counts, packed by hash range, and gets back their
+counts over all texts. The table of byte trigrams has at most 256 ** 3 rows and is broadcast.
+Equality of words and sequences is equality of 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -16,10 +23,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from isotherm.llm.batches import map_text, text_slices
-from isotherm.llm.words import LOWER, utf8
+from isotherm.llm.batches import block_count, block_of, text_slices
+from isotherm.llm.words import ALPHANUMERIC, LOWER, Words, split_words, utf8, window_hashes
 
 SYMBOLS = 256
 #: Weight of the model of the next lower order, in observations.
@@ -74,38 +82,138 @@ def _place(name: str, codes: np.ndarray) -> np.ndarray:
     return _places[name]
 
 
+_SENT = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), *((name, pa.binary()) for name in ("sequences", "n_all", "n_target"))])
+_TOTALS = pa.schema([field for field in _SENT if field.name != "sequences"])
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, which compress well for sorted or small numbers."""
+    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpack(packed: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.ascontiguousarray(np.frombuffer(x, dtype=np.uint8).reshape(8, -1).T).view("<u8")[:, 0] for x in packed.to_pylist()]
+
+
+def _sequences(words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Hashes of all words, then all pairs, then all triples within a text; and the last word's number of each, by length."""
+    position = np.arange(len(words.hashes)) - np.repeat(words.first[:-1], words.counts)
+    last = [np.flatnonzero(position >= before) for before in range(3)]
+    return np.concatenate([window_hashes(words.hashes, n + 1)[at - n] for n, at in enumerate(last)]), last
+
+
+def _wanted(texts: pa.Table) -> np.ndarray:
+    return np.array(texts["wanted"].fill_null(False).to_pylist(), dtype=bool)
+
+
+def _send(texts: pa.Table, buckets: int) -> pa.Table:
+    """The block's distinct sequences in order, with how often all its texts and its target texts hold them."""
+    words = split_words(texts["text"], ALPHANUMERIC, lower=True)
+    sequences, last = _sequences(words)
+    found, n_all = np.unique(sequences, return_counts=True)
+    target, counts = np.unique(sequences[np.repeat(_wanted(texts), words.counts)[np.concatenate(last)]], return_counts=True)
+    n_target = np.zeros_like(n_all)
+    n_target[np.searchsorted(found, target)] = counts
+    bucket = ((found >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    ends = np.searchsorted(bucket, np.arange(buckets + 1))
+    full = np.flatnonzero(np.diff(ends))
+    return pa.table([pa.array(full, pa.int32()), pa.array(np.full(len(full), texts["block"][0].as_py()), pa.int32()),
+                     *(pa.array([_pack(x[ends[b]:ends[b + 1]]) for b in full], pa.binary()) for x in (found, n_all, n_target))], schema=_SENT)
+
+
+def _total(rows: pa.Table) -> pa.Table:
+    """For each block, the counts of its sequences over all blocks, in the order in which it sent them."""
+    sent = _unpack(rows["sequences"])
+    _, number = np.unique(np.concatenate(sent), return_inverse=True)
+    ends = np.cumsum([len(x) for x in sent])[:-1]
+    totals = [np.bincount(number, weights=np.concatenate(_unpack(rows[name])))[number] for name in ("n_all", "n_target")]
+    return pa.table([rows["bucket"], rows["block"], *(pa.array([_pack(x) for x in np.split(total, ends)], pa.binary()) for total in totals)],
+                    schema=_TOTALS)
+
+
+def _own_counts(number: np.ndarray, text: np.ndarray, in_block: np.ndarray) -> np.ndarray:
+    """How often the text of each sequence holds it; only those that the block holds twice need counting."""
+    own = np.ones(len(number))
+    again = np.flatnonzero(in_block[number] > 1)
+    _, pair, counts = np.unique(number[again] * (text.max(initial=0) + 1) + text[again], return_inverse=True, return_counts=True)
+    own[again] = counts[pair]
+    return own
+
+
+def _word_bits(counts: np.ndarray, last: list[np.ndarray], n_words: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+    """Bits that an interpolated model of word triples gives to each word.
+
+    ``counts`` are those of the sequences, ``n_words`` the words that the model was counted on, and
+    ``spelling`` the bits of each word's bytes.
+    """
+    bits, context, start = spelling, n_words, 0
+    for at in last:
+        seen = counts[start:start + len(at)]
+        start += len(at)
+        with np.errstate(divide="ignore"):
+            shorter = np.logaddexp2(np.log2(seen), np.log2(SMOOTHING) - bits[at])
+        bits = bits.copy()
+        bits[at] = np.log2(context[at] + SMOOTHING) - shorter
+        # The sequence that ends at a word is the context of the next word.
+        context = np.zeros(len(spelling) + 1)
+        context[at + 1] = seen
+    return bits
+
+
+def _score(texts: pa.Table, totals: pa.Table, model: tuple, name: str, schema: pa.Schema) -> pa.Table:
+    if not texts.num_rows:
+        return schema.empty_table()
+    codes, byte_bits, n_all, n_target = model
+    trigram, offsets = trigrams(texts["text"])
+    sums = np.concatenate((np.zeros((1, 2)), np.cumsum(byte_bits[_place(name, codes)[trigram]], axis=0, dtype=np.float64)))
+    bits, length = np.diff(sums[offsets], axis=0), np.diff(offsets)
+    words = split_words(texts["text"], ALPHANUMERIC, lower=True)
+    if len(words.hashes):
+        sequences, last = _sequences(words)
+        _, number, in_block = np.unique(sequences, return_inverse=True, return_counts=True)
+        totals, text, wanted = totals.sort_by("bucket"), words.text_of(), _wanted(texts)
+        own = _own_counts(number, text[np.concatenate(last)], in_block)
+        every = np.concatenate(_unpack(totals["n_all"]))[number] - own
+        target = np.concatenate(_unpack(totals["n_target"]))[number] - own * wanted[text[np.concatenate(last)]]
+        scale = n_target / n_all if n_target else 1.0
+        spelling = sums[words.ends] - sums[words.starts]
+        for i, (counts, total) in enumerate(((target, n_target - (words.counts * wanted)[text]), (every * scale, (n_all - words.counts[text]) * scale))):
+            change = _word_bits(counts, last, total, spelling[:, i]) - spelling[:, i]
+            bits[:, i] += np.bincount(text, weights=change, minlength=len(length))
+    mean, empty = bits / np.maximum(length, 1)[:, None], length == 0
+    return pa.table([texts["id"], pa.array(length), *(pa.array(x, mask=empty) for x in (mean[:, 0], mean[:, 1], mean[:, 0] - mean[:, 1]))], schema=schema)
+
+
 def cross_entropy_difference(docs: DataFrame, wanted_column: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: its id, ``n_bytes``, ``target_bits``, ``background_bits`` and ``score``.
 
     The models are counted on all of ``docs``: the background on every text, the target on those whose
     ``wanted_column`` is true. Background counts are scaled to the target's total, so that both models are
-    smoothed alike. Losses are bits per byte, ASCII letters in lower case; ``score`` is the
-    target's less the background's. A null or empty text has null losses and score. Without any
-    target text the target model is uniform.
+    smoothed alike. Words are runs of ASCII letters, digits and characters beyond ASCII. Losses are bits
+    per byte, ASCII letters in lower case; ``score`` is the target's less the background's. A null or
+    empty text has null losses and score. Without any target text the target model is uniform.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(wanted_column).alias("wanted"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(wanted_column).alias("wanted"),
+                        block_of(docs, id_column, text_column).alias("block"))
     counts = texts.select("text", "wanted").mapInArrow(_count, "trigram int, n_all bigint, n_target bigint") \
         .groupBy("trigram").agg(F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target")).toArrow()
     codes, target, every = (counts[name].to_numpy().astype(np.float64) for name in ("trigram", "n_target", "n_all"))
     codes = codes.astype(np.int32)
     matched = every * (target.sum() / max(every.sum(), 1)) if target.any() else every
-    model = spark.sparkContext.broadcast((codes, np.column_stack((losses(codes, target), losses(codes, matched)))))
-    name = uuid.uuid4().hex
-
-    def score(batch: pa.RecordBatch) -> dict:
-        codes, bits = model.value
-        found, offsets = trigrams(batch["text"])
-        sums = np.concatenate((np.zeros((1, 2)), np.cumsum(bits[_place(name, codes)[found]], axis=0, dtype=np.float64)))
-        length = np.diff(offsets)
-        mean = np.diff(sums[offsets], axis=0) / np.maximum(length, 1)[:, None]
-        empty = length == 0
-        return {"id": batch["id"], "n_bytes": pa.array(length), "target_bits": pa.array(mean[:, 0], mask=empty),
-                "background_bits": pa.array(mean[:, 1], mask=empty), "score": pa.array(mean[:, 0] - mean[:, 1], mask=empty)}
-
+    starts = ALPHANUMERIC[codes & 0xFF] & ~ALPHANUMERIC[codes >> 8 & 0xFF]  # a word begins with each of these
+    model = spark.sparkContext.broadcast((codes, np.column_stack((losses(codes, target), losses(codes, matched))),
+                                          every[starts].sum(), target[starts].sum()))
+    name, buckets = uuid.uuid4().hex, block_count(docs) // 2
     schema = StructType([StructField("id", docs.schema[id_column].dataType), StructField("n_bytes", LongType()),
                          *(StructField(name, DoubleType()) for name in ("target_bits", "background_bits", "score"))])
-    return map_text(texts.select("id", "text"), "text", score, schema).withColumnRenamed("id", id_column)
+    arrow = to_arrow_schema(schema)
+
+    blocks = texts.groupBy("block")
+    totals = blocks.applyInArrow(lambda rows: _send(rows, buckets), "bucket int, block int, sequences binary, n_all binary, n_target binary") \
+        .groupBy("bucket").applyInArrow(_total, "bucket int, block int, n_all binary, n_target binary")
+    scored = blocks.cogroup(totals.groupBy("block")).applyInArrow(lambda left, right: _score(left, right, model.value, name, arrow), schema)
+    return scored.withColumnRenamed("id", id_column)
 
 
 def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:

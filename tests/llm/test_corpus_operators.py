@@ -258,6 +258,18 @@ def test_scores_prefer_text_like_the_target(spark, no_docs):
     assert rows_of(language_scores.cross_entropy_difference(no_docs.withColumn("wanted", F.lit(True)), "wanted")) == []
 
 
+def test_scores_see_the_order_of_words(spark):
+    """Made-up phrases; the same words in random order are worse, though their spelling is the same."""
+    rng = random.Random(2)
+    phrases = [[rng.choice(WORDS[:400]) for _ in range(8)] for _ in range(40)]
+    fluent = [[word for _ in range(10) for word in rng.choice(phrases)] for _ in range(90)]
+    shuffled = [rng.sample(words, len(words)) for words in fluent[60:]]
+    rows = [(i, " ".join(words), i < 60) for i, words in enumerate(fluent + shuffled)]
+    got = {row.doc_id: row for row in language_scores.cross_entropy_difference(
+        spark.createDataFrame(rows, "doc_id int, text string, wanted boolean"), "wanted").collect()}
+    assert all(got[i].target_bits < 0.6 * got[i + 30].target_bits and got[i].score < got[i + 30].score for i in range(60, 90))
+
+
 def test_quality_holds_on_unlabelled_rows_and_sites_shift_doubtful_texts(spark, no_docs):
     rng = random.Random(9)
     rows = []
