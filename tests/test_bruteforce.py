@@ -93,6 +93,22 @@ def test_clusters_assign_each_station_to_its_nearest_centre(spark, sf001, obs):
         assert math.isclose(r.annual_mean, prof.loc[r.station_id].mean(), rel_tol=1e-9)
 
 
+def test_stations_that_lack_a_month_are_returned_without_a_cluster(spark):
+    from datetime import date
+
+    from isotherm.operators import models
+    rows = [(station, date(2020, month, 1), warmth * month) for station, warmth in (("a", 10), ("b", 20)) for month in range(1, 13)]
+    rows += [("new", date(2020, month, 1), 50) for month in range(1, 11)] + [("new", date(2020, 11, 1), None), ("silent", None, None)]
+    dated = spark.createDataFrame(rows, "station_id string, obs_date date, temperature int")
+    got = {r.station_id: r for r in models.station_profile_clusters(dated).collect()}
+    assert {name: r.reason for name, r in got.items()} == {
+        "a": None, "b": None, "new": "no valid reading in month 11, 12",
+        "silent": "no valid reading in month " + ", ".join(map(str, range(1, 13)))}
+    assert got["a"].cluster is not None and got["new"][1:5] == got["silent"][1:5] == (None,) * 4
+    alone = models.station_profile_clusters(dated.where("station_id = 'new'")).collect()
+    assert [(r.station_id, r.cluster) for r in alone] == [("new", None)]
+
+
 def test_forecast_is_scored_on_held_out_days(spark, sf001):
     got = model_jobs.next_day_max_forecast(spark, sf001).toPandas()
     stations = climate_jobs.station_daily_extremes(spark, sf001).select("station_id").distinct().count()
