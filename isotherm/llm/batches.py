@@ -16,8 +16,9 @@ SLICE_BYTES = 8 << 20
 
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of ``batch`` holding about ``limit`` bytes of text each, one row at least."""
-    ends = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch[column]), 0), dtype=np.int64))
+    """Consecutive rows of ``batch`` holding about ``limit`` bytes of text, or list entries, each, one row at least."""
+    length = pa.compute.list_value_length if pa.types.is_list(batch[column].type) else pa.compute.binary_length
+    ends = np.cumsum(np.asarray(pa.compute.fill_null(length(batch[column]), 0), dtype=np.int64))
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
