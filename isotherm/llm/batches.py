@@ -32,7 +32,7 @@ def as_schema(schema: str | StructType) -> StructType:
 
 
 def map_text(df: DataFrame, column: str, function: Callable[[pa.RecordBatch], dict], schema: str | StructType,
-             start: Callable[[], None] | None = None) -> DataFrame:
+             start: Callable[[], None] | None = None, limit: int = SLICE_BYTES) -> DataFrame:
     """One output batch per text slice: ``function`` returns the arrays of ``schema`` by name."""
     schema = as_schema(schema)
     arrow = to_arrow_schema(schema)
@@ -41,7 +41,7 @@ def map_text(df: DataFrame, column: str, function: Callable[[pa.RecordBatch], di
         if start:
             start()
         for batch in batches:
-            for part in text_slices(batch, column):
+            for part in text_slices(batch, column, limit):
                 found = function(part)
                 yield pa.RecordBatch.from_arrays([pa.array(found[f.name], f.type) if not isinstance(found[f.name], pa.Array)
                                                   else found[f.name].cast(f.type) for f in arrow], schema=arrow)
@@ -49,7 +49,8 @@ def map_text(df: DataFrame, column: str, function: Callable[[pa.RecordBatch], di
     return df.mapInArrow(run, schema)
 
 
-def add_columns(df: DataFrame, column: str, function: Callable[[pa.RecordBatch], dict], added: str | StructType) -> DataFrame:
+def add_columns(df: DataFrame, column: str, function: Callable[[pa.RecordBatch], dict], added: str | StructType,
+                limit: int = SLICE_BYTES) -> DataFrame:
     """``df`` with the columns of ``added`` computed from text slices; columns of the same name are replaced."""
     added = as_schema(added)
     names = {f.name.lower() for f in added}
@@ -59,7 +60,7 @@ def add_columns(df: DataFrame, column: str, function: Callable[[pa.RecordBatch],
         return {f.name: batch.column(i) for i, f in enumerate(df_fields) if f.name.lower() not in names} | function(batch)
 
     df_fields = list(df.schema)
-    return map_text(df, column, run, StructType([*kept, *added]))
+    return map_text(df, column, run, StructType([*kept, *added]), limit=limit)
 
 
 def block_count(df: DataFrame) -> int:

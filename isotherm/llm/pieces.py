@@ -24,6 +24,8 @@ from isotherm.llm.words import utf8
 
 SPACE = "▁"  # stands for a space in pieces
 NEVER = np.int64(1) << 40  # the rank of neighbours that form no piece
+#: Texts are encoded in slices of so many bytes, for which a worker needs about 30 times the memory.
+ENCODED_BYTES = 4 << 20
 
 
 def _replace_each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -242,7 +244,10 @@ class PieceModel:
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found, pa.int32()))
 
     def decode(self, lists: pa.Array) -> list[str]:
-        """The text of each list of ids. Bytes that form no character become U+FFFD each; a null list gives an empty text."""
+        """The text of each list of ids; a null list gives an empty text.
+
+        Byte pieces that form no character become U+FFFD each. Bytes on both sides of a begin or end id are read together.
+        """
         lists = pc.fill_null(lists, pa.scalar([], lists.type)) if lists.null_count else lists
         ids = lists.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -279,7 +284,7 @@ def encode_texts(docs: DataFrame, model_file: str, text_column: str = "text", be
             models.append(PieceModel(model_file))
         return {"ids": models[0].encode(batch[text_column], begin, end)}
 
-    return add_columns(docs, text_column, encode, "ids array<int>")
+    return add_columns(docs, text_column, encode, "ids array<int>", ENCODED_BYTES)
 
 
 def decode_pieces(docs: DataFrame, model_file: str, id_column: str = "ids") -> DataFrame:
