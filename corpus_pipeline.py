@@ -14,35 +14,49 @@ from isotherm.llm import benchmark_leaks, near_duplicates, pseudonyms, quality,
 from isotherm.session import materialize
 
 
-def _with_length(docs: DataFrame, names: list[str]) -> DataFrame:
-    """``docs`` in their first columns, with ``n_chars`` following a changed text."""
-    return docs.withColumn("n_chars", F.length("text").cast("long")).select(*names) if "n_chars" in names else docs.select(*names)
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` as a column ``document`` and the ``text``, so that no column an operator adds can meet one of theirs."""
+    return docs.select(F.struct(F.lit(0).alias("_"), *(name for name in docs.columns if name != "text")).alias("document"), "text")
+
+
+def _unpacked(packed: DataFrame, names: list[str], changed: bool = False) -> DataFrame:
+    """The columns ``names`` of packed documents; ``n_chars`` follows a changed text."""
+    columns = {name: F.col("text") if name == "text" else F.col("document")[name].alias(name) for name in names}
+    if changed and "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast("long").alias("n_chars")
+    return packed.select(*columns.values())
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.train(quality.reviewed_documents(spark, data_dir, docs), "good")
-    return quality.classify(docs, model, F.col("source"), F.col("lang")).where("keep").select(*docs.columns)
+    rated = quality.classify(_packed(docs), model, F.col("document.source"), F.col("document.lang"))
+    return _unpacked(rated.where("keep"), docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    kept = groups.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies, and one of rows that are equal in all columns.
+
+    Different documents that share an id, or have none, are told apart by their contents.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("contents")).alias("key")
+    rows = docs.select(F.struct(*docs.columns).alias("document"), key, "text")
+    groups = near_duplicates.near_duplicate_groups(rows, "key")
+    kept = groups.where("kept").select("key").distinct()
+    return rows.drop("text").join(kept, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of benchmark items out of the texts; a document of nothing else goes."""
-    found = benchmark_leaks.find_benchmark_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    found = benchmark_leaks.find_benchmark_leaks(_packed(docs), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     cut = F.size("hit_spans") > 0
     found = found.withColumn("text", F.when(cut, F.col("clean_text")).otherwise(F.col("text")))
-    return _with_length(found.where(~cut | (F.trim("text") != "")), docs.columns)
+    return _unpacked(found.where(~cut | (F.trim("text") != "")), docs.columns, changed=True)
 
 
 def hide_persons(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms."""
-    return _with_length(pseudonyms.pseudonymise_texts(docs, pseudonyms.session_key(spark)), docs.columns)
+    return _unpacked(pseudonyms.pseudonymise_texts(_packed(docs), pseudonyms.session_key(spark)), docs.columns, changed=True)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
