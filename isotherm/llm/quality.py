@@ -24,16 +24,14 @@ TRAINING_ROWS = 20_000
 #: A feature must occur in so many labelled documents and be this unlikely by chance (chi-squared).
 RARE, SIGNIFICANT = 8, 20.0
 _SHAPES = 16
+#: Texts are described in slices of so many bytes, for which a worker needs about 40 times the memory.
+SLICE = 2 << 20
 
 
 def shape(data: np.ndarray, offsets: np.ndarray, words: np.ndarray, different: np.ndarray) -> np.ndarray:
     """Per text the shares of capitals, digits and marks, the mean word length and how often words are new."""
-    kinds = np.zeros((len(data) + 1, 4), dtype=np.int64)
-    kinds[1:, 0] = np.cumsum((data >= 65) & (data <= 90))
-    kinds[1:, 1] = np.cumsum((data >= 48) & (data <= 57))
-    kinds[1:, 2] = np.cumsum(~ALPHANUMERIC[data] & SPACED[data])
-    kinds[1:, 3] = np.cumsum(SPACED[data])
-    found = np.diff(kinds[offsets], axis=0)
+    kinds = ((data >= 65) & (data <= 90), (data >= 48) & (data <= 57), ~ALPHANUMERIC[data] & SPACED[data], SPACED[data])
+    found = np.column_stack([np.diff(np.append(0, np.cumsum(kind, dtype=np.int32))[offsets]) for kind in kinds])
     solid = np.maximum(found[:, 3], 1)
     return np.column_stack((found[:, :3] / solid[:, None], np.minimum(found[:, 3] / np.maximum(words, 1) / 32, 1),
                             different / np.maximum(words, 1)))
@@ -81,17 +79,19 @@ def fit(hashes: np.ndarray, offsets: np.ndarray, good: np.ndarray) -> tuple[np.n
     return known[chosen], weights, constant
 
 
-def train(docs: DataFrame, good_column: str, id_column: str = "doc_id", text_column: str = "text") -> tuple[np.ndarray, np.ndarray, float]:
-    """Fit the classifier on rows whose ``good_column`` is not null, at most ``TRAINING_ROWS`` chosen by id."""
+def train(docs: DataFrame, good_column: str, id_column: str = "doc_id", text_column: str = "text",
+          most: int = TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray, float]:
+    """Fit the classifier on rows whose ``good_column`` is not null, at most ``most`` of them, chosen by id."""
     rows = docs.where(F.col(good_column).isNotNull() & F.col(text_column).isNotNull()) \
         .select(F.col(text_column).alias("text"), F.col(good_column).cast("int").alias("good"), F.xxhash64(id_column).alias("place"))
-    rows = rows.orderBy("place").limit(TRAINING_ROWS).select("text", "good")
+    last = rows.select("place").orderBy("place").limit(most).agg(F.max("place")).first()[0]
 
     def describe(batch: pa.RecordBatch) -> dict:
         hashes, offsets = features(batch["text"])
-        return {"good": batch["good"], "features": pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))}
+        return {"place": batch["place"], "good": batch["good"], "features": pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))}
 
-    sample = map_text(rows, "text", describe, "good int, features array<bigint>").toArrow()
+    rows = map_text(rows.where(F.col("place") <= F.lit(last)), "text", describe, "place long, good int, features array<bigint>", limit=SLICE)
+    sample = rows.limit(most).toArrow().sort_by("place")
     lists = sample["features"].combine_chunks() if sample.num_rows else pa.array([], pa.list_(pa.int64()))
     hashes = lists.flatten().to_numpy().view(U)
     offsets = np.concatenate(([0], np.cumsum(pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False)))).astype(np.int64)
@@ -149,7 +149,7 @@ def classify(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], host:
         return {"evidence": pa.array(np.diff(sums[offsets]) + constant)}
 
     names = [c for c in docs.columns if c.lower() not in ("evidence", "site_rate", "quality", "keep")]
-    scored = add_columns(docs.select(*names), text_column, weigh, "evidence double")
+    scored = add_columns(docs.select(*names), text_column, weigh, "evidence double", SLICE)
     scored = materialize(scored.select(F.struct(*names).alias("row"), host.alias("host"), path.alias("path"), "evidence",
                                        (1 / (1 + F.exp(-F.col("evidence")))).alias("p")), "scored")
     rates = site_rates(scored).select(F.col("host").alias("h"), F.col("path").alias("q"), "n", "good", "host_rate", "strength", "overall")

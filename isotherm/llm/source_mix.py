@@ -129,20 +129,20 @@ def mix_sources(docs: DataFrame, source_column: str = "source", size_column: str
 def mixed_texts(docs: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text", **options) -> DataFrame:
     """The mix itself: one row for each time a document is drawn, with ``shard`` and ``place``.
 
-    Ordering a shard by ``place`` shuffles it. A document drawn in part keeps its first
-    words, joined by one space.
+    The rows come shard by shard in the order of ``place``, which shuffles each shard. A document
+    drawn in part keeps its first words, joined by one space. Columns ``shard`` and ``place`` are replaced.
     """
-    names = docs.columns
+    names = [name for name in docs.columns if name.lower() not in ("shard", "place")]
     rows = docs.select(F.struct(*names).alias("doc"), F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(text_column).alias("size"))
     drawn = mix_sources(rows, id_column="id", **options).withColumn("draw", F.explode("draws"))
     text, n_words = F.col("doc")[text_column], F.col("draw")["n_words"]
     first_words = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), n_words.cast("int")), " ")
     taken = {text_column: F.when(n_words < F.col("size"), first_words).otherwise(text)}
-    return drawn.select(*(taken.get(name, F.col("doc")[name]).alias(name) for name in names), "draw.shard", "draw.place")
+    return drawn.select(*(taken.get(name, F.col("doc")[name]).alias(name) for name in names), "draw.shard", "draw.place").orderBy("shard", "place")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many of its words a mix of all sources takes, and its source's size and target."""
+    """Per document, how many of its words a mix of all sources takes, in which shards, and its source's size and target."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", word_count("text").alias("size"))
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, draw: total + draw["n_words"])
-    return mix_sources(docs).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return mix_sources(docs).select("doc_id", "size", "source_size", "target", taken.alias("taken"), "draws")

@@ -44,3 +44,31 @@ def test_whole_run_returns_the_mix(spark, folder):
     mixed = corpus_pipeline.run(spark, folder[0])
     assert {"doc_id", "text", "shard", "place"} <= set(mixed.columns)
     assert mixed.where("text is null").isEmpty() and mixed.count() > 200
+
+
+def test_odd_rows_and_clashing_names_pass_every_stage(spark, folder, tmp_path):
+    """Rows without ids, with shared ids, repeated rows, and columns named like those that operators add."""
+    path, rng = folder[0], random.Random(9)
+    texts = [" ".join(rng.choice(WORDS) for _ in range(60)) for _ in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (9, None), (9, None), (None, None), (10, "")]
+    added = ["quality", "keep", "evidence", "site_rate", "n_words", "item_ids", "hit_spans", "clean_text", "replaced", "shard", "place", "document", "key"]
+    schema = "doc_id long, text string, lang string, source string, " + ", ".join(f"`{name}` string" for name in added)
+    docs = spark.createDataFrame([(*row, "en", "src1", *["mine"] * len(added)) for row in rows], schema)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        if name == "quality classifier":
+            assert stage(spark, docs, path).columns == docs.columns
+            continue  # texts without words may go
+        docs = corpus_pipeline.materialize(stage(spark, docs, path))
+        found = docs.collect()
+        assert sorted([(r.doc_id, r.text) for r in found], key=str) == sorted(
+            [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, None), (None, None), (10, "")], key=str), name
+        assert all(r[column] == "mine" for r in found for column in added), name
+    mixed = corpus_pipeline.mix(spark, docs, path)
+    assert {r.doc_id for r in mixed.collect()} == {None, 7} and dict(mixed.dtypes)["shard"] == "int"
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.where("false"), path).collect() == []
+
+
+def test_shards_come_in_shuffled_order(spark, folder):
+    rows = corpus_pipeline.mix(spark, spark.read.parquet(f"{folder[0]}/documents.parquet"), folder[0]).select("shard", "place").collect()
+    assert rows == sorted(rows) and len({r.shard for r in rows}) > 1
