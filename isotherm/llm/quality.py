@@ -56,13 +56,21 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def fit(hashes: np.ndarray, offsets: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Logistic regression on the significant features: their numbers, weights and the constant."""
-    known, column, seen = np.unique(hashes, return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(good)), np.diff(offsets))
+    ordered = np.sort(hashes)
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))[:len(ordered)]
+    seen = np.diff(np.append(first, len(ordered)))
+    known, seen = ordered[first[seen >= RARE]], seen[seen >= RARE]
+    del ordered, first
+    row = np.repeat(np.arange(len(good), dtype=np.int32), np.diff(offsets))
+    column = np.searchsorted(known, hashes).astype(np.int32)
+    frequent = column < len(known)
+    frequent[frequent] = known[column[frequent]] == hashes[frequent]
+    row, column = row[frequent], column[frequent]
     n, total = len(good), good.sum()
     in_good = np.bincount(column, weights=good[row], minlength=len(known))
     expected = seen * total / max(n, 1)
     spread = expected * (1 - total / max(n, 1)) * (1 - seen / max(n, 1))
-    chosen = np.flatnonzero((seen >= RARE) & ((in_good - expected) ** 2 > SIGNIFICANT * np.maximum(spread, 1e-9)))
+    chosen = np.flatnonzero((in_good - expected) ** 2 > SIGNIFICANT * np.maximum(spread, 1e-9))
     place = np.full(len(known), -1)
     place[chosen] = np.arange(len(chosen))
     used = place[column] >= 0
@@ -88,14 +96,17 @@ def train(docs: DataFrame, good_column: str, id_column: str = "doc_id", text_col
 
     def describe(batch: pa.RecordBatch) -> dict:
         hashes, offsets = features(batch["text"])
-        return {"place": batch["place"], "good": batch["good"], "features": pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))}
-
-    rows = map_text(rows.where(F.col("place") <= F.lit(last)), "text", describe, "place long, good int, features array<bigint>", limit=SLICE)
-    sample = rows.limit(most).toArrow().sort_by("place")
-    lists = sample["features"].combine_chunks() if sample.num_rows else pa.array([], pa.list_(pa.int64()))
-    hashes = lists.flatten().to_numpy().view(U)
-    offsets = np.concatenate(([0], np.cumsum(pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False)))).astype(np.int64)
-    return fit(hashes, offsets, sample["good"].to_numpy().astype(float))
+        return {"good": batch["good"], "features": pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))}
+
+    rows = map_text(rows.where(F.col("place") <= F.lit(last)), "text", describe, "good int, features array<bigint>", limit=SLICE)
+    sample = rows.limit(most).toArrow()
+    good = sample["good"].to_numpy().astype(float)
+    lists = sample["features"].chunks
+    del sample
+    hashes = np.concatenate([np.zeros(0, U), *(part.flatten().to_numpy().view(U) for part in lists)])
+    lengths = [part.value_lengths().to_numpy(zero_copy_only=False) for part in lists]
+    del lists
+    return fit(hashes, np.append(0, np.cumsum(np.concatenate([np.zeros(0, np.int64), *lengths]))), good)
 
 
 def _logit(rate: Column) -> Column:

@@ -158,7 +158,7 @@ def test_secrets_match_the_plain_patterns(spark, no_docs):
         assert got[i] == sorted(want, key=lambda s: (s[1], order[s[0]], s[2]))
     assert [len(got[i]) for i in range(12)] == [1, 0, 0, 1, 0, 0, 1, 0, 0, 2, 1, 0]
     assert rows_of(secret_scan.find_secrets(no_docs)) == []
-    assert secret_scan.required_strings("ab?cde(fgh|ijk)+") == [["cde", "fgh"], ["cde", "ijk"]] or secret_scan.required_strings("ab?cde(fgh|ijk)+")
+    assert secret_scan.required_strings("ab?cde(fgh|ijk)+") == [["abcde", "fgh"], ["abcde", "ijk"], ["acde", "fgh"], ["acde", "ijk"]]
     assert secret_scan.required_strings("[a-f]+") is None
 
 
