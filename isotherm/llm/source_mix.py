@@ -131,14 +131,18 @@ def mixed_texts(docs: DataFrame, id_column: str = "doc_id", source_column: str =
 
     The rows come shard by shard in the order of ``place``, which shuffles each shard. A document
     drawn in part keeps its first words, joined by one space. Columns ``shard`` and ``place`` are replaced.
+    Only ids and sizes go through the mix; the texts join its result, so ``docs`` is read twice.
     """
     names = [name for name in docs.columns if name.lower() not in ("shard", "place")]
-    rows = docs.select(F.struct(*names).alias("doc"), F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(text_column).alias("size"))
-    drawn = mix_sources(rows, id_column="id", **options).withColumn("draw", F.explode("draws"))
+    key = F.struct(F.col(id_column), F.xxhash64(*docs.columns)).alias("key")
+    rows = docs.select(key, F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(text_column).alias("size"))
+    drawn = mix_sources(rows, id_column="id", **options).select("key", "size", F.explode("draws").alias("draw"))
+    texts = docs.select(key, F.struct(*names).alias("doc")).dropDuplicates(["key"])  # repeated rows are drawn from one text
     text, n_words = F.col("doc")[text_column], F.col("draw")["n_words"]
     first_words = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), n_words.cast("int")), " ")
     taken = {text_column: F.when(n_words < F.col("size"), first_words).otherwise(text)}
-    return drawn.select(*(taken.get(name, F.col("doc")[name]).alias(name) for name in names), "draw.shard", "draw.place").orderBy("shard", "place")
+    return texts.join(drawn, "key").select(*(taken.get(name, F.col("doc")[name]).alias(name) for name in names), "draw.shard", "draw.place") \
+        .orderBy("shard", "place")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
