@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.plans import archive_jobs, climate_jobs, delivery_jobs, model_jobs, standing_jobs, station_jobs, window_jobs
+from isotherm.plans import archive_jobs, climate_jobs, delivery_jobs, model_jobs, standing_jobs, station_jobs, stream_jobs, window_jobs
 
-JOB_MODULES = (archive_jobs, delivery_jobs, standing_jobs, window_jobs, station_jobs, climate_jobs, model_jobs)
+JOB_MODULES = (archive_jobs, delivery_jobs, standing_jobs, window_jobs, station_jobs, climate_jobs, model_jobs, stream_jobs)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

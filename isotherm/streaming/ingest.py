@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from isotherm.operators import archive
 from isotherm.sources.tables import read_if_stored
 from isotherm.streaming.sources import raw_lines_of
+from isotherm.streaming.sinks import write_once
 from isotherm.streaming.standing import with_trigger
 
 
@@ -16,15 +17,13 @@ def start_observation_publish(raw_lines: DataFrame, topic_path: str, quarantine_
                               trigger: dict | None = None) -> StreamingQuery:
     """Consume raw lines or a raw-line topic, publish observation JSON messages keyed by year, quarantine the rest.
 
-    Output folders are per batch id and overwritten on replay, so a restart from the
-    checkpoint never publishes a line twice.
+    Each batch is published once, whole, in a folder of its own: a restart from the checkpoint
+    neither sends a line twice nor changes what the topic's readers have seen.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = raw_lines_of(batch)
-        archive.observation_messages_from_lines(batch).write.mode("overwrite").parquet(
-            f"{topic_path.rstrip('/')}/batch_id={batch_id}")
-        archive.malformed_lines(batch).write.mode("overwrite").parquet(
-            f"{quarantine_path.rstrip('/')}/batch_id={batch_id}")
+        write_once(archive.malformed_lines(batch), f"{quarantine_path.rstrip('/')}/batch_id={batch_id}")
+        write_once(archive.observation_messages_from_lines(batch), f"{topic_path.rstrip('/')}/batch_id={batch_id}")
 
     writer = raw_lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
     return with_trigger(writer, trigger).start()
@@ -52,24 +51,24 @@ def latest_progress(spark: SparkSession, progress_root: str) -> tuple[int, DataF
 
 def resume_ingest(spark: SparkSession, lines: DataFrame, topic_path: str, progress_root: str,
                   initial_progress: DataFrame | None = None) -> DataFrame:
-    """Send lines not yet sent, then store lines_done = highest line_no + 1 for every file sent from.
-
-    Progress is kept as numbered versions under ``progress_root``; ``initial_progress`` (for
-    example the landed ingest_progress table) is used only before the first version exists.
-    The lines sent after version N go to ``<topic_path>/after_version=N`` and the new progress
-    to version N + 1, both with overwrite: a run that fails and is retried recomputes the same
-    lines from the same version and replaces its own output, so nothing is sent twice.
-    Returns the lines sent.
+    """Send lines not yet sent, then store lines_done = highest line_no + 1 for every file in ``lines``.
+
+    A file that shrank is read on from its new end. Progress is kept as numbered versions under
+    ``progress_root``; ``initial_progress`` (for example the landed ingest_progress table) is used only
+    before the first version exists. The new counts are stored first, under ``planned`` beside the
+    versions, so lines that arrive meanwhile are left for the next run. Then the lines go to
+    ``<topic_path>/after_version=N``, and version N + 1 makes the counts valid. A run that fails is taken
+    up where it stopped by the next. Returns the lines sent.
     """
     version, progress = latest_progress(spark, progress_root)
     if progress is None:
         progress = initial_progress if initial_progress is not None else spark.createDataFrame([], PROGRESS_SCHEMA)
-    root = topic_path.rstrip("/")
-    out = f"{root}/after_version={version}"
-    archive.resume_lines(lines, progress).write.mode("overwrite").parquet(out)
-    # Progress follows from what was written: lines that arrive meanwhile are sent next time.
-    (archive.updated_progress(spark.read.parquet(out), progress).write.mode("overwrite")
-     .parquet(f"{progress_root.rstrip('/')}/version={version + 1}"))
+    plan, out = f"{progress_root.rstrip('/')}_planned/version={version + 1}", f"{topic_path.rstrip('/')}/after_version={version}"
+    write_once(archive.updated_progress(lines, progress), plan)
+    planned = spark.read.schema(PROGRESS_SCHEMA).parquet(plan)
+    ends = planned.select("file", F.col("lines_done").alias("end"))
+    write_once(archive.resume_lines(lines, progress).join(ends, "file").where("line_no < end").drop("end"), out)
+    write_once(planned, f"{progress_root.rstrip('/')}/version={version + 1}")
     return spark.read.parquet(out)
 
 

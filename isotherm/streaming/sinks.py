@@ -20,6 +20,23 @@ def write_batch(path: str, batch: DataFrame, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
+def write_once(rows: DataFrame, path: str) -> None:
+    """Store ``rows`` at ``path`` unless something is stored there; the folder appears whole or not at all.
+
+    A job that is started again after a failure so never changes what others may have read. The file
+    system must rename folders in one step, as HDFS does.
+    """
+    spark = rows.sparkSession
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    pending = spark._jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.pending")
+    rows.write.mode("overwrite").parquet(pending.toString())
+    if not files.rename(pending, target):
+        raise OSError(f"could not rename {pending.toString()} to {path}")
+
+
 class UpdateLog:
     """A folder of per-batch updates for a keyed result, with optional compacted snapshots.
 

@@ -4,9 +4,9 @@ import inspect
 
 import pytest
 
-from isotherm.plans import archive_jobs, climate_jobs, delivery_jobs, model_jobs, standing_jobs, station_jobs, window_jobs
+from isotherm.plans import archive_jobs, climate_jobs, delivery_jobs, model_jobs, standing_jobs, station_jobs, stream_jobs, window_jobs
 
-MODULES = [archive_jobs, climate_jobs, delivery_jobs, model_jobs, standing_jobs, station_jobs, window_jobs]
+MODULES = [archive_jobs, climate_jobs, delivery_jobs, model_jobs, standing_jobs, station_jobs, stream_jobs, window_jobs]
 JOBS = [(name, fn) for m in MODULES for name, fn in inspect.getmembers(m, inspect.isfunction)
         if fn.__module__ == m.__name__ and not name.startswith("_")]
 
