@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.operators import archive, climate, windows
+from isotherm.operators import archive, climate, rollup, windows
 from isotherm.plans.reference_sql import ARCHIVE_PARSED
 from isotherm.sources import tables
 
@@ -145,6 +145,12 @@ def heavy_hitter_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.heavy_hitter_stations(_well_formed(spark, data_dir, ["station_id"]))
 
 
+def climate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Climate report per station and month, station and year, month, year and over the whole archive."""
+    columns = ["station_id", "year", "month", "temperature"]
+    return rollup.climate_rollup(archive.valid(tables.archive_lines(spark, data_dir), require_date=True, columns=columns))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 _VM = "CAST(sum(temperature) AS DOUBLE) / count(*)"
 
@@ -283,3 +289,14 @@ f AS (SELECT *, sum(CASE WHEN prev IS NULL OR obs_time - prev > INTERVAL 6 HOUR
         OVER (PARTITION BY station_id ORDER BY obs_time) AS sid FROM g)
 SELECT station_id, min(obs_time) AS session_start, max(obs_time) AS session_end, sum(c)::BIGINT AS readings
 FROM f GROUP BY station_id, sid"""
+
+CLIMATE_ROLLUP_SQL = f"""WITH {ARCHIVE_PARSED},
+r AS (SELECT station_id, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, temperature FROM vd),
+g AS (SELECT CASE WHEN grouping(station_id) = 0 THEN CASE WHEN grouping(month) = 0 THEN 'station-month' ELSE 'station-year' END
+                  WHEN grouping(month) = 0 THEN 'month' WHEN grouping(year) = 0 THEN 'year' ELSE 'total' END AS level,
+        station_id, year, month, count(*) AS readings, min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+        avg(temperature) AS mean_temperature, list(DISTINCT temperature ORDER BY temperature) AS v
+      FROM r GROUP BY GROUPING SETS ((station_id, month), (station_id, year), (month), (year), ()) HAVING count(*) > 0)
+SELECT level, station_id, year, month, readings, min_temperature, max_temperature, mean_temperature,
+  CAST((v[(len(v) + 1) // 2] + v[len(v) // 2 + 1]) / 2.0 AS DOUBLE) AS median, v[CAST(ceil(len(v) * 0.25) AS INTEGER)] AS p25,
+  v[CAST(ceil(len(v) * 0.5) AS INTEGER)] AS p50, v[CAST(ceil(len(v) * 0.75) AS INTEGER)] AS p75 FROM g"""

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators import deliveries
 from isotherm.plans.reference_sql import ARCHIVE_PARSED, MESSAGES_DECODED
+from isotherm.session import scratch_path
 from isotherm.sources import tables
+from isotherm.streaming import ingest
 
 
 def archive_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +29,17 @@ def archive_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return deliveries.topic_reconciliation(tables.archive_lines(spark, data_dir), tables.observation_messages(spark, data_dir))
 
 
+def archive_tail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines sent while archives grow, shrink or are replaced from delivery to delivery."""
+    work_dir = scratch_path(spark, "tail-ingest")
+    return ingest.follow_archives(spark, tables.delivery_lines(spark, data_dir), f"{work_dir}/topic", f"{work_dir}/progress")
+
+
+def delivery_corrected_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly results as they stand after every delivery, corrections included."""
+    return deliveries.corrected_results(tables.delivery_lines(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 _DELIVERY_PARSED = ARCHIVE_PARSED.replace("archive_lines", "delivery_lines")
@@ -60,3 +73,24 @@ SELECT station_id, year, CAST(sum(a) AS BIGINT) AS archived, CAST(sum(m) AS BIGI
   CAST(sum(least(a, m)) AS BIGINT) AS matched, CAST(sum(a - least(a, m)) AS BIGINT) AS lost,
   CAST(sum(m - least(a, m)) AS BIGINT) AS surplus
 FROM seen GROUP BY station_id, year"""
+
+ARCHIVE_TAIL_INGEST_SQL = """WITH rows AS (SELECT DISTINCT split_part(file, '/', 1) AS delivery, substr(file, strpos(file, '/') + 1) AS archive, line_no, line
+  FROM delivery_lines WHERE contains(file, '/')),
+states AS (SELECT archive, delivery, max(line_no) + 1 AS n FROM rows GROUP BY ALL),
+starts AS (SELECT archive, delivery, coalesce(lag(n) OVER (PARTITION BY archive ORDER BY delivery), 0) AS start FROM states)
+SELECT archive, delivery, line_no, line FROM rows JOIN starts USING (archive, delivery) WHERE line_no >= start"""
+
+DELIVERY_CORRECTED_RESULTS_SQL = f"""WITH {_DELIVERY_PARSED},
+names AS (SELECT DISTINCT split_part(file, '/', 1) AS delivery FROM delivery_lines),
+reports AS (SELECT *, split_part(file, '/', 1) AS sent_in, substr(line, 16, 12) AS obs_stamp FROM wf),
+held AS (SELECT n.delivery, r.*, substr(obs_stamp, 1, 4) AS of_year,
+           temperature <> 9999 AND quality IN ('0', '1', '4', '5', '9') AS is_valid
+         FROM names n JOIN reports r ON r.sent_in <= n.delivery
+         QUALIFY row_number() OVER (PARTITION BY n.delivery, station_id, obs_stamp ORDER BY sent_in DESC, file DESC, line_no DESC) = 1),
+g AS (SELECT delivery, of_year AS year, count(*) AS readings, CAST(sum(temperature) AS BIGINT) AS sum_temperature,
+        count(DISTINCT obs_date) FILTER (is_valid AND temperature >= 82) AS hot_days,
+        coalesce(list(DISTINCT temperature ORDER BY temperature) FILTER (is_valid), []) AS v
+      FROM held GROUP BY ALL)
+SELECT delivery, year, readings, sum_temperature, v[len(v)] AS max_temperature, hot_days,
+  CAST((v[(len(v) + 1) // 2] + v[len(v) // 2 + 1]) / 2.0 AS DOUBLE) AS median, v[CAST(ceil(len(v) * 0.25) AS INTEGER)] AS p25,
+  v[CAST(ceil(len(v) * 0.5) AS INTEGER)] AS p50, v[CAST(ceil(len(v) * 0.75) AS INTEGER)] AS p75 FROM g"""

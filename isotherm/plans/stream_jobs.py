@@ -19,8 +19,8 @@ from isotherm.plans.standing_jobs import HOT_DAY_COUNT_SQL, YEARLY_DISTINCT_SUMM
 from isotherm.plans.window_jobs import PEAK_FIVE_DAY_AVERAGE_ARRIVAL_ORDER_SQL, PEAK_FIVE_DAY_AVERAGE_SQL
 from isotherm.session import scratch_path
 from isotherm.sources import tables
-from isotherm.streaming import ranges, replay
-from isotherm.streaming.sources import OBSERVATION_TOPIC_SCHEMA, topic_folder_stream
+from isotherm.streaming import alarms, ranges, replay
+from isotherm.streaming.sources import OBSERVATION_TOPIC_SCHEMA, READING_TOPIC_SCHEMA, topic_folder_stream
 
 def _batch_results(messages: DataFrame) -> DataFrame:
     """The five standing results computed at once, laid out as the streams keep them."""
@@ -61,6 +61,15 @@ def archive_replay_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.replay_archive(spark, tables.archive_lines(spark, data_dir), scratch_path(spark, "replay"))
 
 
+def station_silence_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times for which stations sent nothing for over six hours, watched on the stream of readings."""
+    work_dir = scratch_path(spark, "silence-alarms")
+    tables.reading_messages(spark, data_dir).repartition(3, "seq").write.parquet(f"{work_dir}/reading-topic")
+    stream = topic_folder_stream(spark, f"{work_dir}/reading-topic", READING_TOPIC_SCHEMA, max_files_per_trigger=1)
+    alarms.start_silence_alarms(stream, work_dir, {"availableNow": True}).awaitTermination()
+    return alarms.current_silences(spark, work_dir)
+
+
 def _results_sql(peaks: str) -> str:
     """All five results in one table, the last by the query ``peaks``."""
     return f"""SELECT '{SUM_TOPIC}' AS result, year AS key, sum_temperature AS number, NULL::DOUBLE AS mean,
@@ -76,3 +85,8 @@ STANDING_JOB_STREAM_PARITY_SQL = _results_sql(PEAK_FIVE_DAY_AVERAGE_ARRIVAL_ORDE
 ARCHIVE_REPLAY_RESULTS_SQL = f"""WITH sent AS ({OBSERVATION_ENRICH_PUBLISH_SQL}),
 observation_messages AS (SELECT row_number() OVER () AS seq, msg_key, msg_value, TIMESTAMP '2000-01-01' AS published_at FROM sent)
 {_results_sql(PEAK_FIVE_DAY_AVERAGE_SQL)}"""
+
+STATION_SILENCE_ALARMS_SQL = """WITH signs AS (SELECT DISTINCT msg_key AS station_id, published_at FROM reading_messages WHERE msg_key IS NOT NULL),
+next AS (SELECT *, lead(published_at) OVER (PARTITION BY station_id ORDER BY published_at) AS cleared_at FROM signs)
+SELECT station_id, published_at AS silent_since, published_at + INTERVAL 6 HOUR AS alarm_at, cleared_at FROM next
+WHERE coalesce(cleared_at, (SELECT max(published_at) FROM reading_messages)) > published_at + INTERVAL 6 HOUR"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from isotherm.operators import archive
+from isotherm.operators import archive, deliveries
 from isotherm.sources.tables import read_if_stored
 from isotherm.streaming.sources import raw_lines_of
 from isotherm.streaming.sinks import write_once
@@ -72,6 +72,22 @@ def resume_ingest(spark: SparkSession, lines: DataFrame, topic_path: str, progre
     return spark.read.parquet(out)
 
 
+def follow_archives(spark: SparkSession, lines: DataFrame, topic_path: str, progress_root: str) -> DataFrame:
+    """Send what deliveries not seen before add to their archives, and store where each of them ended.
+
+    Works in the steps of ``resume_ingest``, so a run that fails is taken up where it stopped, and
+    deliveries that come again send nothing. Returns all lines sent so far.
+    """
+    known = read_if_stored(spark, progress_root)
+    version = -1 if known is None else int(known.agg(F.max("version")).first()[0])
+    plan = f"{progress_root.rstrip('/')}_planned/version={version + 1}"
+    write_once(deliveries.fetched_states(lines, known), plan)
+    planned = spark.read.parquet(plan)
+    write_once(deliveries.lines_of_states(lines, planned), f"{topic_path.rstrip('/')}/version={version + 1}")
+    write_once(planned, f"{progress_root.rstrip('/')}/version={version + 1}")
+    return spark.read.parquet(topic_path).drop("version")
+
+
 def start_observation_subscribe(messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
                                 trigger: dict | None = None) -> StreamingQuery:
     """Read the observation topic from its start into a typed table, quarantining non-JSON values.
