@@ -15,11 +15,12 @@ from isotherm.operators import messages as msg
 from isotherm.operators import windows, yearly
 from isotherm.operators.report import GLOBAL_KEY, HOT_DAYS_TOPIC, MAX_TOPIC, PEAK_AVERAGE_TOPIC, SUM_TOPIC, SUMMARY_TOPIC
 from isotherm.plans.archive_jobs import OBSERVATION_ENRICH_PUBLISH_SQL
+from isotherm.plans.reference_sql import READINGS_PARSED
 from isotherm.plans.standing_jobs import HOT_DAY_COUNT_SQL, YEARLY_DISTINCT_SUMMARY_SQL, YEARLY_MAX_TEMPERATURE_SQL, YEARLY_TEMPERATURE_SUM_SQL
 from isotherm.plans.window_jobs import PEAK_FIVE_DAY_AVERAGE_ARRIVAL_ORDER_SQL, PEAK_FIVE_DAY_AVERAGE_SQL
 from isotherm.session import scratch_path
 from isotherm.sources import tables
-from isotherm.streaming import alarms, ranges, replay
+from isotherm.streaming import alarms, ranges, replay, station_job
 from isotherm.streaming.sources import OBSERVATION_TOPIC_SCHEMA, READING_TOPIC_SCHEMA, topic_folder_stream
 
 def _batch_results(messages: DataFrame) -> DataFrame:
@@ -70,6 +71,17 @@ def station_silence_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.current_silences(spark, work_dir)
 
 
+def station_extremes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum and maximum per station, from readings and station messages that arrive as two streams."""
+    work_dir, topics = scratch_path(spark, "station-job"), {"readings": tables.reading_messages, "stations": tables.station_messages}
+    streams = []
+    for name, read in topics.items():
+        read(spark, data_dir).repartition(2, "seq").write.parquet(f"{work_dir}/{name}")
+        streams.append(topic_folder_stream(spark, f"{work_dir}/{name}", READING_TOPIC_SCHEMA, max_files_per_trigger=1))
+    station_job.start_station_job(*streams, f"{work_dir}/job", {"availableNow": True}).awaitTermination()
+    return station_job.station_table(spark, f"{work_dir}/job")
+
+
 def _results_sql(peaks: str) -> str:
     """All five results in one table, the last by the query ``peaks``."""
     return f"""SELECT '{SUM_TOPIC}' AS result, year AS key, sum_temperature AS number, NULL::DOUBLE AS mean,
@@ -90,3 +102,8 @@ STATION_SILENCE_ALARMS_SQL = """WITH signs AS (SELECT DISTINCT msg_key AS statio
 next AS (SELECT *, lead(published_at) OVER (PARTITION BY station_id ORDER BY published_at) AS cleared_at FROM signs)
 SELECT station_id, published_at AS silent_since, published_at + INTERVAL 6 HOUR AS alarm_at, cleared_at FROM next
 WHERE coalesce(cleared_at, (SELECT max(published_at) FROM reading_messages)) > published_at + INTERVAL 6 HOUR"""
+
+STATION_EXTREMES_STREAM_SQL = f"""WITH {READINGS_PARSED}
+SELECT a.station_id, json_extract_string(l.msg_value, '$.name') AS station_name,
+  min(a.temperature) AS min_temperature, max(a.temperature) AS max_temperature
+FROM asof_joined a LEFT JOIN latest l USING (station_id) GROUP BY a.station_id, l.msg_value"""
