@@ -26,6 +26,9 @@ from isotherm.llm.batches import add_columns
 ROUNDS = 10
 KEY_SETTING = "spark.isotherm.pseudonymKey"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
+#: Assigned country calling codes of one and two digits; all others have three.
+SHORT_COUNTRY_CODES = frozenset("""1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58
+60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98""".split())
 
 
 def permute(value: int, size: int, key: bytes, tweak: str, reverse: bool = False) -> int:
@@ -75,10 +78,11 @@ def card(text: str, key: bytes) -> str | None:
 
 
 def phone(text: str, key: bytes) -> str | None:
+    """The country code stays, whatever separators follow it."""
     digits = _digits(text)
     if not 9 <= len(digits) <= 15:
         return None
-    kept = len(re.match(r"\+?(\d{0,3})", text)[1]) if text.startswith("+") else 0
+    kept = next((n for n in (1, 2) if digits[:n] in SHORT_COUNTRY_CODES), 3) if text.startswith("+") else 0
     rest = digits[kept:]
     return _filled(text, digits[:kept] + str(permute(int(rest), 10 ** len(rest), key, "phone")).zfill(len(rest)))
 
@@ -94,14 +98,16 @@ def social_number(text: str, key: bytes) -> str | None:
     area, group, serial = (int(p) for p in text.split("-"))
     if area in (0, 666) or area >= 900 or not group or not serial:
         return None
-    return _filled(text, str(permute(int(_digits(text)), 10 ** 9, key, "social")).zfill(9))
+    areas = [a for a in range(1, 900) if a != 666]
+    place, serial = divmod(permute((areas.index(area) * 99 + group - 1) * 9999 + serial - 1, len(areas) * 99 * 9999, key, "social"), 9999)
+    return f"{areas[place // 99]:03}-{place % 99 + 1:02}-{serial + 1:04}"
 
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 
 def day(text: str, key: bytes) -> str | None:
-    """Year first, or day, month and year."""
+    """Year first, or day, month and year. Days and months written without leading zeros stay so."""
     parts = re.split(r"\D", text)
     year_first = len(parts[0]) == 4
     year, month, day_number = (int(p) for p in (parts if year_first else reversed(parts)))
@@ -112,7 +118,9 @@ def day(text: str, key: bytes) -> str | None:
     if not 0 <= ordinal <= LAST_DAY - FIRST_DAY:
         return None
     new = date.fromordinal(FIRST_DAY + permute(ordinal, LAST_DAY - FIRST_DAY + 1, key, "date"))
-    return _filled(re.sub(r"\d+", lambda m: "0" * max(2, len(m[0])), text), f"{new:%Y%m%d}" if year_first else f"{new:%d%m%Y}")
+    width = min(map(len, parts))
+    new_parts = [f"{new.year}", f"{new.month:0{width}}", f"{new.day:0{width}}"]
+    return re.sub(r"\d+", lambda _: new_parts.pop(0 if year_first else -1), text)
 
 
 def mail(text: str, key: bytes) -> str | None:
@@ -149,16 +157,18 @@ def _pseudonym(number: int, text: str, key: bytes) -> str | None:
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with personal data replaced, and the kinds replaced in the order of their places."""
     found: list[tuple[int, int, str, str]] = []
+    taken = bytearray(len(text))
     for number, (kind, pattern, _) in enumerate(_PATTERNS):
         if kind == "mail" and "@" not in text:
             continue
         for match in pattern.finditer(text):
             start, end = match.span()
-            if any(start < other_end and other_start < end for other_start, other_end, *_ in found):
+            if taken.find(1, start, end) >= 0:
                 continue
             new = _pseudonym(number, match[0], key)
             if new is not None:
                 found.append((start, end, new, kind))
+                taken[start:end] = b"\1" * (end - start)
     found.sort()
     pieces, left = [], 0
     for start, end, new, _ in found:
