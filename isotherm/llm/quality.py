@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm.batches import add_columns, map_text
-from isotherm.llm.words import ALPHANUMERIC, LOWER, SPACED, U, mix, split_words
+from isotherm.llm.words import ALPHANUMERIC, SPACED, U, mix, split_words
 from isotherm.session import materialize
 
 #: Labelled documents that the classifier is fitted on, at most.
