@@ -170,10 +170,9 @@ def hot_day_streaks(valid_dated: DataFrame, threshold: int = HOT_THRESHOLD) -> D
 
 def yearly_record_holders(valid_dated: DataFrame) -> DataFrame:
     """Per year: the highest valid reading and every station and date that reached it."""
-    rows = year_int(valid_dated)
-    peaks = rows.groupBy("year").agg(F.max("temperature").alias("max_temperature"))
-    return (rows.join(peaks, "year").where(F.col("temperature") == F.col("max_temperature"))
-            .select("year", "station_id", "obs_date", "max_temperature").distinct())
+    days = materialize(year_int(valid_dated).groupBy("year", "station_id", "obs_date").agg(F.max("temperature").alias("max_temperature")))
+    return days.join(days.groupBy("year").agg(F.max("max_temperature").alias("max_temperature")), ["year", "max_temperature"]) \
+        .select("year", "station_id", "obs_date", "max_temperature")
 
 
 def top_hottest_station_days(valid_dated: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -247,11 +246,12 @@ def degree_days_monthly(valid_dated: DataFrame, base: int = DEGREE_DAY_BASE) ->
 
 def station_inventory(well_formed: DataFrame) -> DataFrame:
     """Per station: lines, valid lines, files, and first and last real date."""
-    rows = with_outcome(well_formed)
-    return rows.groupBy("station_id").agg(
-        F.count(F.lit(1)).cast("long").alias("lines"), _count(F.col("is_valid")).alias("valid"),
-        distinct_count("file").alias("files"),
+    files = with_outcome(well_formed).groupBy("station_id", "file").agg(
+        F.count(F.lit(1)).alias("lines"), _count(F.col("is_valid")).alias("valid"),
         F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"))
+    return files.groupBy("station_id").agg(
+        F.sum("lines").alias("lines"), F.sum("valid").alias("valid"), F.count(F.lit(1)).alias("files"),
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
 
 
 def hourly_diurnal_profile(valid_dated: DataFrame) -> DataFrame:

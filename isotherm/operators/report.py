@@ -35,6 +35,17 @@ def report_lines(sums: DataFrame, maxima: DataFrame, hot_days: DataFrame, summar
                                 F.concat(F.lit(PEAK_AVERAGE_LABEL), double_text(F.col("max_avg_temperature"))))))
 
 
+def result_lines(results: DataFrame) -> DataFrame:
+    """The report line of each ``(result, key)`` of the standing results, as the streams keep them."""
+    number = F.col("number").cast("string")
+    line = F.when(F.col("result") == SUM_TOPIC, F.concat(F.lit(SUM_LABEL), number)) \
+        .when(F.col("result") == MAX_TOPIC, F.concat(F.lit(MAX_LABEL), number)) \
+        .when(F.col("result") == HOT_DAYS_TOPIC, F.concat(F.lit(HOT_DAYS_LABEL), number)) \
+        .when(F.col("result") == PEAK_AVERAGE_TOPIC, F.concat(F.lit(PEAK_AVERAGE_LABEL), double_text(F.col("mean")))) \
+        .otherwise(F.col("summary"))
+    return results.select("result", "key", line.alias("line"))
+
+
 def daily_means(valid_dated: DataFrame) -> DataFrame:
     """Per station (JSON stationID) and date: count and exact mean of valid readings."""
     return (valid_dated.groupBy("station_id", "obs_date")

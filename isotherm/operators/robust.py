@@ -14,7 +14,7 @@ SIGMAS = 3.0
 def temperature_anomaly_flags(valid_dated: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """Valid readings more than ``sigmas`` population standard deviations from their station's
     mean for that calendar month (all years pooled)."""
-    rows = valid_dated.withColumn("month", F.month("obs_date"))
+    rows = materialize(valid_dated.select("file", "line_no", "station_id", "obs_date", "temperature").withColumn("month", F.month("obs_date")))
     stats = rows.groupBy("station_id", "month").agg(*exact_moments())
     mean, std = mean_and_std()
     stats = stats.select("station_id", "month", mean.alias("_mean"), std.alias("_std"))

@@ -19,14 +19,19 @@ def redelivery_audit(messages: DataFrame, within_seconds: int = REDELIVERY_SECON
 
     The check is a range window over publish time within groups of byte-identical messages:
     a message is a redelivery when the smallest seq published in the preceding interval is
-    smaller than its own. No pairs are generated.
+    smaller than its own. No pairs are generated. Groups are cut into hours; messages at the end
+    of an hour are also shown to the next, so a message sent all the time is spread over many tasks.
     """
     # Copies of a seq collapse map-side (partial aggregation) before any shuffle, so even a
     # message landed a huge number of times reaches the window as one row.
     landed = messages.groupBy("seq", "msg_key", "msg_value", "published_at").agg(F.count(F.lit(1)).alias("_copies"))
-    w = (Window.partitionBy("msg_key", "msg_value").orderBy(F.unix_micros("published_at"))
+    hour = max(3600, within_seconds)
+    own = F.floor(F.unix_seconds("published_at") / hour)
+    last = F.floor((F.unix_seconds("published_at") + within_seconds) / hour)
+    landed = landed.withColumn("_own", own).withColumn("_hour", F.explode(F.sequence(own, last)))
+    w = (Window.partitionBy("msg_key", "msg_value", "_hour").orderBy(F.unix_micros("published_at"))
          .rangeBetween(-within_seconds * 1_000_000, 0))
-    flagged = landed.withColumn("_redelivery", F.min("seq").over(w) < F.col("seq"))
+    flagged = landed.withColumn("_redelivery", F.min("seq").over(w) < F.col("seq")).where(F.col("_hour") == F.col("_own"))
     return flagged.groupBy(F.col("msg_key").alias("year")).agg(
         F.count(F.lit(1)).cast("long").alias("messages"),
         F.count(F.when(F.col("_redelivery"), True)).cast("long").alias("redeliveries"),
