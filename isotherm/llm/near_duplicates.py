@@ -126,9 +126,9 @@ def _confirmed(batches, percent: int):
 
 
 def _sketches(classes: DataFrame) -> DataFrame:
-    """Per class its set size and its bitmaps, one column for every 64 bits."""
+    """Per class its set size, its bitmaps, one column for every 64 bits, and its buckets."""
     bits = [F.col(name)[i].alias(f"{name}_{i}") for name in ("sketch", "parity") for i in range(SKETCH_BITS // 64)]
-    return classes.select("vertex", "n_shingles", *bits)
+    return classes.select("vertex", "n_shingles", *bits, "bands")
 
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
@@ -167,6 +167,7 @@ def _open_members(members: DataFrame) -> DataFrame:
 def _pairs_with_pivot(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Every member of a bucket with the bucket's first member, if they may be linked."""
     pivots = members.groupBy("key").agg(F.min("vertex").alias("left_vertex"))
+    sketches = sketches.drop("bands")
     pairs = members.join(pivots, "key").where("vertex != left_vertex").select("left_vertex", F.col("vertex").alias("right_vertex")).distinct()
     return pairs.join(_side(sketches, "left"), "left_vertex").join(_side(sketches, "right"), "right_vertex") \
         .where(_may_link(percent)).select(F.col("left_vertex").alias("left"), F.col("right_vertex").alias("right"))
@@ -176,17 +177,19 @@ def _pairs_between_components(members: DataFrame, sketches: DataFrame, percent:
     """Pairs of a bucket that lie in different components and may be linked.
 
     One of such two is outside the bucket's largest component, so only those members meet the
-    others. Large buckets are dealt out in blocks.
+    others. Large buckets are dealt out in blocks. Near copies share many buckets, which all hold
+    both components; only the one with the least key returns the pair.
     """
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     members = members.join(sketches, "vertex")
     outside = members.where("component != main").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     members = members.withColumn("block", F.pmod(F.xxhash64("vertex"), blocks).cast("int"))
     in_order = (F.col("left_component") == F.col("left_main")) | (F.col("left_vertex") < F.col("right_vertex"))
+    first_shared = F.array_min(F.array_intersect("left_bands", "right_bands")) == F.col("l.key")
     left, right = _side(members, "left").alias("l"), _side(outside, "right").alias("r")
     met = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.block") == F.col("r.block"))
-                    & (F.col("left_component") != F.col("right_component")) & in_order & _may_link(percent))
-    return met.select(F.least("left_vertex", "right_vertex").alias("left"), F.greatest("left_vertex", "right_vertex").alias("right")).distinct()
+                    & (F.col("left_component") != F.col("right_component")) & in_order & _may_link(percent) & first_shared)
+    return met.select(F.least("left_vertex", "right_vertex").alias("left"), F.greatest("left_vertex", "right_vertex").alias("right"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5,
