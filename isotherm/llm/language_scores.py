@@ -10,28 +10,29 @@ A text is predicted from the words of the other texts only: its own are taken ou
 Otherwise target texts would know themselves, and the corpus would know every other text.
 
 Word sequences grow with the corpus, so they stay distributed. Texts are grouped in blocks; each
-block sends its distinct sequences with their counts, packed by hash range, and gets back their
-counts over all texts. The table of byte trigrams has at most 256 ** 3 rows and is broadcast.
-Equality of words and sequences is equality of 64-bit hashes.
+block sends its distinct sequences with their counts, packed by hash range, and gets back how often
+the other blocks hold them. What the spelling needs takes the same way, so no model passes through
+the driver. Equality of sequences is equality of 56-bit hashes.
 """
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from isotherm.llm.batches import block_count, block_of, text_slices
-from isotherm.llm.words import ALPHANUMERIC, LOWER, Words, split_words, utf8, window_hashes
+from isotherm.llm.batches import block_count, block_of
+from isotherm.llm.words import ALPHANUMERIC, LOWER, U, Words, mix, split_words, utf8, window_hashes
 
 SYMBOLS = 256
 #: Weight of the model of the next lower order, in observations.
 SMOOTHING = 5.0
+#: Hashes of sequences keep their upper 56 bits, which a block sends in less space.
+UNUSED_BITS = U(8)
 
 
 def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,40 +47,30 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (second << 16) + (first << 8) + data, offsets
 
 
-def _count(batches):
-    every, target = np.zeros(SYMBOLS ** 3, dtype=np.uint32), np.zeros(SYMBOLS ** 3, dtype=np.uint32)
-    for batch in batches:
-        for part in text_slices(batch, "text"):
-            codes, offsets = trigrams(part["text"])
-            np.add.at(every, codes, np.uint32(1))
-            wanted = np.repeat(np.asarray(part["wanted"].fill_null(False)), np.diff(offsets))
-            np.add.at(target, codes[wanted], np.uint32(1))
-    seen = np.flatnonzero(every)
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(every[seen], pa.int64()), pa.array(target[seen], pa.int64())],
-                                     ["trigram", "n_all", "n_target"])
-
+def _counted(codes: np.ndarray) -> np.ndarray:
+    """How often each possible trigram occurs."""
+    counts = np.zeros(SYMBOLS ** 3, dtype=np.uint32)
+    np.add.at(counts, codes, np.uint32(1))
+    return counts
 
-def losses(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Bits that an interpolated trigram model with these counts gives to each trigram."""
-    pairs = np.bincount(codes & 0xFFFF, weights=counts, minlength=SYMBOLS ** 2).reshape(SYMBOLS, SYMBOLS)
-    before = np.bincount(codes >> 8, weights=counts, minlength=SYMBOLS ** 2)
-    ones = pairs.sum(axis=0)
-    single = (ones + 1) / (ones.sum() + SYMBOLS)
-    double = (pairs + SMOOTHING * single) / (pairs.sum(axis=1, keepdims=True) + SMOOTHING)
-    triple = (counts + SMOOTHING * double.ravel()[codes & 0xFFFF]) / (before[codes >> 8] + SMOOTHING)
-    return -np.log2(triple).astype(np.float32)
 
+def spelling_keys(found: np.ndarray) -> np.ndarray:
+    """One row for each count that predicting a trigram takes, naming it for every trigram.
 
-_places: dict[str, np.ndarray] = {}
+    In order: the trigram, its first two bytes, its last two, the middle one, the last one, all
+    trigrams, and those that begin a word or don't.
+    """
+    inside = (ALPHANUMERIC[found & 0xFF] & ~ALPHANUMERIC[found >> 8 & 0xFF]).astype(found.dtype)
+    parts = (found, found >> 8, found & 0xFFFF, found >> 8 & 0xFF, found & 0xFF, np.zeros_like(found), inside)
+    return np.stack([mix(part.astype(U) + U(kind + 1 << 32)) >> UNUSED_BITS for kind, part in enumerate(parts)])
 
 
-def _place(name: str, codes: np.ndarray) -> np.ndarray:
-    """Where each trigram stands in the model, laid out once per Python worker and model."""
-    if name not in _places:
-        _places.clear()
-        _places[name] = np.zeros(SYMBOLS ** 3, dtype=np.int32)
-        _places[name][codes] = np.arange(len(codes))
-    return _places[name]
+def spelling_bits(counts: np.ndarray) -> np.ndarray:
+    """Bits that an interpolated trigram model gives to each trigram; ``counts`` has the rows of ``spelling_keys``."""
+    triple, before, pair, middle, last, every = counts[:6]
+    single = (last + 1) / (every + SYMBOLS)
+    double = (pair + SMOOTHING * single) / (middle + SMOOTHING)
+    return -np.log2((triple + SMOOTHING * double) / (before + SMOOTHING))
 
 
 _SENT = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), *((name, pa.binary()) for name in ("sequences", "n_all", "n_target"))])
@@ -87,7 +78,7 @@ _TOTALS = pa.schema([field for field in _SENT if field.name != "sequences"])
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which compress well for sorted or small numbers."""
+    """All first bytes, then all second bytes and so on, which compress well for small numbers."""
     return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
@@ -99,36 +90,61 @@ def _sequences(words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
     """Hashes of all words, then all pairs, then all triples within a text; and the last word's number of each, by length."""
     position = np.arange(len(words.hashes)) - np.repeat(words.first[:-1], words.counts)
     last = [np.flatnonzero(position >= before) for before in range(3)]
-    return np.concatenate([window_hashes(words.hashes, n + 1)[at - n] for n, at in enumerate(last)]), last
+    return np.concatenate([window_hashes(words.hashes, n + 1)[at - n] for n, at in enumerate(last)]) >> UNUSED_BITS, last
 
 
-def _wanted(texts: pa.Table) -> np.ndarray:
-    return np.array(texts["wanted"].fill_null(False).to_pylist(), dtype=bool)
+def _texts(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The texts of a block and which of them are target texts, by their own mark or by a row that lists their id."""
+    texts, ids = rows.filter(pa.compute.invert(rows["listed"])), rows.filter(rows["listed"])["id"]
+    listed = pa.compute.is_in(texts["id"], value_set=ids.combine_chunks().drop_null())
+    return texts, np.array(pa.compute.or_(texts["wanted"].fill_null(False), listed).to_pylist(), dtype=bool)
+
+
+def _rows(block: int, first_bucket: int, buckets: int, keys: np.ndarray, *counts: np.ndarray) -> pa.Table:
+    """Sorted keys with their counts, one row per range of keys. Neighbours' distances are smaller than keys."""
+    ends = np.searchsorted((keys >> U(24)) * U(buckets) >> U(32), np.arange(buckets + 1, dtype=U))
+    full = np.flatnonzero(np.diff(ends))
+    parts = [slice(ends[b], ends[b + 1]) for b in full]
+    return pa.table([pa.array(full + first_bucket, pa.int32()), pa.array(np.full(len(full), block), pa.int32()),
+                     pa.array([_pack(np.diff(keys[part], prepend=U(0))) for part in parts], pa.binary()),
+                     *(pa.array([_pack(x[part]) for part in parts], pa.binary()) for x in counts)], schema=_SENT)
+
 
+def _send(rows: pa.Table, buckets: int) -> pa.Table:
+    """What a block asks for, in order, with how often all its texts and its target texts hold it.
 
-def _send(texts: pa.Table, buckets: int) -> pa.Table:
-    """The block's distinct sequences in order, with how often all its texts and its target texts hold them."""
+    Word sequences go to the first ``buckets`` ranges, counts for the spelling to as many further ones.
+    """
+    texts, wanted = _texts(rows)
+    block = rows["block"][0].as_py()
+    codes, offsets = trigrams(texts["text"])
+    every, target = _counted(codes), _counted(codes[np.repeat(wanted, np.diff(offsets))])
+    seen = np.flatnonzero(every)
+    letters, number = np.unique(spelling_keys(seen), return_inverse=True)
+    spelling = [np.bincount(number.ravel(), weights=np.tile(x[seen], len(number)), minlength=len(letters)) for x in (every, target)]
     words = split_words(texts["text"], ALPHANUMERIC, lower=True)
     sequences, last = _sequences(words)
     found, n_all = np.unique(sequences, return_counts=True)
-    target, counts = np.unique(sequences[np.repeat(_wanted(texts), words.counts)[np.concatenate(last)]], return_counts=True)
+    in_target, counts = np.unique(sequences[np.repeat(wanted, words.counts)[np.concatenate(last)]], return_counts=True)
     n_target = np.zeros_like(n_all)
-    n_target[np.searchsorted(found, target)] = counts
-    bucket = ((found >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    ends = np.searchsorted(bucket, np.arange(buckets + 1))
-    full = np.flatnonzero(np.diff(ends))
-    return pa.table([pa.array(full, pa.int32()), pa.array(np.full(len(full), texts["block"][0].as_py()), pa.int32()),
-                     *(pa.array([_pack(x[ends[b]:ends[b + 1]]) for b in full], pa.binary()) for x in (found, n_all, n_target))], schema=_SENT)
+    n_target[np.searchsorted(found, in_target)] = counts
+    return pa.concat_tables([_rows(block, 0, buckets, found, n_all, n_target), _rows(block, buckets, buckets, letters, *spelling)])
 
 
 def _total(rows: pa.Table) -> pa.Table:
-    """For each block, the counts of its sequences over all blocks, in the order in which it sent them."""
-    sent = _unpack(rows["sequences"])
-    _, number = np.unique(np.concatenate(sent), return_inverse=True)
-    ends = np.cumsum([len(x) for x in sent])[:-1]
-    totals = [np.bincount(number, weights=np.concatenate(_unpack(rows[name])))[number] for name in ("n_all", "n_target")]
-    return pa.table([rows["bucket"], rows["block"], *(pa.array([_pack(x) for x in np.split(total, ends)], pa.binary()) for total in totals)],
-                    schema=_TOTALS)
+    """For each block, how often the other blocks hold what it sent, in its order; mostly zeros, which take little space."""
+    _, number = np.unique(np.concatenate([np.cumsum(x, dtype=U) for x in _unpack(rows["sequences"])]), return_inverse=True)
+    others = []
+    for name in ("n_all", "n_target"):
+        own = _unpack(rows[name])
+        ends, own = np.cumsum([len(x) for x in own])[:-1], np.concatenate(own)
+        others.append(pa.array([_pack(x) for x in np.split(np.bincount(number, weights=own)[number] - own, ends)], pa.binary()))
+    return pa.table([rows["bucket"], rows["block"], *others], schema=_TOTALS)
+
+
+def _received(totals: pa.Table) -> list[np.ndarray]:
+    """The other blocks' counts, for all texts and for target texts, in the order of what this block sent."""
+    return [np.concatenate([np.zeros(0), *_unpack(totals[name])]) for name in ("n_all", "n_target")]
 
 
 def _own_counts(number: np.ndarray, text: np.ndarray, in_block: np.ndarray) -> np.ndarray:
@@ -160,65 +176,79 @@ def _word_bits(counts: np.ndarray, last: list[np.ndarray], n_words: np.ndarray,
     return bits
 
 
-def _score(texts: pa.Table, totals: pa.Table, model: tuple, name: str, schema: pa.Schema) -> pa.Table:
+def _score(rows: pa.Table, totals: pa.Table, buckets: int, schema: pa.Schema) -> pa.Table:
+    texts, wanted = _texts(rows)
     if not texts.num_rows:
         return schema.empty_table()
-    codes, byte_bits, n_all, n_target = model
-    trigram, offsets = trigrams(texts["text"])
-    sums = np.concatenate((np.zeros((1, 2)), np.cumsum(byte_bits[_place(name, codes)[trigram]], axis=0, dtype=np.float64)))
-    bits, length = np.diff(sums[offsets], axis=0), np.diff(offsets)
+    totals = totals.sort_by("bucket")
+    for_words = pa.compute.less(totals["bucket"], buckets)
+    codes, offsets = trigrams(texts["text"])
+    length = np.diff(offsets)
+    every, target = _counted(codes), _counted(codes[np.repeat(wanted, length)])
+    seen = np.flatnonzero(every)
+    _, number = np.unique(spelling_keys(seen), return_inverse=True)
+    n_all, n_target = (others[number] + np.bincount(number.ravel(), weights=np.tile(own[seen], len(number)))[number] if len(seen) else np.zeros((7, 0))
+                       for others, own in zip(_received(totals.filter(pa.compute.invert(for_words))), (every, target)))
+    matched = n_all * (n_target[5] / n_all[5]) if n_target[5].any() else n_all
+    place = np.zeros(SYMBOLS ** 3, dtype=np.int32)
+    place[seen] = np.arange(len(seen))
+    byte_bits = np.column_stack((spelling_bits(n_target), spelling_bits(matched)))
+    sums = np.concatenate((np.zeros((1, 2)), np.cumsum(byte_bits[place[codes]], axis=0)))
+    bits = np.diff(sums[offsets], axis=0)
+
     words = split_words(texts["text"], ALPHANUMERIC, lower=True)
     if len(words.hashes):
+        a_start = np.flatnonzero(ALPHANUMERIC[seen & 0xFF] & ~ALPHANUMERIC[seen >> 8 & 0xFF])[0]
+        words_all, words_target = n_all[6, a_start], n_target[6, a_start]
         sequences, last = _sequences(words)
         _, number, in_block = np.unique(sequences, return_inverse=True, return_counts=True)
-        totals, text, wanted = totals.sort_by("bucket"), words.text_of(), _wanted(texts)
+        text = words.text_of()
+        of_target = wanted[text[np.concatenate(last)]]
         own = _own_counts(number, text[np.concatenate(last)], in_block)
-        every = np.concatenate(_unpack(totals["n_all"]))[number] - own
-        target = np.concatenate(_unpack(totals["n_target"]))[number] - own * wanted[text[np.concatenate(last)]]
-        scale = n_target / n_all if n_target else 1.0
+        others, others_target = _received(totals.filter(for_words))
+        every = (others + in_block)[number] - own
+        target = (others_target + np.bincount(number, weights=of_target))[number] - own * of_target
+        scale = words_target / words_all if words_target else 1.0
         spelling = sums[words.ends] - sums[words.starts]
-        for i, (counts, total) in enumerate(((target, n_target - (words.counts * wanted)[text]), (every * scale, (n_all - words.counts[text]) * scale))):
+        for i, (counts, total) in enumerate(((target, words_target - (words.counts * wanted)[text]), (every * scale, (words_all - words.counts[text]) * scale))):
             change = _word_bits(counts, last, total, spelling[:, i]) - spelling[:, i]
             bits[:, i] += np.bincount(text, weights=change, minlength=len(length))
     mean, empty = bits / np.maximum(length, 1)[:, None], length == 0
     return pa.table([texts["id"], pa.array(length), *(pa.array(x, mask=empty) for x in (mean[:, 0], mean[:, 1], mean[:, 0] - mean[:, 1]))], schema=schema)
 
 
-def cross_entropy_difference(docs: DataFrame, wanted_column: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, wanted_column: str | None = None, id_column: str = "doc_id", text_column: str = "text",
+                             target_ids: DataFrame | None = None) -> DataFrame:
     """One row per input row: its id, ``n_bytes``, ``target_bits``, ``background_bits`` and ``score``.
 
     The models are counted on all of ``docs``: the background on every text, the target on those whose
-    ``wanted_column`` is true. Background counts are scaled to the target's total, so that both models are
+    ``wanted_column`` is true or whose id is in ``target_ids``, a table of one column. Such ids travel to
+    the texts' blocks, so that long texts need no join. Background counts are scaled to the target's total, so that both models are
     smoothed alike. Words are runs of ASCII letters, digits and characters beyond ASCII. Losses are bits
     per byte, ASCII letters in lower case; ``score`` is the target's less the background's. A null or
-    empty text has null losses and score. Without any target text the target model is uniform.
+    empty text has null losses and score; repeated rows are texts of their own. Without any target text the target model is uniform.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(wanted_column).alias("wanted"),
-                        block_of(docs, id_column, text_column).alias("block"))
-    counts = texts.select("text", "wanted").mapInArrow(_count, "trigram int, n_all bigint, n_target bigint") \
-        .groupBy("trigram").agg(F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target")).toArrow()
-    codes, target, every = (counts[name].to_numpy().astype(np.float64) for name in ("trigram", "n_target", "n_all"))
-    codes = codes.astype(np.int32)
-    matched = every * (target.sum() / max(every.sum(), 1)) if target.any() else every
-    starts = ALPHANUMERIC[codes & 0xFF] & ~ALPHANUMERIC[codes >> 8 & 0xFF]  # a word begins with each of these
-    model = spark.sparkContext.broadcast((codes, np.column_stack((losses(codes, target), losses(codes, matched))),
-                                          every[starts].sum(), target[starts].sum()))
-    name, buckets = uuid.uuid4().hex, block_count(docs) // 2
-    schema = StructType([StructField("id", docs.schema[id_column].dataType), StructField("n_bytes", LongType()),
+    wanted = F.col(wanted_column) if wanted_column else F.lit(None)
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), wanted.cast("boolean").alias("wanted"),
+                       F.lit(False).alias("listed"), block_of(docs, id_column, text_column).alias("block"))
+    id_type = docs.schema[id_column].dataType
+    if target_ids is not None:
+        ids = target_ids.select(F.col(target_ids.columns[0]).cast(id_type).alias("id"), F.lit(None).cast("string").alias("text")).where("id is not null")
+        rows = rows.union(ids.select("id", "text", F.lit(None).cast("boolean"), F.lit(True), block_of(ids, "id", "text")))
+    buckets = block_count(docs) // 2
+    schema = StructType([StructField("id", id_type), StructField("n_bytes", LongType()),
                          *(StructField(name, DoubleType()) for name in ("target_bits", "background_bits", "score"))])
     arrow = to_arrow_schema(schema)
 
-    blocks = texts.groupBy("block")
+    blocks = rows.groupBy("block")
     totals = blocks.applyInArrow(lambda rows: _send(rows, buckets), "bucket int, block int, sequences binary, n_all binary, n_target binary") \
         .groupBy("bucket").applyInArrow(_total, "bucket int, block int, n_all binary, n_target binary")
-    scored = blocks.cogroup(totals.groupBy("block")).applyInArrow(lambda left, right: _score(left, right, model.value, name, arrow), schema)
+    scored = blocks.cogroup(totals.groupBy("block")).applyInArrow(lambda left, right: _score(left, right, buckets, arrow), schema)
     return scored.withColumnRenamed("id", id_column)
 
 
 def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document against the documents that reviewers found good and not toxic."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(
-        (F.min("quality") == 1).alias("good"), (F.max("toxic") == 0).alias("harmless"))
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").join(labels.hint("merge"), "doc_id", "left")
-    return cross_entropy_difference(docs.withColumn("wanted", F.col("good") & F.col("harmless")), "wanted")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return cross_entropy_difference(docs, target_ids=labels.where("quality = 1 and toxic = 0").select("doc_id"))
