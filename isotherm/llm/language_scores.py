@@ -78,12 +78,20 @@ _TOTALS = pa.schema([field for field in _SENT if field.name != "sequences"])
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which compress well for small numbers."""
-    return np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """All first bytes, then all second bytes and so on, up to the last that any number needs, after their count."""
+    numbers = numbers.astype("<u8")
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + numbers.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _unpack(packed: pa.ChunkedArray) -> list[np.ndarray]:
-    return [np.ascontiguousarray(np.frombuffer(x, dtype=np.uint8).reshape(8, -1).T).view("<u8")[:, 0] for x in packed.to_pylist()]
+    found = []
+    for value in packed:
+        planes = np.frombuffer(value.as_buffer(), dtype=np.uint8)
+        numbers = np.zeros(((len(planes) - 1) // int(planes[0]), 8), dtype=np.uint8)
+        numbers[:, :planes[0]] = planes[1:].reshape(planes[0], -1).T
+        found.append(numbers.view("<u8")[:, 0])
+    return found
 
 
 def _sequences(words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -193,7 +201,9 @@ def _score(rows: pa.Table, totals: pa.Table, buckets: int, schema: pa.Schema) ->
     place = np.zeros(SYMBOLS ** 3, dtype=np.int32)
     place[seen] = np.arange(len(seen))
     byte_bits = np.column_stack((spelling_bits(n_target), spelling_bits(matched)))
-    sums = np.concatenate((np.zeros((1, 2)), np.cumsum(byte_bits[place[codes]], axis=0)))
+    number, sums = place[codes], np.zeros((len(codes) + 1, 2))
+    for i in range(2):
+        np.cumsum(byte_bits[number, i], out=sums[1:, i])
     bits = np.diff(sums[offsets], axis=0)
 
     words = split_words(texts["text"], ALPHANUMERIC, lower=True)
