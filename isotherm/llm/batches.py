@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 8 << 20
+#: Text in a block of ``count_blocks``.
+BLOCK_BYTES = 8 << 20
 
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -68,11 +70,16 @@ def block_count(df: DataFrame) -> int:
     return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def block_of(df: DataFrame, id_column: str, text_column: str) -> Column:
-    """A stable block number per row, below ``block_count``.
+def count_blocks(df: DataFrame, text_column: str) -> int:
+    """One group for each ``BLOCK_BYTES`` of text, so that their number follows the data. Reads the texts once."""
+    return (df.agg(F.sum(F.octet_length(text_column))).first()[0] or 0) // BLOCK_BYTES + 1
 
-    Blocks are the groups that Python functions work on, so size ``spark.sql.shuffle.partitions``
-    for a few dozen megabytes of text in each. Rows without an id are spread by their text.
+
+def block_of(df: DataFrame, id_column: str, text_column: str, count: int | None = None) -> Column:
+    """A stable block number per row, below ``count`` or else ``block_count``.
+
+    Blocks are the groups that Python functions work on. Without ``count``, size
+    ``spark.sql.shuffle.partitions`` for a few dozen megabytes of text in each. Rows without an id are spread by their text.
     """
     key = F.xxhash64(F.col(id_column), F.when(F.col(id_column).isNull(), F.col(text_column)))
-    return F.pmod(key, F.lit(block_count(df))).cast("int")
+    return F.pmod(key, F.lit(count or block_count(df))).cast("int")

@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from isotherm.llm import language_scores
+from isotherm.llm import batches, language_scores
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
@@ -68,7 +70,8 @@ def rows():
 
 
 @pytest.mark.parametrize("by_id", [False, True])
-def test_scores_match_plain_counting(spark, rows, by_id):
+def test_scores_match_plain_counting(spark, rows, by_id, monkeypatch):
+    monkeypatch.setattr(batches, "BLOCK_BYTES", 1500)  # about 15 blocks
     docs = spark.createDataFrame(rows, "id long, words string, wanted boolean").repartition(3)
     if by_id:
         ids = spark.createDataFrame([(row[0],) for row in rows if row[2]] + [(None,), (999,)], "listed int")
@@ -86,3 +89,29 @@ def test_scores_match_plain_counting(spark, rows, by_id):
 def test_without_target_texts_every_byte_is_equally_likely(spark):
     docs = spark.createDataFrame([(1, "-- --", None)], "doc_id long, text string, wanted boolean")
     assert language_scores.cross_entropy_difference(docs, "wanted").first().target_bits == pytest.approx(8)
+
+
+def test_blocks_follow_the_size_of_the_texts(spark):
+    docs = spark.createDataFrame([(1, "a" * batches.BLOCK_BYTES), (2, "b"), (3, None)], "doc_id long, text string")
+    assert batches.count_blocks(docs, "text") == 2
+    assert batches.count_blocks(docs.where("text is null"), "text") == 1
+
+
+def test_only_triples_that_other_blocks_may_hold_are_sent():
+    def block(number, *texts):
+        n = len(texts)
+        return pa.table({"id": pa.array(range(n)), "text": pa.array(texts), "wanted": pa.array([False] * n), "listed": pa.array([False] * n),
+                         "block": pa.array([number] * n, pa.int32())})
+
+    blocks = [block(0, "a b c d", "x y z"), block(1, "b c d", "y z x y")]
+    totals = language_scores._total(pa.concat_tables([language_scores._send(rows, 1) for rows in blocks]).filter(pa.compute.field("bucket") == 2))
+    sent = [language_scores._send_triples(rows, totals.filter(pa.compute.field("block") == i), 1) for i, rows in enumerate(blocks)]
+    assert [len(language_scores._unpack(rows["sequences"])[0]) for rows in sent] == [2, 1]  # b c d and x y z; b c d
+
+
+def test_sorted_keys_travel_in_little_more_space_than_they_need():
+    keys = np.sort(np.random.default_rng(3).integers(0, 1 << 56, 100_000, dtype=np.uint64))
+    packed = language_scores._pack(np.diff(keys, prepend=np.uint64(0)))
+    assert len(packed) < 5.3 * len(keys)
+    assert (np.cumsum(language_scores._unpack(pa.chunked_array([[packed]]))[0], dtype=np.uint64) == keys).all()
+    assert len(language_scores._pack(np.arange(100_000) % 50 == 0)) < 10_000
