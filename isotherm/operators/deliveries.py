@@ -16,6 +16,8 @@ from isotherm.session import materialize
 
 MINUTE = ["station_id", "obs_stamp"]
 REPORT_COLUMNS = [*MINUTE, "temperature", "quality"]
+#: Rows that a task of the reconciliation gets, about.
+ROWS_PER_TASK = 200_000
 
 
 def _with_delivery(rows: DataFrame) -> DataFrame:
@@ -93,13 +95,17 @@ def merge_delivery(lines: DataFrame, reports_path: str, quarantine_path: str) ->
 def topic_reconciliation(lines: DataFrame, topic: DataFrame) -> DataFrame:
     """Per station and year, observations that archive and topic share, that got lost, and surplus ones.
 
-    Both sides are counted per distinct observation in one grouping, where null equals null.
+    Both sides are counted per distinct observation in one grouping, where null equals null. Rows are dealt
+    out by observation before copies are removed, to as many tasks as there are ``ROWS_PER_TASK`` in both
+    tables, so a task's memory does not grow with them.
     """
     fields = ["station_id", "year", "month", "day", "temperature", "quality"]
-    sent = archive.well_formed(lines, columns=fields).select(*fields, F.lit(1).alias("a"), F.lit(0).alias("m"))
-    got = messages.with_temperature(topic, columns=["station_id", "json_year", *fields[2:]]) \
-        .withColumnRenamed("json_year", "year").select(*fields, F.lit(0).alias("a"), F.lit(1).alias("m"))
-    seen = sent.unionByName(got).groupBy(*fields).agg(F.sum("a").alias("a"), F.sum("m").alias("m"))
+    sent = archive.well_formed(lines, dedupe=False, columns=fields).select(*fields, F.lit(True).alias("archived"), "file", F.col("line_no").alias("no"))
+    got = messages.with_temperature(topic, dedupe=False).drop("year").withColumnRenamed("json_year", "year") \
+        .select(*fields, F.lit(False).alias("archived"), F.lit(None).cast("string").alias("file"), F.col("seq").alias("no"))
+    tasks = (lines.count() + topic.count()) // ROWS_PER_TASK + 1
+    seen = sent.unionByName(got).repartition(tasks, *fields).distinct().groupBy(*fields).agg(
+        F.count_if("archived").alias("a"), F.count_if(~F.col("archived")).alias("m"))
     totals = seen.groupBy("station_id", "year").agg(
         F.sum("a").alias("archived"), F.sum("m").alias("messages"), F.sum(F.least("a", "m")).alias("matched"))
     return totals.select("*", (F.col("archived") - F.col("matched")).alias("lost"), (F.col("messages") - F.col("matched")).alias("surplus"))
