@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from isotherm.llm.batches import add_columns, map_text
 from isotherm.llm.words import ALPHANUMERIC, SPACED, U, mix, split_words
@@ -145,25 +146,30 @@ def classify(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], host:
     ``evidence`` is the text's log-odds of being good, ``site_rate`` the shrunken rate of its path
     without the document itself, ``quality`` the posterior probability; ``keep`` is true from
     ``least`` on. Null and empty texts have the evidence of a text without words. Null hosts and
-    paths are sites of their own.
+    paths are sites of their own. ``docs`` is read twice, for the sites' rates and for the result, so
+    that no copy of the texts has to be stored in between.
     """
     known, weights, constant = model
     order = np.argsort(known)
     known, weights = known[order], weights[order]
 
-    def weigh(batch: pa.RecordBatch) -> dict:
-        hashes, offsets = features(batch[text_column])
+    def weigh(texts: pa.Array) -> dict:
+        hashes, offsets = features(texts)
         if not len(known):
-            return {"evidence": pa.array(np.full(batch.num_rows, constant))}
+            return {"evidence": pa.array(np.full(len(texts), constant))}
         at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
         sums = np.concatenate(([0.0], np.cumsum(np.where(known[at] == hashes, weights[at], 0.0))))
         return {"evidence": pa.array(np.diff(sums[offsets]) + constant)}
 
     names = [c for c in docs.columns if c.lower() not in ("evidence", "site_rate", "quality", "keep")]
-    scored = add_columns(docs.select(*names), text_column, weigh, "evidence double", SLICE)
-    scored = materialize(scored.select(F.struct(*names).alias("row"), host.alias("host"), path.alias("path"), "evidence",
-                                       (1 / (1 + F.exp(-F.col("evidence")))).alias("p")), "scored")
-    rates = site_rates(scored).select(F.col("host").alias("h"), F.col("path").alias("q"), "n", "good", "host_rate", "strength", "overall")
+    good = (1 / (1 + F.exp(-F.col("evidence")))).alias("p")
+    sites = docs.select(host.alias("host"), path.alias("path"), F.col(text_column).alias("text"))
+    schema = StructType([sites.schema["host"], sites.schema["path"], StructField("evidence", DoubleType())])
+    rated = map_text(sites, "text", lambda batch: {"host": batch["host"], "path": batch["path"]} | weigh(batch["text"]), schema, limit=SLICE)
+    rates = site_rates(rated.select("host", "path", good)) \
+        .select(F.col("host").alias("h"), F.col("path").alias("q"), "n", "good", "host_rate", "strength", "overall")
+    scored = add_columns(docs.select(*names), text_column, lambda batch: weigh(batch[text_column]), "evidence double", SLICE) \
+        .select(F.struct(*names).alias("row"), host.alias("host"), path.alias("path"), "evidence", good)
     found = scored.join(rates, F.col("host").eqNullSafe(F.col("h")) & F.col("path").eqNullSafe(F.col("q")))
     rate = (F.col("good") - F.col("p") + F.col("strength") * F.col("host_rate")) / (F.col("n") - 1 + F.col("strength"))
     rate = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), rate))

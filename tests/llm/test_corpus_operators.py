@@ -289,6 +289,15 @@ def test_quality_holds_on_unlabelled_rows_and_sites_shift_doubtful_texts(spark,
     assert quality.classify(no_docs, untrained, F.col("source"), F.lit("")).count() == 0
 
 
+def test_quality_stores_no_texts(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(quality, "materialize", lambda df, name: stored.append(df.columns) or df)
+    df = spark.createDataFrame([(1, "some words", "a", "b"), (2, None, None, None)], "doc_id int, text string, host string, path string")
+    model = quality.train(df.withColumn("good", F.lit(True)), "good")
+    assert quality.classify(df, model, F.col("host"), F.col("path")).count() == 2
+    assert stored == [["host", "path", "n", "good"]]
+
+
 def test_digests_of_the_reports(spark, docs, tmp_path):
     folder = str(tmp_path)
     docs.write.parquet(f"{folder}/documents.parquet")
