@@ -9,7 +9,7 @@ Whether a reading is late for a window depends on the latest date among earlier
 is kept per range, too. A message that lands after its successors can raise it for later ranges; only
 those are judged again.
 
-Layout of the work folder, with a folder per micro-batch in each: ``landed`` (readings by range),
+Layout of the work folder, with a folder per micro-batch in each: ``landed`` (numbered readings by range),
 ``ranges`` (the ranges counted and their clocks), ``facts`` (what they add), ``results`` (all five
 results) and ``topics/<result>`` (the keys whose value changed, as messages).
 """
@@ -65,8 +65,8 @@ def _counted_ranges(new: DataFrame, known: DataFrame) -> DataFrame:
 def range_facts(readings: DataFrame, in_order: bool = True) -> DataFrame:
     """What each range's readings add to the results: ``(seq_range, kind, key, item, n, total)``.
 
-    ``readings`` has the range's columns and ``day_before``. With ``in_order``, a reading is left out
-    of windows that had ended by the latest day among readings up to it.
+    With ``in_order``, ``readings`` also has ``day_before`` of its range, and a reading is left out of
+    windows that had ended by the latest day among readings up to it.
     """
     day, valid, temperature = F.col("day"), F.col("valid"), F.col("temperature").cast("long")
     valid_day = F.when(valid, day)
@@ -123,24 +123,31 @@ def take_batch(messages: DataFrame, batch_id: int, work_dir: str, width: int = R
     """Bring the results up to date with a micro-batch of the observation topic and publish the keys that change.
 
     Messages without a number ``seq``, as those made from archive lines, have no order and no copies:
-    each batch of them is a range of its own, and none is late. Taking a batch again, as after a
-    failure, replaces what it wrote.
+    each batch of them is a range of its own, and none is late. No later message makes the job count
+    such a range again, so its facts come straight from the messages and no readings are stored.
+    Taking a batch again, as after a failure, replaces what it wrote.
     """
     spark, work_dir = messages.sparkSession, work_dir.rstrip("/")
     landed, ranges, facts, results = (f"{work_dir}/{name}" for name in ("landed", "ranges", "facts", "results"))
-    in_order, place = "seq" in messages.columns, F.floor(F.col("seq") / width)
-    if not in_order:
-        messages = messages.select(F.monotonically_increasing_id().alias("seq"), "msg_key", "msg_value", F.lit(None).cast("timestamp").alias("published_at"))
-        place = F.lit(batch_id)
-    _readings(messages).withColumn("seq_range", place.cast("long")).write.mode("overwrite") \
-        .partitionBy("seq_range").parquet(f"{landed}/batch_id={batch_id}")
-
-    rows = spark.read.schema(LANDED_SCHEMA).parquet(landed).where(F.col("batch_id") <= batch_id)
-    new = rows.where(F.col("batch_id") == batch_id).groupBy("seq_range").agg(F.max(F.when(F.col("valid"), F.col("day"))).alias("new_day"))
+    in_order = "seq" in messages.columns
+    if in_order:
+        _readings(messages).withColumn("seq_range", F.floor(F.col("seq") / width).cast("long")).write.mode("overwrite") \
+            .partitionBy("seq_range").parquet(f"{landed}/batch_id={batch_id}")
+        rows = spark.read.schema(LANDED_SCHEMA).parquet(landed).where(F.col("batch_id") <= batch_id)
+        new = rows.where(F.col("batch_id") == batch_id).groupBy("seq_range").agg(F.max(F.when(F.col("valid"), F.col("day"))).alias("new_day"))
+    else:
+        unnumbered = messages.select(F.lit(None).cast("long").alias("seq"), "msg_key", "msg_value", F.lit(None).cast("timestamp").alias("published_at"))
+        readings = _readings(unnumbered).withColumn("seq_range", F.lit(batch_id).cast("long"))
+        write_batch(facts, range_facts(readings, in_order=False), batch_id)
+        added = spark.read.schema(FACTS_SCHEMA).parquet(facts).where(F.col("batch_id") == batch_id)
+        # The last window that a reading falls into starts on its day.
+        new = added.groupBy("seq_range").agg(F.max(F.when(F.col("kind") == "window", F.col("item"))).alias("new_day"))
+
     write_batch(ranges, _counted_ranges(new, _before(spark, ranges, RANGES_SCHEMA, batch_id)), batch_id)
     states = spark.read.schema(RANGES_SCHEMA).parquet(ranges).where(F.col("batch_id") <= batch_id)
-    counted = states.where(F.col("batch_id") == batch_id).select("seq_range", "day_before")
-    write_batch(facts, range_facts(rows.drop("batch_id").distinct().join(counted, "seq_range"), in_order), batch_id)
+    if in_order:
+        counted = states.where(F.col("batch_id") == batch_id).select("seq_range", "day_before")
+        write_batch(facts, range_facts(rows.drop("batch_id").distinct().join(counted, "seq_range")), batch_id)
 
     newest = states.groupBy("seq_range").agg(F.max("batch_id").alias("batch_id"))
     current = spark.read.schema(FACTS_SCHEMA).parquet(facts).join(newest, ["seq_range", "batch_id"])

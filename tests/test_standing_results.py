@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from isotherm.plans.stream_jobs import _batch_results
@@ -17,6 +18,18 @@ def rows_of(df):
     return sorted(map(str, df.collect()))
 
 
+def counting_reads(df):
+    """``df`` and an accumulator of the rows that jobs read of it."""
+    rows_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), rows_read
+
+
 @pytest.fixture(scope="module")
 def messages(spark):
     """Invented observation messages of three weeks: late ones, copies, invalid readings, broken values."""
@@ -68,6 +81,25 @@ def test_a_batch_without_readings_leaves_the_results(spark, messages, tmp_path):
     assert rows_of(ranges.current_results(spark, str(tmp_path))) == rows_of(_batch_results(messages))
 
 
+def test_unnumbered_messages_are_read_once_and_none_is_late(spark, messages, tmp_path):
+    unnumbered = messages.distinct().select("msg_key", "msg_value")
+    odd = spark.createDataFrame([(None, '{"temperature":5,"qualityRecord":"1"}'), ("2020", None), ("2020", ""), ("2020", "{}")], unnumbered.schema)
+    unnumbered = unnumbered.unionByName(odd).unionByName(odd).cache()
+    counted, rows_read = counting_reads(unnumbered)
+    ranges.take_batch(counted, 0, f"{tmp_path}/one")
+    assert rows_read.value == unnumbered.count()
+
+    # Numbered by day, no message is late, so the results are the same.
+    by_day = Window.orderBy(F.get_json_object("msg_value", "$.year"), F.get_json_object("msg_value", "$.day"))
+    numbered = unnumbered.withColumn("seq", F.row_number().over(by_day).cast("long")).withColumn("published_at", F.timestamp_seconds("seq"))
+    ranges.take_batch(numbered, 0, f"{tmp_path}/numbered")
+    expected = rows_of(ranges.current_results(spark, f"{tmp_path}/numbered"))
+    assert rows_of(ranges.current_results(spark, f"{tmp_path}/one")) == expected
+    for number in (0, 1, 1, 2):  # the second batch twice, as after a failure
+        ranges.take_batch(unnumbered.where(F.pmod(F.hash("msg_value"), F.lit(3)) == number), number, f"{tmp_path}/three")
+    assert rows_of(ranges.current_results(spark, f"{tmp_path}/three")) == expected
+
+
 def test_what_is_written_once_stays(spark, tmp_path):
     for n in (1, 2):
         sinks.write_once(spark.range(n), f"{tmp_path}/table/part=0")
