@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from isotherm.operators import archive
 from isotherm.plans.stream_jobs import _batch_results
 from isotherm.streaming import ingest, ranges, replay, sinks
 from isotherm.streaming.sources import OBSERVATION_TOPIC_SCHEMA, topic_folder_stream
@@ -127,6 +128,17 @@ def test_a_replay_in_parts_equals_one_replay(spark, lines, tmp_path, monkeypatch
     assert rows_of(replay.replay_archive(spark, lines, work)) == whole
 
 
+def test_progress_reads_the_lines_once_and_keeps_other_files(spark):
+    lines = spark.createDataFrame([("a", 0), ("a", 4), ("a", 4), ("b", 1), (None, 2)], "file string, line_no long")
+    stored = [("a", 9), ("a", 9), ("c", 3), ("c", 3), (None, 7)]  # files that come twice, and none
+    progress = spark.createDataFrame(stored, "file string, lines_done long").withColumn("updated_at", F.timestamp_seconds(F.lit(1)))
+    counted, rows_read = counting_reads(lines)
+    found = archive.updated_progress(counted, progress, F.timestamp_seconds(F.lit(2))).select("file", "lines_done", F.unix_timestamp("updated_at"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [("a", 5, 2), ("b", 2, 2), (None, 3, 2), ("c", 3, 1), ("c", 3, 1), (None, 7, 1)], key=str)
+    assert rows_read.value == 5
+
+
 def test_a_file_that_shrank_is_read_on_from_its_new_end(spark, tmp_path):
     topic, progress = f"{tmp_path}/topic", f"{tmp_path}/progress"
     sent = []
