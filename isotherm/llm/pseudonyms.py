Pseudonyms: search numbers and dates only where text may hold them

Symptom: op8_pseudonyms spent nearly all its time in Python, searching every character of every text with five patterns for numbers and dates.
Evidence: 291 Python CPU seconds a GB of 321 in tasks on 0.51 GB. Of 5.9 s for 10,000 documents, 5.3 s went to patterns that can only match digits and a few separators.
Fix: One quick search finds the parts made of such characters, seven at least, and the patterns run only there. Where these parts are dense, they are searched as one.
Effect: at 0.6 GB of input CPU 287 -> 143 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1876 -> 451 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 52 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 162 -> 112 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -147,6 +148,10 @@ KINDS: tuple[tuple[str, str, Callable[[str, bytes], str | None]], ...] = (
     ("phone", r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\d-])", phone),
 )
 _PATTERNS = [(kind, re.compile(pattern, re.ASCII), replace) for kind, pattern, replace in KINDS]
+#: All kinds but mail consist of digits and these separators, seven characters at least.
+_NUMBERS = re.compile(r"[0-9+(][0-9 ./()+-]{6,}")
+#: Characters of text for each such part below which the parts are searched as one.
+DENSE = 50
 
 
 @lru_cache(maxsize=100_000)
@@ -154,14 +159,24 @@ def _pseudonym(number: int, text: str, key: bytes) -> str | None:
     return _PATTERNS[number][2](text, key)
 
 
+def number_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of the parts of ``text`` that may hold numbers or dates; no match reaches beyond its part.
+
+    Where they are dense, as in tables of numbers, all from the first on is one part: that is quicker to
+    search and saves a long list.
+    """
+    most = len(text) // DENSE
+    spans = [match.span() for match in islice(_NUMBERS.finditer(text), most + 1)]
+    return spans if len(spans) <= most else [(spans[0][0], len(text))]
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with personal data replaced, and the kinds replaced in the order of their places."""
     found: list[tuple[int, int, str, str]] = []
     taken = bytearray(len(text))
+    mails, numbers = [(0, len(text))] if "@" in text else [], number_spans(text)
     for number, (kind, pattern, _) in enumerate(_PATTERNS):
-        if kind == "mail" and "@" not in text:
-            continue
-        for match in pattern.finditer(text):
+        for match in chain.from_iterable(pattern.finditer(text, *span) for span in (mails if kind == "mail" else numbers)):
             start, end = match.span()
             if taken.find(1, start, end) >= 0:
                 continue

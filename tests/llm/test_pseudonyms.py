@@ -5,7 +5,8 @@ import re
 import time
 from datetime import datetime
 
-from isotherm.llm.pseudonyms import pseudonymise, pseudonymise_texts
+from isotherm.llm import pseudonyms
+from isotherm.llm.pseudonyms import number_spans, pseudonymise, pseudonymise_texts
 
 KEY = b"k" * 32
 
@@ -50,6 +51,26 @@ def test_very_many_finds_take_linear_time():
     assert len(set(new.split())) == 100_000
 
 
+def test_patterns_search_only_parts_that_may_hold_numbers():
+    prose = "Twelve people met in 2019, 3 of them again. " * 50
+    text = f"{prose}Call +1 555 010 9999 or (555) 010-9999. {prose}"
+    assert [text[start:end].strip(" .") for start, end in number_spans(text)] == ["+1 555 010 9999", "(555) 010-9999"]
+    assert number_spans(prose) == number_spans("") == []
+    assert number_spans("Numbers: " + "1234567, " * 1000) == [(9, 9009)]
+
+
+def test_searching_parts_finds_what_searching_whole_texts_does(monkeypatch):
+    rng, texts = random.Random(5), []
+    parts = ["10.0.0.1", "2001-02-03", "1/2/2001", "123-45-6789", "4111 1111 1111 1111", "+1 555 010 9999", "(555) 010-9999", "a1@b.co", "+12233", "12"]
+    for _ in range(5000):
+        texts.append("".join(rng.choice(parts) + rng.choice(["", " ", ".", "-", "+", "(", "/", ", ", "x", "\u0663", " and so on until the next number "]) for _ in range(rng.randint(1, 6))))
+        texts.append("".join(rng.choices("0123456789.-/ ()+a@\n", k=40)))
+    found = [pseudonymise(text, KEY) for text in texts]
+    monkeypatch.setattr(pseudonyms, "number_spans", lambda text: [(0, len(text))])
+    assert found == [pseudonymise(text, KEY) for text in texts]
+    assert {kind for _, kinds in found for kind in kinds} == {kind for kind, *_ in pseudonyms.KINDS}
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "call +1 555 010 9999"), (3, "call +1 555 010 9999"), (4, "no data " * 50_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
