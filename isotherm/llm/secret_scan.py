Secret scan: let Arrow pick the texts that may hold long hex strings

Symptom: op10_secret_scan spent most of its time on one rule, hex strings of 32 digits or more. Its matches share no fixed letters, so the trigram index can't narrow it down and Python matched every "a" and "be" of every text, to drop them afterwards as too short.
Evidence: 134 Python CPU seconds a GB of 147 in tasks on 0.51 GB. In 10,000 documents, the rule made 4,939,763 matches in 3.6 s; the index took 0.4 s.
Fix: A rule without fixed letters can name an expression for Arrow's search, which only says whether a text holds it. Python then searches those texts alone.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 320 -> 190 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1710 -> 461 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 54 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 212 -> 174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,7 +4,8 @@ Each rule is a pattern and a kind. From the strings that every match must contai
 over trigrams is derived: any of the strings, and for each all of its trigrams. Every batch of texts
 gets an inverted index from trigrams to the texts that hold them; a rule's candidates are what its
 query leaves of the postings, and only they are searched with the pattern. A rule whose matches
-share no string of three letters scans every text.
+share no string of three letters names an expression instead by which Arrow picks its candidates; without
+one it scans every text.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -27,13 +29,15 @@ from isotherm.llm.words import LOWER, utf8
 class Rule:
     """Matches of ``pattern`` whose ``group`` has at least ``shortest`` characters.
 
-    Where the pattern ignores letter case, only ASCII letters have case.
+    Where the pattern ignores letter case, only ASCII letters have case. ``holds`` is an expression in
+    Arrow's syntax (RE2) that occurs in every text with such a match.
     """
 
     kind: str
     pattern: str
     shortest: int
     group: int = 0
+    holds: str | None = None
 
     def compiled(self) -> re.Pattern:
         return re.compile(self.pattern, re.ASCII)
@@ -43,7 +47,7 @@ class Rule:
 BASE_RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
     Rule("access", r"AKIA[A-Z0-9]+", 16),
-    Rule("hex", r"[0-9a-f]+", 32),
+    Rule("hex", r"[0-9a-f]+", 32, holds=r"[0-9a-f]{32}"),
 )
 
 #: Private key blocks and tokens whose issuers give them a fixed beginning.
@@ -121,6 +125,11 @@ def candidates(query: list[list[int]] | None, index: dict[int, np.ndarray], text
     return np.flatnonzero(np.any([np.all([index[t] for t in way], axis=0) for way in query], axis=0))
 
 
+def texts_holding(expression: str, texts: pa.Array) -> np.ndarray:
+    """Numbers of the texts in which Arrow finds ``expression``. It gives no places, but is much quicker than Python."""
+    return np.flatnonzero(pa.compute.fill_null(pa.compute.match_substring_regex(texts, expression), False))
+
+
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + EXTRA_RULES, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """One row per input row: its id and ``secrets``, an array of (kind, start, end).
@@ -138,7 +147,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + EXTRA_R
         index, texts = postings(data, offsets, trigrams), {}
         found: list[list] = [[] for _ in range(batch.num_rows)]
         for order, (rule, pattern, query) in enumerate(zip(rules, patterns, queries)):
-            for i in candidates(query, index, batch.num_rows):
+            some = texts_holding(rule.holds, batch["text"]) if query is None and rule.holds else candidates(query, index, batch.num_rows)
+            for i in some:
                 text = texts.get(i)
                 if text is None:
                     text = texts[i] = batch["text"][int(i)].as_py() or ""

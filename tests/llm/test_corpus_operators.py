@@ -162,6 +162,16 @@ def test_secrets_match_the_plain_patterns(spark, no_docs):
     assert secret_scan.required_strings("[a-f]+") is None
 
 
+def test_only_texts_that_may_hold_secrets_are_searched():
+    rules = secret_scan.BASE_RULES + secret_scan.EXTRA_RULES
+    assert all(rule.holds or secret_scan.trigram_query(rule.pattern) for rule in rules)
+    rng, ends = random.Random(4), ["", " ", "g", "F", "é", "\n", "\0"]
+    texts = [None, ""] + [rng.choice(ends).join("".join(rng.choices("0123456789abcdef", k=rng.choice([1, 16, 31, 32, 33, 70]))) for _ in range(3)) for _ in range(500)]
+    for rule in (rule for rule in rules if rule.holds):
+        found = [i for i, text in enumerate(texts) if any(len(m[rule.group]) >= rule.shortest for m in re.finditer(rule.pattern, text or "", re.ASCII))]
+        assert 0 < len(found) < len(texts) and secret_scan.texts_holding(rule.holds, pa.array(texts)).tolist() == found
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))
