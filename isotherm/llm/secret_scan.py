Secret scan: build the trigram index in small pieces

Symptom: With hex strings out of the way, op10_secret_scan spent most of its Python time on the trigram index, whose arrays took about ten times the memory of the texts.
Evidence: 23 Python CPU seconds a GB of 41 in tasks on 0.51 GB. For 3.7 MB of text the index took 39 MB at its peak, 17 MB of them for the fixed table of all trigrams.
Fix: Trigrams are made and looked up for 128 KB of text at a time, and Python's own lower-casing of bytes replaces a table lookup.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 320 -> 190 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1710 -> 461 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 54 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 212 -> 174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from isotherm.llm.batches import map_text
-from isotherm.llm.words import LOWER, utf8
+from isotherm.llm.words import utf8
+
+PIECE_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -103,16 +105,23 @@ def trigram_query(pattern: str) -> list[list[int]] | None:
 
 
 def postings(data: np.ndarray, offsets: np.ndarray, trigrams: list[int]) -> dict[int, np.ndarray]:
-    """For each of ``trigrams``, a mark per text that holds it. Letter case is ignored."""
-    low = np.concatenate((LOWER[data], np.zeros(3, np.uint8)))
-    codes = np.ndarray((len(data),), dtype="<u4", buffer=low, strides=(1,)) & np.uint32(0xFFFFFF)
+    """For each of ``trigrams``, a mark per text that holds it. Letter case is ignored.
+
+    Trigrams take many times the memory of their text, so they are made for ``PIECE_BYTES`` at a time.
+    """
     wanted = np.zeros(1 << 24, dtype=bool)
     wanted[trigrams] = True
-    at = np.flatnonzero(wanted[codes])
+    places, kept = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    for start in range(0, len(data), PIECE_BYTES):
+        low = data[start:start + PIECE_BYTES + 2].tobytes().lower() + bytes(3)
+        codes = np.ndarray((min(PIECE_BYTES, len(data) - start),), dtype="<u4", buffer=low, strides=(1,)) & np.uint32(0xFFFFFF)
+        at = np.flatnonzero(wanted[codes])
+        places.append(at + start)
+        kept.append(codes[at])
+    at, codes = np.concatenate(places), np.concatenate(kept)
     text = np.searchsorted(offsets, at, side="right") - 1
-    at, text = (x[at + 2 < offsets[text + 1]] for x in (at, text))
+    text, codes = (x[at + 2 < offsets[text + 1]] for x in (text, codes))
     found = {t: np.zeros(len(offsets) - 1, dtype=bool) for t in trigrams}
-    codes = codes[at]
     for t in trigrams:
         found[t][text[codes == t]] = True
     return found

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.llm import (benchmark_leaks, language_scores, near_duplicates, pseudonyms, quality, repeated_passages,
-                          secret_scan, similar_vectors, source_mix, token_counts)
+                          secret_scan, similar_vectors, source_mix, token_counts, words)
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 WORDS = [f"w{i}" for i in range(400)] + ["é", "Ünïcode", "X", "don't", "日本"]
@@ -172,6 +173,26 @@ def test_only_texts_that_may_hold_secrets_are_searched():
         assert 0 < len(found) < len(texts) and secret_scan.texts_holding(rule.holds, pa.array(texts)).tolist() == found
 
 
+def test_trigram_index_holds_all_texts_in_little_memory():
+    word, rng = "passwd", random.Random(6)
+    trigrams = secret_scan.trigram_query(word)[0]
+    texts = [rng.choice(["", "x", "pas", "swd", "PassWd", "é passwd"]) + "." * rng.choice([0, 0, 1, 7000]) for _ in range(2000)]
+    texts.append("." * (1 << 17) + "PASSWD" + "." * (1 << 17))
+    data, offsets = words.utf8(pa.array([None, *texts]))
+    tracemalloc.start()
+    index = secret_scan.postings(data, offsets, trigrams)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    for t in trigrams:
+        assert index[t].tolist() == [t.to_bytes(3, "little").decode() in text.lower() for text in ["", *texts]]
+    assert most < (1 << 24) + 2 * len(data)  # the table of all trigrams, and little for the texts
+    # A word counts wherever the text is cut, and no trigram reaches into the next text.
+    for before in range((1 << 17) - 7, (1 << 17) + 2):
+        index = secret_scan.postings(*words.utf8(pa.array(["." * before + "passwd", "pa", "ss"])), trigrams)
+        assert all(marks.tolist() == [True, False, False] for marks in index.values())
+    assert [marks.tolist() for marks in secret_scan.postings(*words.utf8(pa.array([], pa.string())), trigrams).values()] == [[]] * len(trigrams)
+
+
 def test_similar_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 16))
